@@ -53,3 +53,8 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 def varies(value: ColumnOrName) -> Column:
     """Whether a group holds two different values. Unlike a variance, this test is exact."""
     return F.min(value) < F.max(value)
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The value, moved to the nearer bound if it lies outside them; null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

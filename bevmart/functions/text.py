@@ -15,12 +15,12 @@ WHITE_SPACE = "".join(
 
 def strip(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def strip_trailing(text: ColumnOrName) -> Column:
     """The text without white space at its end."""
-    return F.rtrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, r"(?U)(?<!\s)\s++\z", "")
 
 
 def parse_id(text: ColumnOrName) -> Column:

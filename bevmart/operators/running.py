@@ -15,6 +15,7 @@ from bevmart.functions import ColumnOrName, as_column
 from bevmart.storage.scratch import materialize
 
 _SLICE = "_slice"
+_ONLY_GROUP = "_only_group"
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class Ordered:
 
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _ONLY_GROUP)
 
     def _within_slice(self, measure: Running) -> Column:
         order = [column.desc() if measure.looks_ahead else column for column in self.order]
@@ -108,6 +109,13 @@ def in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     The slice boundaries come from a sample, so the slices are checkpointed: every later step,
     and every retried task, must see the same ones.
     """
+    if not keys:
+        frame, keys = frame.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
     columns = [as_column(column) for column in order]
     sliced = frame.repartitionByRange(*keys, *columns).withColumn(_SLICE, F.spark_partition_id())
     return Ordered(materialize(sliced), keys, columns)
+
+
+def numbered(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """All rows with their `position` from 1 in an ascending order that has no ties."""
+    return in_order(frame, [], order).with_running(position=sum_through(F.lit(1))).rows()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bevmart.functions.measures import times_quantity
 from bevmart.operators.frames import as_doubles, known
 from bevmart.operators.joins import as_of_join, attach, lookup
+from bevmart.plans.sales import with_periods
 from bevmart.sources.tables import Source, read_table, read_tables
 
 
@@ -45,10 +46,13 @@ def with_price_in_force(lines: DataFrame, prices: DataFrame, how: str = "inner")
 def priced_lines(
     spark: SparkSession, source: Source, how: str = "inner", lines: DataFrame | None = None
 ) -> DataFrame:
-    """The lines that have a header, at the price in force. `lines` narrows them before the join."""
+    """The lines that have a header, at the price in force and with the periods of their date.
+
+    `lines` stands in for the source's lines, to narrow them before they are shuffled.
+    """
     bills, prices = read_tables(spark, source, "billing", "prices")
     lines = read_table(spark, source, "billing_detail") if lines is None else lines
-    return with_price_in_force(attach(bills, lines, "billing_id"), prices, how)
+    return with_periods(with_price_in_force(attach(bills, lines, "billing_id"), prices, how))
 
 
 def price_validity_periods(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,8 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.functions.dates import completed_years, parse_day_first
+from bevmart.functions.dates import (
+    completed_years,
+    day_of,
+    month_start,
+    parse_day_first,
+    week_start,
+)
 from bevmart.functions.measures import times_quantity
+from bevmart.operators.frames import known
 from bevmart.operators.joins import attach, left_join, lookup
 from bevmart.plans.dimensions import catalogue
 from bevmart.sources.tables import Source, read_table
@@ -22,6 +29,23 @@ from bevmart.sources.tables import Source, read_table
 PLACEHOLDER_PRODUCT = -1
 
 
+def dated_bills(spark: SparkSession, source: Source) -> DataFrame:
+    """The headers that have a date, with its `day`, `week`, `month` and `year`."""
+    return with_periods(known(read_table(spark, source, "billing"), "date"))
+
+
+def with_periods(rows: DataFrame) -> DataFrame:
+    """Add the `day` of `date`, the first days of its `week` and `month`, and its `year`."""
+    return rows.withColumns(
+        {
+            "day": day_of("date"),
+            "week": week_start("date"),
+            "month": month_start("date"),
+            "year": F.year("date"),
+        }
+    )
+
+
 def bill_lines(spark: SparkSession, source: Source, bills: DataFrame | None = None) -> DataFrame:
     """Every bill with each of its lines, or with nulls if it has none.
 
@@ -54,6 +78,11 @@ def sales(spark: SparkSession, source: Source, bills: DataFrame | None = None) -
     return with_product(fill_product(bill_lines(spark, source, bills)), catalogue(spark, source))
 
 
+def purchases(spark: SparkSession, source: Source) -> DataFrame:
+    """The sales with a customer id and a positive quantity: no credit notes, no empty bills."""
+    return known(sales(spark, source), "customer_id").where(F.col("quantity") > 0)
+
+
 def sales_per_product(
     spark: SparkSession, source: Source, keys: Sequence[str], bills: DataFrame | None = None
 ) -> DataFrame:

@@ -41,9 +41,9 @@ def parse_delimited(
     field = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+'
     carried = carried_columns(files)
 
-    text = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
+    text = F.btrim("content", F.lit("\N{BYTE ORDER MARK}"))
     lines = files.select(*carried, F.explode(F.split(text, r"\r?\n")).alias("line"))
-    lines = lines.where(F.trim("line", F.lit(" \t\r".replace(delimiter, ""))) != "")
+    lines = lines.where(F.btrim("line", F.lit(" \t\r".replace(delimiter, ""))) != "")
 
     closed = F.concat("line", F.lit(delimiter))
     cut = F.regexp_extract_all(closed, F.lit(f"\\G({field}){separator}"), 1)

@@ -24,6 +24,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self) -> int:
+        """The number of entries that are not hidden, without fetching their names."""
+        return len(self._files.globStatus(self._child("[^_.]*")))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))

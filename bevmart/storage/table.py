@@ -27,6 +27,10 @@ class Partitioning:
     name: str
     value: Column
 
+    def values_in(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong in."""
+        return {row[0] for row in rows.select(self.value).distinct().collect()}
+
 
 def by_month(moment: str) -> Partitioning:
     """One partition per month, and one for undated rows."""
@@ -50,6 +54,7 @@ class Table:
     write has the same tag, so that a job can simply repeat its last step after a stop.
 
     `schema` is what reading returns before the first write; without it, that is an error.
+    `rows_per_file` limits the size of the files, 0 meaning no limit.
     """
 
     def __init__(
@@ -58,11 +63,13 @@ class Table:
         path: str,
         partitioning: Partitioning | None = None,
         schema: StructType | str | None = None,
+        rows_per_file: int = 0,
     ):
         self.spark = spark
         self.path = str(path)
         self.partitioning = partitioning
         self._schema = schema
+        self._rows_per_file = rows_per_file
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._written_here: set[str] = set()
 
@@ -93,10 +100,6 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows belong in."""
-        return {row[0] for row in rows.select(self.partitioning.value).distinct().collect()}
-
     def write(self, rows: DataFrame, tag: str | None = None, clustered: bool = False) -> "Table":
         """Replace all rows. Pass `clustered` if each task already holds only a few partitions."""
         return self._commit(rows, None, tag, clustered)
@@ -149,16 +152,16 @@ class Table:
         return self
 
     def _write_files(self, rows: DataFrame, folder: str, clustered: bool) -> list[str]:
-        path = f"{self.path}/{folder}"
+        path, options = f"{self.path}/{folder}", {"maxRecordsPerFile": self._rows_per_file}
         if self.partitioning is None:
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
             return [folder]
         name = self.partitioning.name
         rows = rows.withColumn(name, self.partitioning.value)
         if not clustered:
             # Unlike a repartition, a rebalance splits a large partition over many tasks.
             rows = rows.hint("rebalance", name)
-        rows.write.partitionBy(name).parquet(path)
+        rows.write.options(**options).partitionBy(name).parquet(path)
         return [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
 
 
