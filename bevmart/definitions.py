@@ -9,10 +9,10 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def definition_of(job: Callable) -> str:
-    """A complete query over the input tables that returns the same rows as the job."""
-    package = job.__module__.rpartition(".")[0]
-    return with_terms((files(package) / "sql" / f"{job.__name__}.sql").read_text("utf-8"))
+def definition_of(job: Callable) -> str | None:
+    """A complete query over the input tables that returns the job's rows, if there is one."""
+    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return with_terms(statement.read_text("utf-8")) if statement.is_file() else None
 
 
 def with_terms(query: str) -> str:

@@ -9,8 +9,8 @@ class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
+        self.path = path
+        self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -45,7 +45,7 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by another job")
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def remove(self, name: str) -> None:
         """Delete an entry. Callers pass only names that they generated in the same run."""

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from bevmart.session import create_session
+from tests.awkward import awkward_tables
+from tests.support import write_source
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +25,36 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    """The smallest sample tables."""
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample(data_dir) -> str:
+    """Sample tables with enough customers to measure a model's accuracy on."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """Small made-up tables full of nulls, repeats, ties and hot keys."""
+    return write_source(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """All input tables, without rows."""
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def source(request) -> str:
+    """Realistic tables, and then awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -1,17 +1,24 @@
 """Building small input tables, and comparing results."""
 
+import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from numbers import Number
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bevmart.definitions import with_terms
+from bevmart.sources.database import Database
 from bevmart.sources.schemas import SCHEMAS
+from bevmart.storage.filesystem import Folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -42,6 +49,25 @@ def write_source(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def sales_database(spark: SparkSession, **tables: Iterable[tuple]) -> Database:
+    """A new in-memory database inside Spark's own process, holding these tables."""
+    url = f"jdbc:derby:memory:test{uuid4().hex}"
+    java = spark._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        execute = connection.createStatement().execute
+        for table, rows in tables.items():
+            columns = SCHEMAS[table].replace("string", "varchar(99)").replace("_ntz", "")
+            execute(f"CREATE TABLE {table} ({columns})")
+            for row in tuples(arrow_table(table, rows)):
+                execute(f"INSERT INTO {table} VALUES ({', '.join(map(_sql_literal, row))})")
+    return Database(url, connections=3)
+
+
+def _sql_literal(value: object) -> str:
+    return "NULL" if value is None else str(value) if isinstance(value, Number) else f"'{value}'"
+
+
 def run_sql(source: str | Path, query: str) -> pa.Table:
     """The result of a complete DuckDB query over a source folder."""
     with duckdb.connect() as connection:
@@ -88,3 +114,21 @@ def final_plan(frame: DataFrame) -> str:
     frame.collect()
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return plan.rpartition("== Initial Plan ==")[0] or plan
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: str, version: int = 1) -> Iterator[None]:
+    """Stop a job when a table's files are written but that version is not yet published."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}/_versions") and json.loads(text)["number"] == version:
+            raise Stopped(table)
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
