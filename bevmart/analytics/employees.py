@@ -13,6 +13,7 @@ from bevmart.operators.joins import as_of_join, lookup
 from bevmart.operators.running import in_order, sum_through
 from bevmart.plans.dimensions import dim_employee
 from bevmart.plans.pricing import priced_lines
+from bevmart.plans.sales import for_grouping_by_bill
 from bevmart.sources.tables import Source, read_table
 
 
@@ -68,8 +69,9 @@ def revenue_by_employee_tenure(spark: SparkSession, source: Source) -> DataFrame
 def employee_rank_in_branch(spark: SparkSession, source: Source) -> DataFrame:
     """Each seller's bills, revenue, rank and share among the sellers of their branch and year."""
     team = ["branch_id", "year"]
+    lines = for_grouping_by_bill(spark, source, priced_lines(spark, source))
     sellers = (
-        known(priced_lines(spark, source), "branch_id", "employee_id")
+        known(lines, "branch_id", "employee_id")
         .groupBy(*team, "employee_id")
         .agg(F.count_distinct("billing_id").alias("bills"), total("revenue").alias("revenue"))
     )

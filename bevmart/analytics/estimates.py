@@ -12,7 +12,7 @@ from bevmart.operators.frames import as_doubles, known
 from bevmart.operators.joins import attach, with_match
 from bevmart.operators.running import numbered
 from bevmart.plans.pricing import priced_lines
-from bevmart.plans.sales import dated_bills, purchases
+from bevmart.plans.sales import dated_bills, for_grouping_by_bill, purchases
 from bevmart.sources.tables import Source, read_table, read_tables
 from bevmart.storage.scratch import output_folder
 from bevmart.storage.table import Table
@@ -61,7 +61,8 @@ def approx_bill_value_quantiles(
 
     Each is a real bill's value, whose rank is off by about one part in `accuracy` at most.
     """
-    bills = sum_by(priced_lines(spark, source), ["region", "year", "billing_id"], ["revenue"])
+    lines = for_grouping_by_bill(spark, source, priced_lines(spark, source))
+    bills = sum_by(lines, ["region", "year", "billing_id"], ["revenue"])
     points = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("revenue", list(points.values()), accuracy)
     named = (quantiles[index].alias(name) for index, name in enumerate(points))

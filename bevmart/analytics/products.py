@@ -7,8 +7,9 @@ from bevmart.functions.dates import month_number, year_month
 from bevmart.functions.measures import ratio, total
 from bevmart.operators.aggregates import sum_by
 from bevmart.operators.frames import as_doubles, known, stack
-from bevmart.plans.sales import dated_bills, sales, sales_per_product
-from bevmart.sources.tables import Source
+from bevmart.plans.dimensions import catalogue
+from bevmart.plans.sales import PLACEHOLDER_PRODUCT, dated_bills, fill_product, sales_per_product
+from bevmart.sources.tables import Source, read_table
 from bevmart.storage.scratch import output_folder
 from bevmart.storage.table import Table
 
@@ -42,7 +43,8 @@ def beverage_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
         "liters_sold",
         F.max("liters_sold").over(year_before).alias("liters_year_before"),
     )
-    return as_doubles(months.withColumn("growth_factor", ratio("liters_sold", "liters_year_before")))
+    growth = ratio("liters_sold", "liters_year_before")
+    return as_doubles(months.withColumn("growth_factor", growth))
 
 
 def package_mix_by_region(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,6 +66,25 @@ def package_mix_by_region(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def credit_note_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Units sold and units credited back per beverage type and year.
+
+    Every other report nets the two, which hides a beverage that keeps being returned.
+    """
+    lines = fill_product(read_table(spark, source, "billing_detail")).where(F.col("quantity") != 0)
+    products = (
+        lines.join(dated_bills(spark, source), "billing_id")
+        .groupBy("product_id", "year")
+        .agg(
+            F.sum(F.greatest("quantity", F.lit(0))).alias("sold"),
+            F.sum(F.greatest(-F.col("quantity"), F.lit(0))).alias("credited"),
+        )
+        .join(catalogue(spark, source), "product_id")
+    )
+    beverages = sum_by(products, ["detail", "year"], ["sold", "credited"])
+    return beverages.withColumn("credit_rate", ratio("credited", "sold"))
+
+
 def sales_cube(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store bills, units and liters by region, beverage and year, with all subtotals.
 
@@ -71,16 +92,34 @@ def sales_cube(spark: SparkSession, source: Source, output: str | None = None) -
     table is `sales_cube`. Bills are counted exactly.
     """
     dimensions = ("region", "detail", "year")
-    sold = known(sales(spark, source, dated_bills(spark, source)), *dimensions)
+    bills = known(dated_bills(spark, source), "region")
+    sold = sales_per_product(spark, source, ["region", "year"], bills)
     sums = [total(name).alias(name) for name in ("bills", "quantity", "liters_sold")]
     volumes = sum_by(sold, dimensions, ["quantity", "liters_sold"]).cube(*dimensions).agg(*sums[1:])
+    counts = _bills_per_cell(_bill_contents(spark, source, bills))
     level = sum(F.isnull(name).cast("int") * bit for name, bit in zip(dimensions, (4, 2, 1)))
-    cube = stack([volumes, _bills_per_cell(sold)]).groupBy(level.alias("level"), *dimensions)
+    cube = stack([volumes, counts]).groupBy(level.alias("level"), *dimensions)
     table = Table(spark, f"{output_folder(spark, output)}/sales_cube")
     return table.write(as_doubles(cube.agg(*sums))).read()
 
 
-def _bills_per_cell(sold: DataFrame) -> DataFrame:
+def _bill_contents(spark: SparkSession, source: Source, bills: DataFrame) -> DataFrame:
+    """Per bill id, the `places` (region and year) of its headers and the `details` of its sales."""
+    products, details = catalogue(spark, source), F.collect_set("detail").alias("details")
+    lines = fill_product(read_table(spark, source, "billing_detail"))
+    sold = lines.join(products, "product_id", "left").groupBy("billing_id").agg(details)
+    if_no_lines = products.where(F.col("product_id") == PLACEHOLDER_PRODUCT).agg(details).scalar()
+    return (
+        known(bills, "billing_id")
+        .groupBy("billing_id")
+        .agg(F.sort_array(F.collect_set(F.struct("region", "year"))).alias("places"))
+        .join(sold, "billing_id", "left")
+        .select("places", F.coalesce("details", if_no_lines).alias("details"))
+        .where(F.size("details") > 0)
+    )
+
+
+def _bills_per_cell(bills: DataFrame) -> DataFrame:
     """Counts of distinct bills that add up to each cell of the cube.
 
     A distinct count inside a cube would shuffle every sale eight times. But each of a bill's
@@ -88,14 +127,6 @@ def _bills_per_cell(sold: DataFrame) -> DataFrame:
     set of beverages, neither of which can outgrow the cube. Bills with equal places are counted
     together before the subtotals multiply them.
     """
-    bills = (
-        known(sold, "billing_id")
-        .groupBy("billing_id")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("region", "year"))).alias("places"),
-            F.collect_set("detail").alias("details"),
-        )
-    )
 
     def with_subtotals(place: Column) -> Column:
         return F.array(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.functions.dates import year_month
-from bevmart.functions.measures import ratio, total
+from bevmart.functions.measures import ratio, times_quantity, total
 from bevmart.operators.aggregates import sum_by
 from bevmart.operators.frames import as_doubles, known
 from bevmart.plans.dimensions import catalogue
@@ -18,8 +18,9 @@ SEPTEMBER = 9
 def monthly_revenue_price_in_force(spark: SparkSession, source: Source) -> DataFrame:
     """Units, revenue and average price per beverage type and month, each line charged once."""
     measures = ["quantity", "revenue"]
-    products = sum_by(priced_lines(spark, source), ["product_id", "month"], measures)
-    listed = products.join(catalogue(spark, source), "product_id")
+    units = sum_by(priced_lines(spark, source), ["product_id", "month", "price"], ["quantity"])
+    listed = units.join(catalogue(spark, source), "product_id")
+    listed = listed.withColumn("revenue", times_quantity("price"))
     return as_doubles(
         sum_by(listed, ["detail", "month"], measures).select(
             "detail",

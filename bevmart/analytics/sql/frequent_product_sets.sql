@@ -9,7 +9,8 @@ WITH RECURSIVE items AS (
     SELECT billing_id, list_append(ids, product_id)
     FROM held JOIN items USING (billing_id)
     WHERE len(ids) = 0 OR product_id > ids[-1]
-    QUALIFY count(*) OVER (PARTITION BY ids, product_id) >= greatest(10, 0.002 * (FROM basket_count))
+    QUALIFY count(*) OVER (PARTITION BY ids, product_id)
+            >= greatest(10, 0.002 * (FROM basket_count))
 )
 SELECT array_to_string(ids, ',') AS product_ids, len(ids)::INT AS set_size, count(*) AS baskets,
        baskets / (FROM basket_count) AS support

@@ -92,8 +92,8 @@ def _table_location(text: str) -> tuple[str, str]:
 
 
 def _source(options: argparse.Namespace) -> Source:
-    lines = Path(options.jdbc_properties).read_text().splitlines() if options.jdbc_properties else []
-    properties = dict(line.split("=", 1) for line in lines if "=" in line)
+    text = Path(options.jdbc_properties).read_text() if options.jdbc_properties else ""
+    properties = dict(line.split("=", 1) for line in text.splitlines() if "=" in line)
     locations = {
         name: Database(location, properties) if location.startswith("jdbc:") else location
         for name, location in options.table

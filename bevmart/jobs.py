@@ -23,6 +23,7 @@ from bevmart.analytics.estimates import (
 )
 from bevmart.analytics.products import (
     beverage_year_over_year,
+    credit_note_rates,
     package_mix_by_region,
     product_rank_by_region_month,
     sales_cube,
@@ -90,6 +91,7 @@ from bevmart.quality.customers import (
     customer_master,
     customer_near_matches,
 )
+from bevmart.quality.repairs import birth_date_repairs, impossible_sale_dates, region_label_repairs
 from bevmart.quality.validation import source_validation
 from bevmart.streaming.bills import stream_bill_line_join, stream_distinct_bills
 from bevmart.streaming.customers import stream_customer_files, stream_customer_visits
@@ -148,6 +150,9 @@ JOBS = {
         customer_master,
         customer_near_matches,
         customer_identity_clusters,
+        birth_date_repairs,
+        region_label_repairs,
+        impossible_sale_dates,
         source_validation,
         beverage_mix_by_age_band,
         age_beverage_association,
@@ -170,6 +175,7 @@ JOBS = {
         sales_cube,
         beverage_year_over_year,
         package_mix_by_region,
+        credit_note_rates,
         calendar_region_series,
         sales_by_customer_geography,
         sales_calendar,

@@ -15,6 +15,7 @@ from bevmart.operators.joins import lookup
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.pricing import priced_lines
 from bevmart.plans.reports import ENERGY_DRINK
+from bevmart.plans.sales import for_grouping_by_bill
 from bevmart.sources.tables import Source
 from bevmart.storage.scratch import materialize
 
@@ -89,7 +90,8 @@ def _price_cells(spark: SparkSession, source: Source, beverage: str) -> DataFram
     """Sums over the bills that hold a product of the beverage, per region, month and its price."""
     promoted = catalogue(spark, source).where(F.col("detail") == beverage)
     promoted = lookup(promoted, "product_id").withColumn("promoted", F.col("product_id"))
-    lines = known(_paid_lines(spark, source), "region").join(promoted, "product_id", "left")
+    lines = for_grouping_by_bill(spark, source, _paid_lines(spark, source))
+    lines = known(lines, "region").join(promoted, "product_id", "left")
     bill = ["billing_id", "region", "month"]
     price = F.when(F.isnotnull("promoted"), F.col("price")).alias("price")
     parts = lines.groupBy(*bill, "promoted", price).agg(

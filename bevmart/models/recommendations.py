@@ -103,10 +103,12 @@ def _best_untried(histories: DataFrame, affinities: np.ndarray, count: int) -> D
     return histories.mapInArrow(rank, "customer_id bigint, position int, item bigint, score double")
 
 
-def _fill_by_popularity(histories: DataFrame, bought: DataFrame, size: int, count: int) -> DataFrame:
+def _fill_by_popularity(
+    histories: DataFrame, bought: DataFrame, size: int, count: int
+) -> DataFrame:
     """The next most popular untried products, for customers who have tried most modelled ones."""
     short = histories.withColumn("offered", size - F.size("items")).where(F.col("offered") < count)
-    # Among the first `tried + count` products there must be `count` that the customer has not tried.
+    # Among the first `tried + count` products there must be `count` untried ones.
     reach = F.sequence(F.lit(size).cast("bigint"), F.col("tried") + count - 1)
     candidates = short.select("customer_id", "offered", F.explode(reach).alias("item"))
     untried = candidates.join(bought, ["customer_id", "item"], "left_anti")

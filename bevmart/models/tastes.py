@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bevmart.analytics.ages import OLDEST
 from bevmart.functions.dates import CALENDAR_END, completed_years, parse_day_first
-from bevmart.functions.measures import clamp
+from bevmart.functions.measures import clamp, total
 from bevmart.operators.frames import known
 from bevmart.plans.dimensions import catalogue, customer_rows
 from bevmart.plans.sales import purchases
@@ -18,8 +18,8 @@ from bevmart.sources.tables import Source
 from bevmart.storage.scratch import materialize, output_folder
 from bevmart.storage.table import Table
 
-# A mix has one entry for each of this many best-selling beverage types, and one for all the rest.
-MAX_BEVERAGES = 500
+# A mix has an entry each for this many beverage types, widest range first, and one for the rest.
+MAX_BEVERAGES = 250
 OTHER_BEVERAGES = "(all others)"
 
 # A customer's own lines are blended with this many average ones, so that a few prove little.
@@ -37,8 +37,9 @@ def customer_taste_segments(
 
     The table `taste_segments` gets each segment's size and mean share of every beverage.
     """
-    customers, beverages = _beverage_amounts(spark, source, F.sum("quantity"))
-    mixes = customers.withColumn("mix", F.transform("amounts", lambda units: units / F.col("total")))
+    customers, beverages = _beverage_amounts(spark, source, F.col("quantity"))
+    mix = F.transform("amounts", lambda units: units / F.col("total"))
+    mixes = customers.withColumn("mix", mix)
     centres = _fit_centres(mixes, segments, seed) if beverages else [[]]
     assigned = materialize(_assign(mixes, centres))
 
@@ -60,7 +61,7 @@ def customer_age_estimate(
     Customers whose id is divisible by `hold_out_every` are scored but never trained on, so that
     comparing their `known_age` with the estimate shows the true error.
     """
-    customers, beverages = _beverage_amounts(spark, source, F.count("*"))
+    customers, beverages = _beverage_amounts(spark, source, F.lit(1))
     age = completed_years(parse_day_first("birth_date"), F.lit(age_on))
     ages = customer_rows(spark, source).select("customer_id", age.alias("age"))
     ages = ages.where(F.col("age").between(1, OLDEST)).groupBy("customer_id")
@@ -92,22 +93,23 @@ def customer_age_estimate(
 def _beverage_amounts(
     spark: SparkSession, source: Source, amount: Column
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Per customer, an array of `amounts` and its `total`; and each entry's beverage and sum."""
-    bought = known(purchases(spark, source), "detail").groupBy("customer_id", "detail")
-    bought = materialize(bought.agg(amount.alias("amount")))
-    overall = bought.groupBy("detail").agg(F.sum("amount").alias("amount"))
-    beverages = dict(overall.orderBy(F.desc("amount"), "detail").take(MAX_BEVERAGES))
-    place = F.array_position(F.lit(list(beverages)).cast("array<string>"), F.col("detail"))
-    slot = F.when(place > 0, place - 1).otherwise(MAX_BEVERAGES).cast("int")
-    if len(beverages) == MAX_BEVERAGES:
-        everything = overall.agg(F.sum("amount")).first()[0]
-        beverages[OTHER_BEVERAGES] = everything - sum(beverages.values())
-
-    slots = list(range(max(len(beverages), 1)))
-    wide = bought.withColumn("slot", slot).groupBy("customer_id").pivot("slot", slots).sum("amount")
-    amounts = F.array(*(F.zeroifnull(str(slot)) for slot in slots)).alias("amounts")
-    total = F.aggregate("amounts", F.lit(0).cast("bigint"), lambda so_far, part: so_far + part)
-    return materialize(wide.select("customer_id", amounts).withColumn("total", total)), beverages
+    """Per customer, an array of summed `amounts` and its `total`; per entry, beverage and sum."""
+    ranges = known(catalogue(spark, source), "detail").groupBy("detail").count()
+    names = [row.detail for row in ranges.orderBy(F.desc("count"), "detail").take(MAX_BEVERAGES)]
+    is_entry = {name: F.col("detail") == name for name in names}
+    is_entry[OTHER_BEVERAGES] = ~F.col("detail").isin(names)
+    sums = F.array(*(total(F.when(test, amount)) for test in is_entry.values()))
+    customers = materialize(
+        known(purchases(spark, source), "detail")
+        .groupBy("customer_id")
+        .agg(sums.alias("amounts"), F.sum(amount).alias("total"))
+    )
+
+    entries = {name: F.col("amounts")[index] for index, name in enumerate(is_entry)}
+    overall = customers.agg(*map(total, entries.values())).first()
+    sold = {name: everyone for name, everyone in zip(entries, overall) if everyone}
+    amounts = F.array(*(entries[name] for name in sold)).cast("array<bigint>")
+    return customers.withColumn("amounts", amounts), sold
 
 
 def _fit_centres(mixes: DataFrame, count: int, seed: int) -> list[list[float]]:

@@ -16,7 +16,8 @@ def lowercase_columns(frame: DataFrame) -> DataFrame:
 
 def move_to_front(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """These columns first, then the others in their present order."""
-    return frame.select(*columns, *(quoted(name) for name in frame.columns if name not in columns))
+    others = [name for name in frame.columns if name not in columns]
+    return frame.select(*map(quoted, [*columns, *others]))
 
 
 def known(frame: DataFrame, *columns: str) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bevmart.operators.frames import known, quoted, stack
+from bevmart.operators.frames import known, move_to_front, quoted, stack
+from bevmart.operators.skew import has_hot_key
 
 
 def lookup(frame: DataFrame, keys: str | Sequence[str], *aggregates: Column) -> DataFrame:
@@ -48,11 +49,25 @@ def left_join(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Left outer join for a right side on which one key may be huge.
 
     Spark never splits the right side of a left outer join. It splits both sides of an inner join,
-    so the childless parents are found separately, against the distinct keys.
+    so given a hot key, the childless parents are found separately, against the distinct keys.
     """
+    if not has_hot_key(children, key):
+        return move_to_front(parents.join(children, key, "left"), parents.columns)
     return stack([attach(parents, children, key), without_match(parents, children, key)])
 
 
+def with_totals(
+    parents: DataFrame, children: DataFrame, key: str, *aggregates: Column, how: str = "inner"
+) -> DataFrame:
+    """Parents with aggregates of their children, which are reduced before they are shuffled.
+
+    The join reuses the aggregate's partitions, unless the parents have a hot key to split.
+    """
+    if has_hot_key(parents, key):
+        return parents.join(lookup(children, key, *aggregates), key, how)
+    return parents.join(children.groupBy(key).agg(*aggregates), key, how)
+
+
 def as_of_join(
     events: DataFrame, history: DataFrame, key: str, at: str, since: str, how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ matched on their deletion variants instead, which only near-equal texts share.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bevmart.operators.frames import stack
@@ -54,18 +54,21 @@ def _probe_places(max_edits: int) -> list[tuple[int, int, int]]:
 
 
 def _segments(texts: DataFrame, places: Sequence[tuple], max_edits: int) -> DataFrame:
-    def signature(shorter: int, segment: int, shift: int) -> Column:
-        length = F.length("text") - shorter
-        start, end = ((length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
-        piece = F.substring("text", start + shift + 1, end - start)
-        return F.xxhash64("block", length, F.lit(segment), piece)
-
-    return texts.withColumn("signature", F.explode(F.array(*(signature(*at) for at in places))))
+    """Each text with a `signature` for the piece that it holds at each of the places."""
+    shorter, segment, shift = (F.col("place")[index] for index in range(3))
+    length = F.col("length") - shorter
+    start, end = ((length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
+    piece = F.substring("text", start + shift + 1, end - start)
+    return (
+        texts.withColumn("length", F.length("text"))
+        .withColumn("place", F.explode(F.lit([list(place) for place in places])))
+        .select("block", "text", F.xxhash64("block", length, segment, piece).alias("signature"))
+    )
 
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Each text with every way of deleting up to `max_edits` characters; position 0 deletes none."""
-    # The rows are about to multiply, so they must not be merged into few partitions for being small.
+    """Each text with every way of deleting up to `max_edits` characters; 0 deletes none."""
+    # The rows are about to multiply, so their partitions must not be merged for being small.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = texts.repartition(tasks, "block", "text").withColumns(
         {"variant": F.col("text"), "at": F.length("text") + 1}

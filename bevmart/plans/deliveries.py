@@ -15,7 +15,6 @@ from bevmart.functions.text import parse_id
 from bevmart.operators.aggregates import newest
 from bevmart.operators.frames import spread
 from bevmart.plans import reports
-from bevmart.plans.dimensions import CUSTOMER_FEEDS
 from bevmart.sources.delimited import NULL_WORDS, parse_delimited
 from bevmart.sources.files import readable
 from bevmart.sources.schemas import columns_of
@@ -158,11 +157,8 @@ def age_report_from_files(
     folder = output_folder(spark, output)
     products = newest(delivered_products(spark, source, folder), ["product_id"], DELIVERY_ORDER)
     records = delivered_customers(spark, source, folder)
-    feeds = {
-        table: newest(records.where(F.col("feed") == feed), ["customer_id"], DELIVERY_ORDER)
-        for feed, table in CUSTOMER_FEEDS.items()
-    }
-    return reports.liters_by_beverage_age(spark, with_tables(source, products=products, **feeds))
+    customers = newest(records, ["feed", "customer_id"], DELIVERY_ORDER)
+    return reports.age_report(spark, with_tables(source, products=products), customers)
 
 
 def employee_report_from_workbooks(

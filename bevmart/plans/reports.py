@@ -13,7 +13,7 @@ from bevmart.functions.dates import CALENDAR_END, day_of, month_start, year_mont
 from bevmart.functions.measures import times_quantity
 from bevmart.operators.aggregates import first_rows, sum_by
 from bevmart.operators.frames import as_doubles
-from bevmart.operators.joins import lookup
+from bevmart.operators.joins import lookup, with_totals
 from bevmart.plans.dimensions import catalogue, customer_rows, dim_employee
 from bevmart.plans.pricing import price_totals
 from bevmart.plans.sales import sales_per_bill, sales_per_product, with_customer
@@ -46,6 +46,13 @@ def employee_profile_report(charged: DataFrame, employees: DataFrame) -> DataFra
     return report(employees.join(sellers, "employee_id"), ["gender", "age"], ["revenue"])
 
 
+def age_report(spark: SparkSession, source: Source, customers: DataFrame) -> DataFrame:
+    """Liters per beverage type and age, counting each sale once per row of its customer."""
+    bills = with_customer(read_table(spark, source, "billing"), customers)
+    sold = sales_per_product(spark, source, ["age"], bills)
+    return report(sold, ["detail", "age"], ["liters_sold"])
+
+
 def charge_every_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Lines of priced products, each with the `revenue` of all its price rows together."""
     charged = lines.join(price_totals(prices), "product_id")
@@ -80,9 +87,7 @@ def quantity_by_beverage(spark: SparkSession, source: Source) -> DataFrame:
 
 def liters_by_beverage_age(spark: SparkSession, source: Source) -> DataFrame:
     """Liters per beverage type and buyer's age. Age 0 also holds the buyers of unknown age."""
-    bills = with_customer(read_table(spark, source, "billing"), customer_rows(spark, source))
-    sold = sales_per_product(spark, source, ["age"], bills)
-    return report(sold, ["detail", "age"], ["liters_sold"])
+    return age_report(spark, source, customer_rows(spark, source))
 
 
 def monthly_beverage_revenue(
@@ -117,5 +122,4 @@ def report_first_rows(spark: SparkSession, source: Source, count: int = 20) -> D
 def _bills_at_every_price(spark: SparkSession, source: Source, lines: DataFrame) -> DataFrame:
     bills, prices = read_tables(spark, source, "billing", "prices")
     revenue = F.sum("revenue").alias("revenue")
-    per_bill = lookup(charge_every_price(lines, prices), "billing_id", revenue)
-    return bills.join(per_bill, "billing_id")
+    return with_totals(bills, charge_every_price(lines, prices), "billing_id", revenue)

@@ -1,4 +1,4 @@
-"""What counts as a sale, at the three grains that jobs need.
+"""What counts as a sale, at the grains that jobs need.
 
 A sale is a bill header with one of its lines and a catalogue row of that line's product. A missing
 product, and so also a bill without lines, stands for the placeholder product and counts only if
@@ -22,9 +22,10 @@ from bevmart.functions.dates import (
 )
 from bevmart.functions.measures import times_quantity
 from bevmart.operators.frames import known
-from bevmart.operators.joins import attach, left_join, lookup
+from bevmart.operators.joins import attach, left_join, with_totals
+from bevmart.operators.skew import for_regrouping
 from bevmart.plans.dimensions import catalogue
-from bevmart.sources.tables import Source, read_table
+from bevmart.sources.tables import Source, read_table, read_tables
 
 PLACEHOLDER_PRODUCT = -1
 
@@ -62,7 +63,7 @@ def fill_product(lines: DataFrame) -> DataFrame:
 
 
 def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines of catalogued products, with the catalogue's columns and `liters_sold`."""
+    """Lines of catalogued products, with the catalogue's columns and exact `liters_sold`."""
     return attach(lines, products, "product_id").withColumn("liters_sold", times_quantity("liters"))
 
 
@@ -73,14 +74,17 @@ def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return attach(rows, customers, "customer_id", prefix="customer_").withColumn("age", age)
 
 
-def sales(spark: SparkSession, source: Source, bills: DataFrame | None = None) -> DataFrame:
-    """One row per sale."""
-    return with_product(fill_product(bill_lines(spark, source, bills)), catalogue(spark, source))
+def for_grouping_by_bill(spark: SparkSession, source: Source, billed: DataFrame) -> DataFrame:
+    """The source's joined headers and lines, safe to group by bill even if one bill id is huge."""
+    sides = read_tables(spark, source, "billing", "billing_detail")
+    return for_regrouping(billed, "billing_id", *sides)
 
 
 def purchases(spark: SparkSession, source: Source) -> DataFrame:
     """The sales with a customer id and a positive quantity: no credit notes, no empty bills."""
-    return known(sales(spark, source), "customer_id").where(F.col("quantity") > 0)
+    bills, lines = read_tables(spark, source, "billing", "billing_detail")
+    bought = attach(known(bills, "customer_id"), lines.where(F.col("quantity") > 0), "billing_id")
+    return with_product(fill_product(bought), catalogue(spark, source))
 
 
 def sales_per_product(
@@ -106,13 +110,14 @@ def sales_per_bill(
     bills = read_table(spark, source, "billing") if bills is None else bills
     products = catalogue(spark, source).withColumn("listed", F.lit(True))
     lines = fill_product(read_table(spark, source, "billing_detail"))
-    totals = lookup(
+    joined = with_totals(
+        bills,
         lines.join(products, "product_id", "left"),
         "billing_id",
         F.sum(F.when(F.col("listed"), F.col("quantity"))).alias("quantity"),
         F.sum(times_quantity("liters")).alias("liters_sold"),
         (F.count("listed") > 0).alias("has_sales"),
+        how="left",
     )
     placeholder_is_listed = products.where(F.col("product_id") == PLACEHOLDER_PRODUCT).exists()
-    joined = bills.join(totals, "billing_id", "left")
     return joined.where(F.coalesce("has_sales", placeholder_is_listed)).drop("has_sales")

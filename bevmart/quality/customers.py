@@ -7,7 +7,7 @@ from bevmart.functions.dates import parse_day_first
 from bevmart.functions.measures import varies
 from bevmart.functions.text import normalize
 from bevmart.operators.components import connected_components
-from bevmart.operators.frames import known, stack
+from bevmart.operators.frames import known
 from bevmart.operators.joins import lookup
 from bevmart.operators.similarity import similar_texts
 from bevmart.plans.dimensions import customer_rows
@@ -31,7 +31,7 @@ def customer_master(spark: SparkSession, source: Source) -> DataFrame:
         "location_id",
         "customer_type",
     )
-    survivor = (f"row.{name}" for name in ("customer_type", "full_name", "birth_date", "location_id"))
+    survivor = ("row.customer_type", "row.full_name", "row.birth_date", "row.location_id")
     return (
         _identified(spark, source)
         .groupBy("customer_id")

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,11 @@ class Folder:
         """The number of entries that are not hidden, without fetching their names."""
         return len(self._files.globStatus(self._child("[^_.]*")))
 
+    def date_in_name_order(self) -> None:
+        """Stamp the entries so that a file stream, which goes by age, takes them by name."""
+        for millisecond, name in enumerate(self.names(), time.time_ns() // 10**6):
+            self._files.setTimes(self._child(name), millisecond, -1)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))

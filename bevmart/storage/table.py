@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bevmart.functions.dates import year_month
+from bevmart.functions.dates import month_start, year_month
 from bevmart.storage.filesystem import Folder
 
 UNKNOWN = "unknown"
@@ -37,6 +37,11 @@ def by_month(moment: str) -> Partitioning:
     return Partitioning("year_month", F.coalesce(year_month(moment), F.lit(UNKNOWN)))
 
 
+def cluster_by_month(rows: DataFrame, moment: str) -> DataFrame:
+    """Gather each month in as few tasks as its size allows, ahead of joins that widen the rows."""
+    return rows.withColumn("_month", month_start(moment)).hint("rebalance", "_month").drop("_month")
+
+
 def by_year(moment: str) -> Partitioning:
     """One partition per year, and one for undated rows."""
     return Partitioning("year", F.coalesce(F.year(moment).cast("string"), F.lit(UNKNOWN)))
@@ -54,7 +59,8 @@ class Table:
     write has the same tag, so that a job can simply repeat its last step after a stop.
 
     `schema` is what reading returns before the first write; without it, that is an error.
-    `rows_per_file` limits the size of the files, 0 meaning no limit.
+    `rows_per_file` limits the size of the files, 0 meaning no limit. `clustered` saves the shuffle
+    before a partitioned write, for callers whose tasks each hold only a few partitions anyway.
     """
 
     def __init__(
@@ -64,12 +70,14 @@ class Table:
         partitioning: Partitioning | None = None,
         schema: StructType | str | None = None,
         rows_per_file: int = 0,
+        clustered: bool = False,
     ):
         self.spark = spark
         self.path = str(path)
         self.partitioning = partitioning
         self._schema = schema
         self._rows_per_file = rows_per_file
+        self._clustered = clustered
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._written_here: set[str] = set()
 
@@ -100,9 +108,9 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write(self, rows: DataFrame, tag: str | None = None, clustered: bool = False) -> "Table":
-        """Replace all rows. Pass `clustered` if each task already holds only a few partitions."""
-        return self._commit(rows, None, tag, clustered)
+    def write(self, rows: DataFrame, tag: str | None = None) -> "Table":
+        """Replace all rows."""
+        return self._commit(rows, None, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "Table":
         """Add rows."""
@@ -121,17 +129,13 @@ class Table:
         return json.loads(self._versions.read_text(names[-1]))
 
     def _commit(
-        self,
-        rows: DataFrame,
-        replaced: Collection[str] | None,
-        tag: str | None,
-        clustered: bool = False,
+        self, rows: DataFrame, replaced: Collection[str] | None, tag: str | None
     ) -> "Table":
         before = self._latest()
         if tag is not None and tag == before["tag"]:
             return self
         number = before["number"] + 1
-        added = self._write_files(rows, f"write-{number:06d}-{uuid4().hex[:8]}", clustered)
+        added = self._write_files(rows, f"write-{number:06d}-{uuid4().hex[:8]}")
         kept = [
             folder
             for folder in before["folders"]
@@ -151,14 +155,14 @@ class Table:
         self._written_here = self._written_here & set(before["folders"]) | set(added)
         return self
 
-    def _write_files(self, rows: DataFrame, folder: str, clustered: bool) -> list[str]:
+    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         path, options = f"{self.path}/{folder}", {"maxRecordsPerFile": self._rows_per_file}
         if self.partitioning is None:
             rows.write.options(**options).parquet(path)
             return [folder]
         name = self.partitioning.name
         rows = rows.withColumn(name, self.partitioning.value)
-        if not clustered:
+        if not self._clustered:
             # Unlike a repartition, a rebalance splits a large partition over many tasks.
             rows = rows.hint("rebalance", name)
         rows.write.options(**options).partitionBy(name).parquet(path)

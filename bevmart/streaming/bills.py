@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.frames import known, stack, stack_tagged
-from bevmart.operators.joins import attach, without_match
+from bevmart.operators.joins import attach, left_join, without_match
 from bevmart.sources.schemas import SCHEMAS, columns_of
 from bevmart.sources.tables import Source
 from bevmart.storage.table import Partitioning, by_month
@@ -48,19 +48,20 @@ def stream_bill_line_join(
         "bill_lines",
         f"{SCHEMAS['billing']}, product_id bigint, quantity bigint, waiting boolean",
         Partitioning("state", F.when(F.col("waiting"), "waiting").otherwise("final")),
+        clustered=True,
     )
 
     def match(batch: DataFrame, tag: str) -> None:
         new = [batch.where(F.col("table") == name).select(*columns_of(name)) for name in inputs]
-        nearby = in_id_range(batch)
         new_bills, new_lines = new
-        old_bills, old_lines = (table.read().where(nearby) for table in inputs.values())
-        lines = stack([old_lines, new_lines])
-        lonely = without_match(stack([joined.read(["waiting"]), new_bills]), lines, "billing_id")
+        old_bills = inputs["billing"].read().where(in_id_range(new_lines))
+        old_lines = inputs["billing_detail"].read().where(in_id_range(new_bills))
+        lines = stack([old_lines, new_lines]).withColumn("waiting", F.lit(False))
+        may_get_lines = F.coalesce("waiting", F.isnotnull("billing_id"))
         rows = [
-            lonely.withColumn("waiting", F.isnotnull("billing_id")),
-            attach(new_bills, lines, "billing_id"),
+            left_join(new_bills, lines, "billing_id").withColumn("waiting", may_get_lines),
             attach(old_bills, new_lines, "billing_id"),
+            without_match(joined.read(["waiting"]), new_lines, "billing_id"),
         ]
         # The result comes first: if the batch is repeated, it must not meet its own rows.
         joined.rewrite(["waiting"], stack(rows), tag)

@@ -34,9 +34,11 @@ class StreamJob:
         self._folder = f"{output_folder(spark, output)}/{name}"
         self._pace = pace
 
-    def table(self, name: str, schema: str, partitioning: Partitioning | None = None) -> Table:
+    def table(
+        self, name: str, schema: str, partitioning: Partitioning | None = None, **layout: bool
+    ) -> Table:
         """One of the job's tables, which reads as empty until its first write."""
-        return Table(self._spark, f"{self._folder}/{name}", partitioning, schema)
+        return Table(self._spark, f"{self._folder}/{name}", partitioning, schema, **layout)
 
     def arrivals(self, source: Source, table: str) -> DataFrame:
         """An input table as a stream with its declared schema.
@@ -69,10 +71,12 @@ class StreamJob:
             query.stop()
 
     def _cut_into_files(self, rows: DataFrame, path: str) -> str:
-        if not Table(self._spark, path).exists():
+        pieces = Table(self._spark, path)
+        if not pieces.exists():
             share = math.ceil(rows.count() / self._pace.batches)
             Table(self._spark, path, rows_per_file=share).write(rows)
-        return f"{path}/{Table(self._spark, path).folders()[0]}"
+            Folder(self._spark, f"{path}/{pieces.folders()[0]}").date_in_name_order()
+        return f"{path}/{pieces.folders()[0]}"
 
 
 def in_id_range(batch: DataFrame) -> Column:

@@ -147,4 +147,5 @@ def stream_region_totals_with_changes(
 
 def _narrowed(spark: SparkSession, source: Source, table: str, batch: DataFrame) -> Source:
     """The source with one large table cut down to the batch's range of bill ids."""
-    return with_tables(source, **{table: read_table(spark, source, table).where(in_id_range(batch))})
+    nearby = read_table(spark, source, table).where(in_id_range(batch))
+    return with_tables(source, **{table: nearby})

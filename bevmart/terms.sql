@@ -1,7 +1,7 @@
 -- Terms shared by the SQL definitions of the jobs.
 WITH numbered_products AS NOT MATERIALIZED (
-    SELECT TRY_CAST(regexp_extract(
-               product_id, '^[\pZ\t-\r\x85]*([+-]?\d+)[\pZ\t-\r\x85]*$', 1) AS BIGINT) AS product_id,
+    SELECT TRY_CAST(regexp_extract(product_id, '^[\pZ\t-\r\x85]*([+-]?\d+)[\pZ\t-\r\x85]*$', 1)
+                    AS BIGINT) AS product_id,
            detail, package
     FROM products
 ),

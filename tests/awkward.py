@@ -35,7 +35,7 @@ TIMES = [
     "2009-12-31 23:59:59",
     "2010-01-01 00:00:00",
 ]
-EXPORTS = ["2010-01-04 00:00:00", "2010-01-05 08:00:00", "2010-01-06 00:00:00", "2010-01-09 12:00:00"]
+EXPORTS = ["2010-01-04 00:00", "2010-01-05 08:00", "2010-01-06 00:00", "2010-01-09 12:00"]
 NAMES = ["Ána Núñez", " ÁNA  núñez", "Ana Nunez", "Ána Núñes", "Ána", "", " ", "Иван", "иваны", "x"]
 BIRTHS = ["29/02/1980", "29/2/1980", "1/3/1980", "31/02/1975", "01/01/1900", "1/1/2009", "5/5/2012"]
 BIRTHS += ["1980-02-29", "1/1/80", " 1/1/1980", "1/1/1980\n", "15/09/1955", "7/7/1992", ""]
@@ -43,8 +43,8 @@ STAFF_DATES = ["1970-12-31", "1985-1-1", "2008-02-29", "2008-10-01", "1970-02-30
 STAFF_DATES += ["1960-06-15", "1975-07-04 00:00:00"]
 PRODUCT_IDS = ["1  ", "\t2", "003", "+4", "5\xa0", "6", "7", "-1 ", str(HUGE), "9" * 20, "2.0", ""]
 DETAILS = ["Energy drink", "Energy drink\xa0\t", " Energy drink", "Cola ", "cola", "Té", "  "]
-PACKAGES = ["330 cm3 can", "1.5 Liter", "500 cm3 Can", "187.5 cm3", "1,5 Liter", "2  Liter", "Liter"]
-PACKAGES += ["5 Liter jerrycan", "1 Liter\n", "1. Liter", "0.1 Liter", ""]
+PACKAGES = ["330 cm3 can", "1.5 Liter", "500 cm3 Can", "187.5 cm3", "1,5 Liter", "2  Liter"]
+PACKAGES += ["Liter", "5 Liter jerrycan", "1 Liter\n", "1. Liter", "0.1 Liter", ""]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -60,9 +60,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return chance.sample(made + made[::10], k=count + len(made[::10]))
 
     def files(count: int, feeds: Sequence[str], content) -> list[tuple]:
+        """Delivered files, of which every seventh is cut off."""
         chosen = [chance.choice(feeds) for _ in range(count)]
         return [
-            (file_id, feed, chance.choice(EXPORTS), content(feed)[: -9 if file_id % 7 == 0 else None])
+            (file_id, feed, chance.choice(EXPORTS), content(feed)[: None if file_id % 7 else -9])
             for file_id, feed in enumerate(chosen)
         ]
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from itertools import groupby
 
 from bevmart.definitions import definition_of
 from bevmart.plans import deliveries, dimensions, reports, upserts
@@ -16,8 +17,9 @@ def quarantined_files(spark, table):
 
 
 def with_sales_of(source, folder, **tables):
-    sales = {name: select(source, f"FROM {name}") for name in ("billing", "billing_detail", "prices")}
-    return write_source(folder, **sales, **tables)
+    for name in ("billing", "billing_detail", "prices"):
+        tables[name] = select(source, f"FROM {name}")
+    return write_source(folder, **tables)
 
 
 def newest_products(source):
@@ -110,10 +112,11 @@ def test_employee_report_uses_the_newest_delivered_rows(spark, source, tmp_path)
 
 def test_customer_upsert_and_repeating_it(spark, source, tmp_path):
     columns = ", ".join(["customer_type", "customer_id", *by_hand.CUSTOMER_FIELDS])
+    target = select(source, f"SELECT {columns} FROM feed_rows")
     updates = [row[2:] for row in by_hand.newest(by_hand.customers(source), 2).values()]
     expected = [
         (*values, action if action in ("kept", "inserted") else "replaced")
-        for *values, action in upserted(select(source, f"SELECT {columns} FROM feed_rows"), updates, 2)
+        for *values, action in upserted(target, updates, key_width=2)
     ]
     assert bag(upserts.customer_upsert(spark, source, tmp_path)) == bag(expected)
     again = upserts.customer_upsert(spark, source, tmp_path)
@@ -136,13 +139,13 @@ def test_employee_upsert(spark, source, tmp_path):
 
 def test_customer_history(spark, source, many_partitions):
     exports = defaultdict(dict)
-    for at, _, feed, customer_id, *values in sorted(by_hand.customers(source), key=by_hand.nulls_lowest):
+    oldest_first = sorted(by_hand.customers(source), key=by_hand.nulls_lowest)
+    for at, _, feed, customer_id, *values in oldest_first:
         if customer_id is not None:
             exports[feed, customer_id][at] = values
     expected = []
     for key, timeline in exports.items():
-        times = list(timeline)
-        starts = [at for before, at in zip([None, *times], times) if timeline.get(before) != timeline[at]]
+        starts = [next(times) for _, times in groupby(timeline, key=timeline.get)]
         for version, (start, end) in enumerate(zip(starts, [*starts[1:], None]), 1):
             expected.append((*key, version, *timeline[start], start, end))
     assert bag(upserts.customer_history(spark, source)) == bag(expected)

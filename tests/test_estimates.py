@@ -74,7 +74,8 @@ def test_heavy_customers(spark, source):
     for branch, customer, bills, size in counts:
         if (branch, customer) in found:
             estimate, branch_bills = found[branch, customer]
-            assert bills >= 0.01 * size and abs(estimate - bills) <= 0.01 * size == 0.01 * branch_bills
+            assert branch_bills == size
+            assert abs(estimate - bills) <= 0.01 * size <= bills
         else:
             assert bills < 0.02 * size
 
@@ -106,7 +107,8 @@ def test_sample_holds_whole_bills_and_scales_up_within_its_error(spark, larger_s
     exact = select(
         larger_sample,
         """SELECT region, count(*), sum(units)::BIGINT, sum(units * units)::BIGINT
-        FROM (SELECT region, billing_id, coalesce(sum(quantity), 0) AS units FROM billed GROUP BY ALL)
+        FROM (SELECT region, billing_id, coalesce(sum(quantity), 0) AS units
+              FROM billed GROUP BY ALL)
         WHERE region IS NOT NULL GROUP BY ALL""",
     )
     for row, (region, bills, units, squares) in zip(sorted(found), sorted(exact), strict=True):

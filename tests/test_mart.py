@@ -70,7 +70,8 @@ def test_mart_builds_straight_from_xml_text_workbook_and_database(spark, tmp_pat
     source = dict.fromkeys(relational, sales_database(spark, **relational))
     for name in ("customer_retail", "customer_wholesale"):
         source[name] = tmp_path / f"{name}.xml"
-        source[name].write_text(customer_xml(*(dict(zip(columns_of(name), r)) for r in TABLES[name])))
+        records = [dict(zip(columns_of(name), row)) for row in TABLES[name]]
+        source[name].write_text(customer_xml(*records))
     for name in ("products", "regions"):
         source[name] = tmp_path / f"{name}.txt"
         source[name].write_text("\r\n".join("|".join(row) for row in TABLES[name]))

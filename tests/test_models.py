@@ -150,7 +150,8 @@ def test_taste_segments_are_tight_and_described(spark, request, tmp_path, tables
     within = distances[range(len(found)), found.segment - 1].sum()
     assert within <= 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
-    for segment, customers, detail, share in Table(spark, tmp_path / "taste_segments").read().collect():
+    profiles = Table(spark, tmp_path / "taste_segments").read()
+    for segment, customers, detail, share in profiles.collect():
         assert customers == (found.segment == segment).sum()
         assert share == pytest.approx(centres.loc[segment, detail])
 
@@ -225,7 +226,8 @@ def test_every_existing_customer_gets_a_churn_score(spark, awkward):
 def baskets_of(source, years):
     rows = select(
         source,
-        f"""SELECT customer_id, list(DISTINCT product_id) FROM billed JOIN catalogue USING (product_id)
+        f"""SELECT customer_id, list(DISTINCT product_id)
+        FROM billed JOIN catalogue USING (product_id)
         WHERE quantity > 0 AND customer_id IS NOT NULL AND year(date) {years} GROUP BY ALL""",
     )
     return {customer: set(products) for customer, products in rows}
@@ -240,7 +242,8 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, larger_sample):
         for customer, tried in before.items()
     )
     found = product_recommendations(spark, until_2008(spark, larger_sample)).collect()
-    assert sum(row.product_id in after.get(row.customer_id, ()) for row in found) >= 1.5 * popular_hits
+    hits = sum(row.product_id in after.get(row.customer_id, ()) for row in found)
+    assert hits >= 1.5 * popular_hits
 
 
 @pytest.mark.parametrize("modelled", [1_000, 3])
@@ -265,7 +268,8 @@ def test_uplift_recovers_planted_effects_although_prices_follow_the_season(spark
         price = chance.randint(200, 300) / 100 + peak
         prices.append((1, day, f"{price:.2f}"))
         bills.append((number, "North", 1, day, 1, 1))
-        lines += [(number, 1, int(1e6 * (1 + 3 * peak) / price**2)), (number, 2, int(1e5 * price**0.25))]
+        lines.append((number, 1, int(1e6 * (1 + 3 * peak) / price**2)))
+        lines.append((number, 2, int(1e5 * price**0.25)))
     products = [("1", "Energy drink", None), ("2", "Cola", None)]
     source = write_source(
         tmp_path, billing=bills, billing_detail=lines, prices=prices, products=products

@@ -120,7 +120,7 @@ def test_frequent_itemsets_have_no_size_limit(spark):
 
 
 def test_crossed_effects_fail_rather_than_return_an_unsettled_fit(spark):
-    rows = spark.createDataFrame([(1, 1, 1.0), (1, 2, 5.0), (2, 2, 0.0)], "a long, b long, y double")
+    rows = spark.createDataFrame([(1, 1, 1.0), (1, 2, 5.0), (2, 2, 0.0)], ["a", "b", "y"])
     with pytest.raises(ArithmeticError):
         crossed_effects(rows, "a", "b", "y", penalty=1.0, max_steps=1)
     with pytest.raises(ValueError):

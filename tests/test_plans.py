@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bevmart.definitions import definition_of
 from bevmart.jobs import JOBS
-from bevmart.operators.joins import left_join, lookup
+from bevmart.operators import joins, skew
+from bevmart.operators.joins import left_join, lookup, with_totals
 from bevmart.plans.mart import REPORTS
 from tests.support import assert_same_rows, final_plan, run_sql
 
@@ -20,9 +21,18 @@ TINY_SKEW_LIMITS = {
 }
 
 
+@pytest.fixture
+def tiny_limits(configure, monkeypatch):
+    """Make a few thousand rows count as large."""
+    configure(NO_BROADCASTS | TINY_SKEW_LIMITS)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 5_000)
+
+
 def with_hot_key(spark, payload):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.hash("id").alias(payload))
+    rows = spark.range(60_000, numPartitions=8)
+    return rows.select(key.alias("key"), F.hash("id").alias(payload))
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -40,21 +50,47 @@ def test_region_report_reads_two_header_columns_and_filters_in_the_scan(spark, s
     assert "ReadSchema: struct<billing_id:bigint,region:string>" in plan
 
 
-@pytest.mark.parametrize("hot_side", ["parents", "children"])
-def test_left_join_splits_a_hot_key_on_either_side(spark, configure, hot_side):
-    configure(NO_BROADCASTS | TINY_SKEW_LIMITS)
-    sides = [with_hot_key(spark, "payload"), spark.range(70_000).select(F.abs("id").alias("key"))]
-    joined = left_join(*(sides if hot_side == "parents" else sides[::-1]), "key")
-    assert final_plan(joined).count("skew=true") == (2 if hot_side == "parents" else 1)
+@pytest.mark.parametrize(
+    ("parents", "children", "split_joins"),
+    [("hot", "even", 1), ("even", "hot", 1), ("hot elsewhere", "hot", 2)],
+)
+def test_left_join_splits_a_hot_key_on_any_side(spark, tiny_limits, parents, children, split_joins):
+    sides = {
+        "even": spark.range(70_000).select(F.abs("id").alias("key")),
+        "hot": with_hot_key(spark, "payload"),
+        "hot elsewhere": with_hot_key(spark, "other").withColumn("key", F.col("key") + 1),
+    }
+    joined = left_join(sides[parents], sides[children], "key")
+    assert final_plan(joined).count("skew=true") == split_joins
 
 
-def test_join_to_a_lookup_splits_a_hot_key_where_one_to_a_plain_aggregate_would_not(spark, configure):
-    configure(NO_BROADCASTS | TINY_SKEW_LIMITS)
+def test_lookup_lets_a_hot_key_be_split_where_a_plain_aggregate_would_not(spark, tiny_limits):
     rows, others = with_hot_key(spark, "payload"), with_hot_key(spark, "other")
     assert "skew=true" in final_plan(rows.join(lookup(others, "key", F.count("*")), "key"))
     assert "skew=true" not in final_plan(rows.join(others.groupBy("key").count(), "key"))
 
 
+def test_only_a_hot_key_is_taken_for_one(spark, tiny_limits):
+    rows = with_hot_key(spark, "payload").withColumn("often_null", F.nullif("key", F.lit(0)))
+    assert [skew.has_hot_key(rows, name) for name in rows.columns] == [True, False, True]
+
+
+def test_hot_key_is_split_next_to_an_aggregate_on_the_same_key(spark, tiny_limits):
+    hot, even = with_hot_key(spark, "payload"), spark.range(70_000).select(F.abs("id").alias("key"))
+    assert "skew=true" in final_plan(with_totals(hot, even, "key", F.count("*")))
+    joined = skew.for_regrouping(hot.join(even, "key"), "key", hot, even)
+    assert "skew=true" in final_plan(joined.groupBy("key").sum("payload"))
+
+
+@pytest.mark.parametrize(
+    "name", ["fact_sales_daily", "daily_customer_sales", "employee_rank_in_branch"]
+)
+def test_plans_for_hot_keys_give_the_same_rows(spark, awkward, monkeypatch, name):
+    for module in (skew, joins):
+        monkeypatch.setattr(module, "has_hot_key", lambda frame, key: True)
+    assert_same_rows(JOBS[name](spark, awkward), run_sql(awkward, definition_of(JOBS[name])))
+
+
 def test_top_customers_are_cut_before_the_shuffle(spark, sample):
     plan = final_plan(JOBS["top_customers_by_region"](spark, sample))
     assert re.search("WindowGroupLimit .* Partial", plan)

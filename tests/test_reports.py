@@ -20,7 +20,12 @@ EXPECTED = {
     "quantity_by_region": [("North", 16), ("South", 104), ("West", 7)],
     "liters_by_region": [("North", 7.3), ("South", 39.33), ("West", 0.0)],
     "monthly_beverage_revenue": [("2008-04", 70.0), ("2009-02", 700.0), ("2009-09", 7.0)],
-    "quantity_by_beverage": [("Cola", 11), ("Energy drink", 111), ("Juice", 7), ("energy drink", 3)],
+    "quantity_by_beverage": [
+        ("Cola", 11),
+        ("Energy drink", 111),
+        ("Juice", 7),
+        ("energy drink", 3),
+    ],
     "liters_by_beverage_age": [
         ("Cola", 0, 5.0),
         ("Cola", 27, 4.0),

@@ -39,7 +39,7 @@ def test_failed_write_leaves_the_old_rows(spark, table):
     table.write(rows(spark, (JANUARY, 1)))
     doomed = rows(spark, (JANUARY, 2), (FEBRUARY, 0)).withColumn("n", 2 % F.col("n"))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.write(doomed, clustered=True)
+        Table(spark, table.path, table.partitioning, clustered=True).write(doomed)
     assert bag(table.read()) == bag([(JANUARY, 1)])
 
 

@@ -47,7 +47,7 @@ def test_stream_resumes_from_the_middle_of_a_batch(spark, awkward, tmp_path, nam
     job, (tables, last_written) = JOBS[name], STREAMS[name]
     folders = {t: deliver(tmp_path / t, t, *in_random_thirds(awkward, t)) for t in tables}
     source = with_tables(awkward, **folders)
-    with stopping_at(last_written, version=2), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_at(last_written, 2), pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, source, tmp_path / "out")
     assert_same_rows(job(spark, source, tmp_path / "out"), run_sql(awkward, definition_of(job)))
 
