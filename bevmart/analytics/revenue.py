@@ -1,9 +1,9 @@
 """Revenue at the price in force, and what changes of price did to sales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.functions.dates import year_month
+from bevmart.functions.dates import day_of, year_month
 from bevmart.functions.measures import ratio, times_quantity, total
 from bevmart.operators.aggregates import sum_by
 from bevmart.operators.frames import as_doubles, known
@@ -76,10 +76,17 @@ def price_change_impact(spark: SparkSession, source: Source, days: int = 28) ->
     windows = changes.withColumns(
         {"opens": F.col("changed_at") - span, "closes": F.col("changed_at") + span}
     )
+
+    def slot(moment: str) -> Column:
+        """Time in steps of `days`, so that a line meets only the changes that are near it."""
+        return F.floor(F.unix_date(day_of(moment)) / days)
+
+    windows = windows.withColumn("slot", F.explode(F.sequence(slot("opens"), slot("closes"))))
     is_before = sold_at < F.col("changed_at")
     units = (
         bills.join(lines, "billing_id")
-        .join(windows, "product_id")
+        .withColumn("slot", slot("date"))
+        .join(windows, ["product_id", "slot"])
         .where((sold_at >= F.col("opens")) & (sold_at < F.col("closes")))
         .groupBy("product_id", "changed_at")
         .agg(

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from bevmart.operators.frames import known, move_to_front, quoted, stack
 from bevmart.operators.skew import has_hot_key
 
+# In an as-of join, a history of this many rows for one key is cut into chapters of about this many.
+LONG_HISTORY, CHAPTER = 200, 32
+
 
 def lookup(frame: DataFrame, keys: str | Sequence[str], *aggregates: Column) -> DataFrame:
     """One row of aggregates per non-null key, to be joined to rows that may be skewed.
@@ -75,11 +78,27 @@ def as_of_join(
 
     `history` holds at most one row per key and `since`. It is turned into disjoint periods, so the
     events are neither sorted by time nor multiplied, and not shuffled if the history is small.
+    An event is tested against each period of its key. Where histories are long, it first finds its
+    chapter, and is then tested against that chapter's periods alone.
     """
-    until = F.lead(since).over(Window.partitionBy(key).orderBy(since))
-    periods = history.withColumn("_until", until).withColumnRenamed(key, "_key")
-    in_period = (F.col(at) >= F.col(since)) & (
-        F.col("_until").isNull() | (F.col(at) < F.col("_until"))
-    )
-    joined = events.join(periods, (F.col(key) == F.col("_key")) & in_period, how)
-    return joined.drop("_key", "_until")
+    if not has_hot_key(history, key, LONG_HISTORY):
+        return _join_periods(events, history, [key], at, since, how)
+    chapter = F.floor(F.row_number().over(Window.partitionBy(key).orderBy(since)) / CHAPTER)
+    history = history.withColumn("_chapter", chapter)
+    chapters = history.groupBy(key, "_chapter").agg(F.min(since).alias("_opens"))
+    located = _join_periods(events, chapters, [key], at, "_opens", how).drop("_opens")
+    return _join_periods(located, history, [key, "_chapter"], at, since, how).drop("_chapter")
+
+
+def _join_periods(
+    events: DataFrame, history: DataFrame, keys: Sequence[str], at: str, since: str, how: str
+) -> DataFrame:
+    until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
+    renamed = {key: f"_period_{key}" for key in keys}
+    periods = history.withColumn("_until", until).withColumnsRenamed(renamed)
+    conditions = [
+        *(F.col(own) == F.col(other) for own, other in renamed.items()),
+        F.col(at) >= F.col(since),
+        F.isnull("_until") | (F.col(at) < F.col("_until")),
+    ]
+    return events.join(periods, conditions, how).drop("_until", *renamed.values())

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with this many rows is worth splitting over several tasks.
+from bevmart.operators.frames import estimated_bytes
+
+# A join key with this many rows is worth splitting over several tasks.
 HOT_ROWS = 200_000
 
-# An input that Spark estimates below this size is light work for a task even if it has one key.
-SMALL_INPUT_BYTES = 8 * 2**20
+# An input with fewer bytes than this for each row of a hot key is too small to be worth sampling.
+BYTES_PER_ROW = 100
 
 _SAMPLED_HOT_ROWS = 100
 
 
-def has_hot_key(frame: DataFrame, key: str) -> bool:
-    """Whether a thin sample of one column shows a hot value, null included.
+def has_hot_key(frame: DataFrame, key: str, rows: int | None = None) -> bool:
+    """Whether a thin sample shows one value of a column, null included, in about `rows` or more.
 
     The answer only chooses between two plans for the same result, so it need not be exact.
     """
-    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES:
+    rows = rows or HOT_ROWS
+    if estimated_bytes(frame) < rows * BYTES_PER_ROW:
         return False
-    sampled = frame.select(key).sample(_SAMPLED_HOT_ROWS / HOT_ROWS, seed=0).groupBy(key).count()
+    sampled = frame.select(key).sample(_SAMPLED_HOT_ROWS / rows, seed=0).groupBy(key).count()
     return sampled.where(F.col("count") >= _SAMPLED_HOT_ROWS).count() > 0
 
 

@@ -40,7 +40,7 @@ def parse_customer_files(files: DataFrame) -> DataFrame:
 
 def delivered_customers(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """The records of all well-formed customer files, each with its file's columns."""
-    parsed = parse_customer_files(spread(read_table(spark, source, "customer_files")))
+    parsed = parse_customer_files(_files(spark, source, "customer_files"))
     return _screen(parsed, Table(spark, f"{folder}/quarantined_customers"))
 
 
@@ -53,7 +53,7 @@ def delivered_products(
     null_words: Sequence[str] = NULL_WORDS,
 ) -> DataFrame:
     """The sound lines of all catalogue files, whose first column is the id."""
-    files = read_table(spark, source, "delimited_files").where(F.col("feed") == "products")
+    files = _files(spark, source, "delimited_files").where(F.col("feed") == "products")
     parsed = parse_delimited(files.drop("feed"), columns, delimiter, null_words)
     quarantine = Table(spark, f"{folder}/quarantined_products")
     return _screen(_with_numeric_id(parsed, columns), quarantine)
@@ -66,7 +66,7 @@ def delivered_employees(
     columns: Sequence[str] = columns_of("employees"),
 ) -> DataFrame:
     """The rows of all readable staff workbooks, whose first column is the id."""
-    parsed = parse_workbooks(spread(read_table(spark, source, "employee_workbooks")), columns)
+    parsed = parse_workbooks(_files(spark, source, "employee_workbooks"), columns)
     quarantine = Table(spark, f"{folder}/quarantined_employees")
     return _screen(_with_numeric_id(parsed, columns), quarantine)
 
@@ -111,7 +111,7 @@ def read_region_files(
     Malformed lines go to `quarantined_regions`.
     """
     folder = output_folder(spark, output)
-    files = read_table(spark, source, "delimited_files").where(F.col("feed") == "regions")
+    files = _files(spark, source, "delimited_files").where(F.col("feed") == "regions")
     parsed = parse_delimited(files.select("file_id", "content"), columns, delimiter, null_words)
     places = _screen(parsed, Table(spark, f"{folder}/quarantined_regions"))
     return Table(spark, f"{folder}/dim_region").write(places).read()
@@ -137,7 +137,7 @@ def discover_xml_fields(spark: SparkSession, source: Source) -> DataFrame:
 
     Run it on a new sender's files before declaring a schema for them.
     """
-    files = spread(read_table(spark, source, "customer_files"))
+    files = _files(spark, source, "customer_files")
     values = readable(xml_records(files)).select(
         "feed", "file_id", F.explode("fields").alias("field", "value")
     )
@@ -175,6 +175,10 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNotNull()).select("file_id", "problem", "raw")
 
 
+def _files(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    return spread(read_table(spark, source, table), megabytes_per_core=32)
+
+
 def _with_numeric_id(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read the first column as the id, and mark the records where that fails."""
     number = parse_id(columns[0])

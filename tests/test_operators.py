@@ -12,10 +12,10 @@ from bevmart.operators.components import connected_components
 from bevmart.operators.cooccurrence import co_occurrence
 from bevmart.operators.effects import crossed_effects
 from bevmart.operators.itemsets import SHORT_BASKET, frequent_itemsets, pair_counts
-from bevmart.operators.joins import attach
+from bevmart.operators.joins import as_of_join, attach
 from bevmart.operators.running import in_order, max_before, min_after, numbered, sum_through
 from bevmart.operators.similarity import similar_texts
-from tests.support import bag, tuples
+from tests.support import bag, final_plan, tuples
 
 
 def test_attach_prefixes_clashing_names_and_keeps_odd_ones(spark):
@@ -26,6 +26,26 @@ def test_attach_prefixes_clashing_names_and_keeps_odd_ones(spark):
     assert tuples(joined) == [("North", 1, "South", "x")]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_as_of_join_finds_the_latest_row_of_long_and_short_histories(spark, how):
+    history = [(1, since) for since in range(10, 3_000, 3)] + [(2, 500)]
+    events = [(key, at) for key in (1, 2, 3, None) for at in (None, *range(0, 3_100, 7))]
+    joined = as_of_join(
+        spark.createDataFrame(events, "key int, at int"),
+        spark.createDataFrame(history, "key int, since int"),
+        key="key",
+        at="at",
+        since="since",
+        how=how,
+    )
+    assert "_chapter" in final_plan(joined)
+    expected = [
+        (key, at, max((s for k, s in history if k == key and s <= (at or 0)), default=None))
+        for key, at in events
+    ]
+    assert bag(joined) == bag(row for row in expected if row[2] or how == "left")
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_running_aggregates_carry_across_the_slices_of_a_hot_group(spark):
     chance = random.Random(1)

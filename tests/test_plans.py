@@ -25,7 +25,7 @@ TINY_SKEW_LIMITS = {
 def tiny_limits(configure, monkeypatch):
     """Make a few thousand rows count as large."""
     configure(NO_BROADCASTS | TINY_SKEW_LIMITS)
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "BYTES_PER_ROW", 0)
     monkeypatch.setattr(skew, "HOT_ROWS", 5_000)
 
 
@@ -83,11 +83,12 @@ def test_hot_key_is_split_next_to_an_aggregate_on_the_same_key(spark, tiny_limit
 
 
 @pytest.mark.parametrize(
-    "name", ["fact_sales_daily", "daily_customer_sales", "employee_rank_in_branch"]
+    "name",
+    ["fact_sales", "daily_customer_sales", "employee_rank_in_branch", "fact_sales_price_in_force"],
 )
 def test_plans_for_hot_keys_give_the_same_rows(spark, awkward, monkeypatch, name):
     for module in (skew, joins):
-        monkeypatch.setattr(module, "has_hot_key", lambda frame, key: True)
+        monkeypatch.setattr(module, "has_hot_key", lambda *arguments: True)
     assert_same_rows(JOBS[name](spark, awkward), run_sql(awkward, definition_of(JOBS[name])))
 
 
