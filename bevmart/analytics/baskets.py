@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from bevmart.operators.frames import known
 from bevmart.operators.itemsets import frequent_itemsets, item_counts, pair_counts
-from bevmart.operators.joins import lookup
+from bevmart.operators.joins import broadcast_if_small
 from bevmart.sources.tables import Source, read_table
-from bevmart.storage.scratch import materialize, workspace
+from bevmart.storage.scratch import materialize
 
 
 def product_pair_affinity(spark: SparkSession, source: Source, min_baskets: int = 5) -> DataFrame:
@@ -60,8 +60,7 @@ def _baskets(spark: SparkSession, source: Source, min_baskets: int) -> DataFrame
     """
     lines = known(read_table(spark, source, "billing_detail"), "billing_id", "product_id")
     lines = lines.where(F.col("quantity") > 0)
-    counted = lookup(lines, "product_id", (F.count("*") >= min_baskets).alias("common"))
+    counted = lines.groupBy("product_id").agg((F.count("*") >= min_baskets).alias("common"))
+    marked = lines.join(broadcast_if_small(counted.where("common")), "product_id", "left")
     items = F.sort_array(F.collect_set(F.when(F.col("common"), F.col("product_id"))))
-    with workspace(spark) as scratch:
-        marked = lines.join(scratch.keep("common", counted.where("common")), "product_id", "left")
-        return materialize(marked.groupBy("billing_id").agg(items.alias("items")).select("items"))
+    return materialize(marked.groupBy("billing_id").agg(items.alias("items")).select("items"))

@@ -9,7 +9,7 @@ from bevmart.functions.dates import year_month
 from bevmart.functions.measures import total
 from bevmart.operators.aggregates import sum_by
 from bevmart.operators.frames import as_doubles, known
-from bevmart.operators.joins import attach, with_match
+from bevmart.operators.joins import attach
 from bevmart.operators.running import numbered
 from bevmart.plans.pricing import priced_lines
 from bevmart.plans.sales import dated_bills, for_grouping_by_bill, purchases
@@ -142,9 +142,12 @@ def sampled_region_quantity(
         )
     )
     return (
-        with_match(known(bills, "region"), lines, "billing_id")
+        known(bills, "region")
+        .select("region", "billing_id")
+        .distinct()
+        .join(lines.select("billing_id").distinct(), "billing_id")
         .groupBy("region")
-        .agg(F.count_distinct("billing_id").alias("bills"))
+        .agg(F.count("*").alias("bills"))
         .join(estimates, "region", "left")
         .fillna(0, ["sampled_bills", "quantity_estimate"])
     )

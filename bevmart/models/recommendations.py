@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bevmart.operators.aggregates import top_per_group
 from bevmart.operators.cooccurrence import gram_matrix
 from bevmart.operators.frames import known, stack
+from bevmart.operators.joins import broadcast_if_small
 from bevmart.operators.running import numbered
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.sales import dated_bills
@@ -49,7 +50,8 @@ def product_recommendations(
 
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = numbered(buyers, [-F.col("buyers"), "product_id"])
-    products = materialize(products.select("product_id", (F.col("position") - 1).alias("item")))
+    item = (F.col("position") - 1).alias("item")
+    products = broadcast_if_small(products.select("product_id", item))
     product_count = products.count()
     size = min(product_count, modelled_products)
 

@@ -9,7 +9,7 @@ reduction per step. Vectors and matrix stay DataFrames; only a few sums per step
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bevmart.operators.joins import lookup
+from bevmart.operators.joins import broadcast_if_small, lookup
 from bevmart.storage.scratch import Workspace, materialize, workspace
 
 
@@ -61,9 +61,10 @@ def _conjugate_gradients(
 ) -> DataFrame:
     residual, image = F.col("residual"), F.col("image")
     state = state.withColumns({name: F.lit(0.0) for name in ("x", "direction", "direction_image")})
+    sizes = matrix.agg(F.count_distinct("level"), F.count_distinct("other")).first()
     last_norm = last_step = None
     for _ in range(max_steps):
-        state = scratch.keep("state", _with_image(matrix, state))
+        state = scratch.keep("state", _with_image(matrix, state, *sizes))
         norm, curvature, worst = state.agg(
             F.sum(residual * residual),
             F.sum(residual * image),
@@ -87,12 +88,12 @@ def _conjugate_gradients(
     raise ArithmeticError(f"The effects did not settle within {max_steps} steps")
 
 
-def _with_image(matrix: DataFrame, state: DataFrame) -> DataFrame:
+def _with_image(matrix: DataFrame, state: DataFrame, levels: int, others: int) -> DataFrame:
     """The state with `image`, which is (I - M M') times its residual."""
     entries = matrix.select("level", "other", "m")
-    outward = entries.join(state.select("level", "residual"), "level")
+    outward = entries.join(broadcast_if_small(state.select("level", "residual"), levels), "level")
     at_other = lookup(outward, "other", F.sum(F.col("m") * F.col("residual")).alias("sent"))
     returned = F.sum(F.col("m") * F.col("sent")).alias("returned")
-    back = entries.join(at_other, "other").groupBy("level").agg(returned)
-    joined = state.join(back, "level")
+    inward = entries.join(broadcast_if_small(at_other, others), "other")
+    joined = inward.groupBy("level").agg(returned).join(state, "level")
     return joined.withColumn("image", F.col("residual") - F.col("returned")).drop("returned")

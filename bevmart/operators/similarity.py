@@ -83,9 +83,11 @@ def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
     right = right.withColumnsRenamed({"text": "other", "block": "other_block"})
+    # Texts of equal length find each other both ways; one way is enough.
+    first, second = (F.struct(F.length(name), name) for name in ("text", "other"))
     return (
         left.join(right, "signature")
-        .where((F.col("block") == F.col("other_block")) & (F.col("text") != F.col("other")))
+        .where((F.col("block") == F.col("other_block")) & (first < second))
         .select(
             "block",
             F.least("text", "other").alias("text_a"),

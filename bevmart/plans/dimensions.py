@@ -52,7 +52,11 @@ def dim_customer(spark: SparkSession, source: Source) -> DataFrame:
 
 def dim_customer_full(spark: SparkSession, source: Source) -> DataFrame:
     """Every row and every column of both customer feeds, undeclared columns included."""
-    feeds = {kind: read_as_stored(spark, source, table) for kind, table in CUSTOMER_FEEDS.items()}
+    numeric_id = F.col("customer_id").cast("bigint")
+    feeds = {
+        kind: read_as_stored(spark, source, table).withColumn("customer_id", numeric_id)
+        for kind, table in CUSTOMER_FEEDS.items()
+    }
     return stack_tagged(feeds, "customer_type")
 
 

@@ -9,7 +9,7 @@ from bevmart.functions.dates import seconds_between
 from bevmart.functions.measures import ratio, times_quantity, total
 from bevmart.functions.text import parse_id
 from bevmart.operators.frames import as_doubles, known, stack, stack_tagged
-from bevmart.operators.joins import attach, lookup
+from bevmart.operators.joins import attach, broadcast_if_small, lookup
 from bevmart.operators.running import in_order, max_before
 from bevmart.plans.dimensions import catalogue, customer_rows
 from bevmart.plans.pricing import price_totals, priced_lines
@@ -166,8 +166,8 @@ def unusual_quantities(spark: SparkSession, source: Source, spreads: float = 3.0
     )
     lower, upper = _histogram_quantile(0.25), _histogram_quantile(0.75)
     limit = (upper + spreads * (upper - lower)).alias("upper_limit")
-    with_limits = attach(lines, lookup(histogram, "product_id", limit), "product_id")
-    return with_limits.where(F.col("quantity") > F.col("upper_limit"))
+    limits = broadcast_if_small(histogram.groupBy("product_id").agg(limit))
+    return attach(lines, limits, "product_id").where(F.col("quantity") > F.col("upper_limit"))
 
 
 def _histogram_quantile(fraction: float) -> Column:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.frames import known, stack, stack_tagged
-from bevmart.operators.joins import attach, left_join, without_match
+from bevmart.operators.joins import attach, left_join, possible_matches, without_match
 from bevmart.sources.schemas import SCHEMAS, columns_of
 from bevmart.sources.tables import Source
 from bevmart.storage.table import Partitioning, by_month
-from bevmart.streaming.runner import Pace, StreamJob, in_id_range
+from bevmart.streaming.runner import Pace, StreamJob
 
 
 def stream_distinct_bills(
@@ -54,8 +54,8 @@ def stream_bill_line_join(
     def match(batch: DataFrame, tag: str) -> None:
         new = [batch.where(F.col("table") == name).select(*columns_of(name)) for name in inputs]
         new_bills, new_lines = new
-        old_bills = inputs["billing"].read().where(in_id_range(new_lines))
-        old_lines = inputs["billing_detail"].read().where(in_id_range(new_bills))
+        old_bills = possible_matches(inputs["billing"].read(), new_lines, "billing_id")
+        old_lines = possible_matches(inputs["billing_detail"].read(), new_bills, "billing_id")
         lines = stack([old_lines, new_lines]).withColumn("waiting", F.lit(False))
         may_get_lines = F.coalesce("waiting", F.isnotnull("billing_id"))
         rows = [

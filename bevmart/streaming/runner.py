@@ -4,8 +4,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bevmart.sources.schemas import SCHEMAS
 from bevmart.sources.tables import Source, is_parquet, locate, read_table
@@ -53,7 +52,8 @@ class StreamJob:
             location = self._cut_into_files(rows, f"{self._folder}/arrived_{table}")
         files = math.ceil(Folder(self._spark, location).count() / self._pace.batches)
         limit = self._pace.max_files_per_batch
-        reader = self._spark.readStream.schema(SCHEMAS[table])
+        # By default Spark would skip a late file that is dated a week before the newest one.
+        reader = self._spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", min(files or limit, limit)).parquet(location)
 
     def run(self, stream: DataFrame, step: Callable[[DataFrame, str], None]) -> None:
@@ -77,12 +77,3 @@ class StreamJob:
             Table(self._spark, path, rows_per_file=share).write(rows)
             Folder(self._spark, f"{path}/{pieces.folders()[0]}").date_in_name_order()
         return f"{path}/{pieces.folders()[0]}"
-
-
-def in_id_range(batch: DataFrame) -> Column:
-    """A filter for the range of bill ids in a batch.
-
-    Ids rise with time, so on a large table Parquet's statistics let this skip nearly every file.
-    """
-    lowest, highest = batch.agg(F.min("billing_id"), F.max("billing_id")).first()
-    return F.col("billing_id").between(F.lit(lowest), F.lit(highest))

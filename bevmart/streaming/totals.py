@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bevmart.functions.dates import day_of, month_start, week_start, year_month
 from bevmart.operators.aggregates import sum_by, top_per_group
 from bevmart.operators.frames import as_doubles, known, stack
-from bevmart.operators.joins import with_match
+from bevmart.operators.joins import possible_matches, with_match
 from bevmart.plans.corrections import apply_changes, latest_changes, new_headers
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.pricing import priced_lines
@@ -16,7 +16,7 @@ from bevmart.sources.schemas import SCHEMAS
 from bevmart.sources.tables import Source, read_table, read_tables, with_tables
 from bevmart.storage.scratch import materialize
 from bevmart.storage.table import by_month, by_year
-from bevmart.streaming.runner import Pace, StreamJob, in_id_range
+from bevmart.streaming.runner import Pace, StreamJob
 
 
 def stream_daily_customer_sales(
@@ -124,11 +124,12 @@ def stream_region_totals_with_changes(
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
         latest = materialize(latest_changes(batch))
-        nearby = in_id_range(latest)
+        # These may also hold bills that the batch leaves alone; such a bill's moves cancel out.
         earlier, original, their_units = (
-            with_match(rows.where(nearby), latest, "billing_id")
+            possible_matches(rows, latest, "billing_id")
             for rows in (seen.read(), bills, units.read())
         )
+        original = with_match(original, latest, "billing_id")
         before = apply_changes(original, latest_changes(earlier)).withColumn("bills", F.lit(-1))
         after = new_headers(latest_changes(stack([earlier, latest]))).withColumn("bills", F.lit(1))
         moves = contributions(stack([before, after]), their_units)
@@ -146,6 +147,6 @@ def stream_region_totals_with_changes(
 
 
 def _narrowed(spark: SparkSession, source: Source, table: str, batch: DataFrame) -> Source:
-    """The source with one large table cut down to the batch's range of bill ids."""
-    nearby = read_table(spark, source, table).where(in_id_range(batch))
+    """The source with one large table cut down to the bills that a batch may concern."""
+    nearby = possible_matches(read_table(spark, source, table), batch, "billing_id")
     return with_tables(source, **{table: nearby})

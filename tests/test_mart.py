@@ -79,6 +79,9 @@ def test_mart_builds_straight_from_xml_text_workbook_and_database(spark, tmp_pat
     source["employees"].write_bytes(xlsx_of(TABLES["employees"]))
     assert bag(sales_mart_build(spark, source, tmp_path / "mart")) == bag(MART)
 
+    source["prices"] = sales_database(spark, prices=[])
+    assert ("fact_sales_priced", 0, 0.0) in bag(sales_mart_build(spark, source, tmp_path / "mart"))
+
 
 def test_unreadable_source_file_fails_the_job_instead_of_losing_rows(spark, tmp_path):
     (tmp_path / "products.txt").write_text("1|Cola|1 Liter\n2|Cola|1 Liter|extra")

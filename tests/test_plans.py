@@ -92,6 +92,20 @@ def test_plans_for_hot_keys_give_the_same_rows(spark, awkward, monkeypatch, name
     assert_same_rows(JOBS[name](spark, awkward), run_sql(awkward, definition_of(JOBS[name])))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "unusual_quantities",
+        "fact_sales_incremental_refresh",
+        "stream_bill_line_join",
+        "stream_region_totals_with_changes",
+    ],
+)
+def test_plans_beyond_the_broadcast_limit_give_the_same_rows(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_same_rows(JOBS[name](spark, awkward), run_sql(awkward, definition_of(JOBS[name])))
+
+
 def test_top_customers_are_cut_before_the_shuffle(spark, sample):
     plan = final_plan(JOBS["top_customers_by_region"](spark, sample))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -1,5 +1,6 @@
 """Streams end at the same result whatever the batches, and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -69,6 +70,14 @@ def test_resending_everything_in_a_later_run_adds_nothing(spark, awkward, tmp_pa
         assert_same_rows(stream_distinct_bills(spark, source, tmp_path), expected)
 
 
+def test_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    folder = deliver(tmp_path / "in", "billing", [(1, "North", 2, "2009-01-01", 3, 4)])
+    assert stream_distinct_bills(spark, {"billing": folder}, tmp_path).count() == 1
+    deliver(folder, "billing", [(2, "North", 2, "2005-01-01", 3, 4)])
+    os.utime(folder / "1.parquet", (1, 1))
+    assert stream_distinct_bills(spark, {"billing": folder}, tmp_path).count() == 2
+
+
 def test_late_bill_joins_two_visits_across_the_end_of_a_month(spark, tmp_path):
     def visits_after(*times):
         folder = deliver(tmp_path / "in", "billing", [(1, "North", 2, at, 3, 4) for at in times])
