@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bevmart.functions.dates import completed_years
 from bevmart.functions.measures import clamp, ratio, total
 from bevmart.operators.aggregates import sum_by
 from bevmart.operators.frames import as_doubles, known
 from bevmart.plans.dimensions import customer_rows
 from bevmart.plans.reports import liters_by_beverage_age
-from bevmart.plans.sales import sales_per_product, with_customer
-from bevmart.sources.tables import Source, read_table
+from bevmart.plans.sales import bills_by_age, sales_per_product
+from bevmart.sources.tables import Source
 
 # Anyone older is taken to have a placeholder for a birth date.
 OLDEST = 99
@@ -28,8 +27,7 @@ def beverage_mix_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
     `affinity` is that share over the beverage's share of all liters, so above 1 means favoured.
     Missing and implausible ages form a band of their own, `unknown`.
     """
-    age = completed_years("birth_date", "date")
-    bills = with_customer(read_table(spark, source, "billing"), customer_rows(spark, source))
+    bills, age = bills_by_age(spark, source, customer_rows(spark, source)), F.col("age")
     bills = bills.withColumn("decade", F.when(age.between(0, OLDEST), age - age % 10))
     band = F.concat(F.col("decade"), F.lit("-"), F.col("decade") + 9)
     sold = sales_per_product(spark, source, ["decade"], bills)

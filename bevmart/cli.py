@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from bevmart.jobs import JOBS
 from bevmart.session import create_session
 from bevmart.sources.database import Database
@@ -24,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = {name: getattr(options, name) for name in _own_parameters(job)}
     try:
         result = job(create_session(options.master), _source(options), **parameters)
-    except SourceError as error:
+    except (SourceError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.save:
         result.write.parquet(options.save)

@@ -51,15 +51,16 @@ def september_promotion_uplift(
 
     The baseline is the region's latest September, so the month's usual peak is not credited to the
     promotion. Past price changes show how the beverage's units respond (`price_elasticity`) and how
-    spending on other beverages on the same bills does (`cross_elasticity`). A gain for the others
-    is not counted, and neither are customers who would come only for the discount.
+    spending on other beverages on the same bills does (`cross_elasticity`), each with its standard
+    error. A gain for the others is not counted, and neither are customers who would come only for
+    the discount.
     """
     if not 0 <= discount < 1:
         raise ValueError("The discount is a fraction from 0 up to 1")
     cells = materialize(_price_cells(spark, source, beverage))
     usual_other = cells.agg(ratio(F.sum("other_revenue"), F.sum("bills"))).first()[0]
-    own, on_others = _price_responses(cells, ["log_units", "other_revenue"])
-    cross = on_others / usual_other if usual_other else 0.0
+    (own, own_error), on_others = _price_responses(cells, ["log_units", "other_revenue"])
+    cross, cross_error = (figure / usual_other if usual_other else 0.0 for figure in on_others)
 
     septembers = cells.where(F.month("month") == SEPTEMBER).groupBy("region", "month")
     latest = (
@@ -74,7 +75,9 @@ def september_promotion_uplift(
         F.year("baseline.month").alias("baseline_year"),
         F.col("baseline.own").alias("baseline_revenue"),
         F.lit(own).alias("price_elasticity"),
+        F.lit(own_error).alias("price_elasticity_error"),
         F.lit(cross).alias("cross_elasticity"),
+        F.lit(cross_error).alias("cross_elasticity_error"),
         gross.alias("gross_uplift"),
         taken.alias("taken_from_others"),
         (gross - taken).alias("net_uplift"),
@@ -113,8 +116,11 @@ def _price_cells(spark: SparkSession, source: Source, beverage: str) -> DataFram
     )
 
 
-def _price_responses(cells: DataFrame, outcomes: Sequence[str]) -> list[float]:
-    """Each outcome's slope, per bill, on log price, net of product, region, season and trend."""
+def _price_responses(cells: DataFrame, outcomes: Sequence[str]) -> list[tuple[float, float]]:
+    """Each outcome's slope, per bill, on log price, and the standard error of that slope.
+
+    The fit is net of product, region, season and trend. Without any price change both are 0.
+    """
     series = Window.partitionBy("region", "promoted")
 
     def centred(value: Column) -> Column:
@@ -129,5 +135,10 @@ def _price_responses(cells: DataFrame, outcomes: Sequence[str]) -> list[float]:
         F.lit(list(range(len(columns)))).alias("items"),
         F.array(*map(centred, columns)).alias("weights"),
     )
-    moments = gram_matrix(rows, len(columns))[: len(terms)]
-    return np.linalg.lstsq(*np.hsplit(moments, [len(terms)]), rcond=1e-12)[0][0].tolist()
+    moments, x, y = gram_matrix(rows, len(columns)), slice(len(terms)), slice(len(terms), None)
+    inverse = np.linalg.pinv(moments[x, x], 1e-12, hermitian=True)
+    slopes = inverse @ moments[x, y]
+    unexplained = (moments[y, y] - moments[y, x] @ slopes).diagonal()
+    freedom = cells.agg(F.count("*") - F.count_distinct("region", "promoted")).first()[0]
+    errors = np.sqrt(np.maximum(unexplained * inverse[0, 0], 0) / max(freedom - len(terms), 1))
+    return list(zip(slopes[0].tolist(), errors.tolist()))

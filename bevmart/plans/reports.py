@@ -16,7 +16,7 @@ from bevmart.operators.frames import as_doubles
 from bevmart.operators.joins import lookup, with_totals
 from bevmart.plans.dimensions import catalogue, customer_rows, dim_employee
 from bevmart.plans.pricing import price_totals
-from bevmart.plans.sales import sales_per_bill, sales_per_product, with_customer
+from bevmart.plans.sales import bills_by_age, sales_per_bill, sales_per_product
 from bevmart.sources.tables import Source, read_table, read_tables
 
 ENERGY_DRINK = "Energy drink"
@@ -48,7 +48,7 @@ def employee_profile_report(charged: DataFrame, employees: DataFrame) -> DataFra
 
 def age_report(spark: SparkSession, source: Source, customers: DataFrame) -> DataFrame:
     """Liters per beverage type and age, counting each sale once per row of its customer."""
-    bills = with_customer(read_table(spark, source, "billing"), customers)
+    bills = bills_by_age(spark, source, customers).fillna({"age": 0})
     sold = sales_per_product(spark, source, ["age"], bills)
     return report(sold, ["detail", "age"], ["liters_sold"])
 

@@ -74,6 +74,17 @@ def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return attach(rows, customers, "customer_id", prefix="customer_").withColumn("age", age)
 
 
+def bills_by_age(spark: SparkSession, source: Source, customers: DataFrame) -> DataFrame:
+    """The headers of known customers with the buyer's `age`, which is null if unknown.
+
+    Feed rows with one id and birth date are counted as `copies` instead of multiplying the bills.
+    """
+    born = parse_day_first("birth_date").alias("born")
+    births = customers.groupBy("customer_id", born).agg(F.count("*").alias("copies"))
+    bills = read_table(spark, source, "billing").join(births, "customer_id")
+    return bills.withColumn("age", completed_years("born", "date"))
+
+
 def for_grouping_by_bill(spark: SparkSession, source: Source, billed: DataFrame) -> DataFrame:
     """The source's joined headers and lines, safe to group by bill even if one bill id is huge."""
     sides = read_tables(spark, source, "billing", "billing_detail")
@@ -93,10 +104,11 @@ def sales_per_product(
     """Sales summed by some header columns and product, once per catalogue row of the product.
 
     For keys with few values. The catalogue is joined after the sum, where a best seller is no
-    longer a hot key and decimal arithmetic is cheap.
+    longer a hot key and decimal arithmetic is cheap. A header that has `copies` counts that often.
     """
     lines = fill_product(bill_lines(spark, source, bills))
-    units = lines.groupBy(*keys, "product_id").agg(F.sum("quantity").alias("quantity"))
+    quantity = F.col("quantity") * (F.col("copies") if "copies" in lines.columns else 1)
+    units = lines.groupBy(*keys, "product_id").agg(F.sum(quantity).alias("quantity"))
     return with_product(units, catalogue(spark, source))
 
 

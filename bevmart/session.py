@@ -9,8 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Facts reach their writers clustered by month, so the wide rows need no sorting there.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Loops and stream batches repeat more generated code than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than planning small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

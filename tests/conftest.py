@@ -11,9 +11,10 @@ from tests.support import write_source
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
     session = create_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": warehouse}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -280,4 +280,5 @@ def test_uplift_recovers_planted_effects_although_prices_follow_the_season(spark
     assert (north.baseline_year, north.baseline_revenue) == (2009, pytest.approx(own))
     assert north.price_elasticity == pytest.approx(-2, abs=1e-3)
     assert north.cross_elasticity == pytest.approx(0.25, abs=0.01)
+    assert 0 < north.cross_elasticity_error < 0.01
     assert north.net_uplift == pytest.approx(own * 0.25 - others * (1 - 0.8**0.25), rel=0.01)

@@ -9,6 +9,7 @@ from bevmart.definitions import definition_of
 from bevmart.jobs import JOBS
 from bevmart.operators import joins, skew
 from bevmart.operators.joins import left_join, lookup, with_totals
+from bevmart.plans.bucketing import bucket_by_bill
 from bevmart.plans.mart import REPORTS
 from tests.support import assert_same_rows, final_plan, run_sql
 
@@ -106,6 +107,16 @@ def test_plans_beyond_the_broadcast_limit_give_the_same_rows(spark, awkward, mon
     assert_same_rows(JOBS[name](spark, awkward), run_sql(awkward, definition_of(JOBS[name])))
 
 
+def test_bucketed_source_needs_no_shuffle_by_bill(spark, sample, configure, tmp_path):
+    configure(NO_BROADCASTS)
+    spark.sql(f"CREATE NAMESPACE bucketed LOCATION '{tmp_path}'")
+    source = bucket_by_bill(spark, sample, "bucketed", buckets=4)
+    for name in ("quantity_by_beverage", "monthly_revenue_price_in_force"):
+        result = JOBS[name](spark, source)
+        assert "hashpartitioning(billing_id" not in final_plan(result)
+        assert_same_rows(result, run_sql(sample, definition_of(JOBS[name])))
+
+
 def test_top_customers_are_cut_before_the_shuffle(spark, sample):
     plan = final_plan(JOBS["top_customers_by_region"](spark, sample))
     assert re.search("WindowGroupLimit .* Partial", plan)
