@@ -50,9 +50,9 @@ def product_recommendations(
 
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = numbered(buyers, [-F.col("buyers"), "product_id"])
-    item = (F.col("position") - 1).alias("item")
-    products = broadcast_if_small(products.select("product_id", item))
+    products = materialize(products.select("product_id", (F.col("position") - 1).alias("item")))
     product_count = products.count()
+    products = broadcast_if_small(products, product_count)
     size = min(product_count, modelled_products)
 
     bought = bought.join(products, "product_id")

@@ -1,5 +1,6 @@
 """How spreadsheet numbers turn into text, in either workbook format."""
 
+import math
 import re
 from collections.abc import Mapping
 from datetime import date, timedelta
@@ -26,7 +27,7 @@ def shows_date(format_id: int, custom_formats: Mapping[int, str]) -> bool:
 def number_text(written: str, is_date: bool, from_1904: bool) -> str:
     """A date as `yyyy-MM-dd`, a whole number as its digits, any other number as written."""
     number = Decimal(written)
-    if not number.is_finite():
+    if not math.isfinite(number):
         return written
     if is_date:
         epoch = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)

@@ -20,14 +20,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """Sorted names of the entries, without the hidden ones that Spark skips too."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def last_name(self) -> str | None:
+        """The last of those names, without fetching the others."""
+        entries = self._entries()
+        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
     def count(self) -> int:
-        """The number of entries that are not hidden, without fetching their names."""
-        return len(self._files.globStatus(self._child("[^_.]*")))
+        """The number of those names, without fetching any."""
+        return len(self._entries())
 
     def date_in_name_order(self) -> None:
         """Stamp the entries so that a file stream, which goes by age, takes them by name."""
@@ -57,5 +59,9 @@ class Folder:
         """Delete an entry. Callers pass only names that they generated in the same run."""
         self._files.delete(self._child(name), True)
 
+    def _entries(self):
+        """Hadoop returns the matches of a pattern sorted by name."""
+        return self._files.globStatus(self._child("[^_.]*"))
+
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")

@@ -122,17 +122,25 @@ class Table:
         """Replace the named partitions by these rows; no other partition's files are touched."""
         return self._commit(rows, partitions, tag)
 
+    def compact(self) -> "Table":
+        """Gather the folders that many appends have left into one write. The tag stays."""
+        return self._commit(self.read(), None, self._latest()["tag"], repeatable=True)
+
     def _latest(self) -> dict:
-        names = self._versions.names()
-        if not names:
+        name = self._versions.last_name()
+        if name is None:
             return {"number": 0, "tag": None, "folders": []}
-        return json.loads(self._versions.read_text(names[-1]))
+        return json.loads(self._versions.read_text(name))
 
     def _commit(
-        self, rows: DataFrame, replaced: Collection[str] | None, tag: str | None
+        self,
+        rows: DataFrame,
+        replaced: Collection[str] | None,
+        tag: str | None,
+        repeatable: bool = False,
     ) -> "Table":
         before = self._latest()
-        if tag is not None and tag == before["tag"]:
+        if tag is not None and tag == before["tag"] and not repeatable:
             return self
         number = before["number"] + 1
         added = self._write_files(rows, f"write-{number:06d}-{uuid4().hex[:8]}")

@@ -117,6 +117,18 @@ def test_bucketed_source_needs_no_shuffle_by_bill(spark, sample, configure, tmp_
         assert_same_rows(result, run_sql(sample, definition_of(JOBS[name])))
 
 
+@pytest.mark.parametrize(
+    "name", ["customer_identity_clusters", "frequent_product_sets", "late_bills_by_branch"]
+)
+def test_result_survives_the_loss_of_all_that_executors_hold(spark, sample, name):
+    result = JOBS[name](spark, sample)
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, run_sql(sample, definition_of(JOBS[name])))
+
+
 def test_top_customers_are_cut_before_the_shuffle(spark, sample):
     plan = final_plan(JOBS["top_customers_by_region"](spark, sample))
     assert re.search("WindowGroupLimit .* Partial", plan)

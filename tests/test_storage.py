@@ -49,6 +49,13 @@ def test_repeated_tag_is_written_once(spark, table):
     assert table.read().count() == 2
 
 
+def test_compaction_keeps_the_rows_and_the_tag(spark, table):
+    for tag in ("first", "second"):
+        table.append(rows(spark, (JANUARY, 1)), tag)
+    assert len(table.compact().folders()) == 1
+    assert table.has("second") and table.read().count() == 2
+
+
 def test_unwritten_table_is_an_error_and_an_empty_one_is_not(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
