@@ -18,6 +18,7 @@ def age_groups_from_beverage_mix(spark: SparkSession, source: Source, groups: in
     """
     volumes = materialize(liters_at_known_ages(spark, source))
     totals = volumes.groupBy("age").agg(F.sum("liters_sold").alias("liters_sold"))
+    # There are at most `OLDEST` ages, whatever the size of the input.
     beverages = volumes.groupBy("detail").agg(
         F.collect_list(F.struct("age", "liters_sold")).alias("ages")
     )

@@ -56,6 +56,7 @@ def product_recommendations(
     size = min(product_count, modelled_products)
 
     bought = bought.join(products, "product_id")
+    # Only modelled products enter a history, so even the counter account's has a fixed bound.
     entry = F.when(F.col("item") < size, F.struct("item", F.log1p("count").alias("weight")))
     histories = materialize(
         bought.groupBy("customer_id")

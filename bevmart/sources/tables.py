@@ -10,7 +10,7 @@ from table names to any of:
 """
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from bevmart.sources.delimited import parse_delimited, text_lines
 from bevmart.sources.files import readable_or_fail, whole_files
 from bevmart.sources.schemas import SCHEMAS, columns_of
 from bevmart.sources.workbooks import parse_workbooks
-from bevmart.sources.xml import parse_xml
+from bevmart.sources.xml import parse_xml, xml_field_names
 
 Location = str | Database | DataFrame
 Source = str | os.PathLike | Mapping[str, Location | os.PathLike]
@@ -48,7 +48,7 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     if is_parquet(location):
         return spark.read.schema(SCHEMAS[table]).parquet(location)
     declared = StructType.fromDDL(SCHEMAS[table])
-    stored = read_as_stored(spark, source, table)
+    stored = _open(spark, location, table, columns_of(table))
     return stored.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
@@ -59,19 +59,11 @@ def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
 
 def read_as_stored(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """All columns that a table has, undeclared ones included, under lower-case names."""
-    location = locate(source, table)
-    if isinstance(location, DataFrame):
-        stored = location
-    elif isinstance(location, Database):
-        split_by = next(iter(_id_columns(table)), None)
-        stored = location.query(spark, f"SELECT * FROM {table}", split_by)
-    elif is_parquet(location):
-        stored = spark.read.parquet(location)
-    else:
-        open_files, parse = _FILE_READERS[_ending(location)]
-        stored = readable_or_fail(parse(open_files(spark, location), columns_of(table)))
-        stored = stored.withColumns({name: parse_id(name) for name in _id_columns(table)})
-    return lowercase_columns(stored)
+    location, columns = locate(source, table), columns_of(table)
+    if isinstance(location, str) and _ending(location) == ".xml":
+        found = xml_field_names(whole_files(spark, location))
+        columns += tuple(name for name in found if name not in columns)
+    return _open(spark, location, table, columns)
 
 
 def check_sources(spark: SparkSession, source: Source, tables: Iterable[str]) -> None:
@@ -79,7 +71,7 @@ def check_sources(spark: SparkSession, source: Source, tables: Iterable[str]) ->
     faults = []
     for table in tables:
         try:
-            stored = read_as_stored(spark, source, table).schema
+            stored = _open(spark, locate(source, table), table, columns_of(table)).schema
         except (AnalysisException, SourceError) as error:
             faults.append(f"{table} cannot be read: {str(error).splitlines()[0]}")
             continue
@@ -115,6 +107,22 @@ def is_parquet(location: Location) -> bool:
     return isinstance(location, str) and _ending(location) not in _FILE_READERS
 
 
+def _open(spark: SparkSession, location: Location, table: str, columns: Sequence[str]) -> DataFrame:
+    """The table at a location. `columns` names the fields of formats that carry no schema."""
+    if isinstance(location, DataFrame):
+        stored = location
+    elif isinstance(location, Database):
+        split_by = next(iter(_id_columns(table)), None)
+        stored = location.query(spark, f"SELECT * FROM {table}", split_by)
+    elif is_parquet(location):
+        stored = spark.read.parquet(location)
+    else:
+        open_files, parse = _FILE_READERS[_ending(location)]
+        stored = readable_or_fail(parse(open_files(spark, location), columns))
+        stored = stored.withColumns({name: parse_id(name) for name in _id_columns(table)})
+    return lowercase_columns(stored)
+
+
 def _ending(path: str) -> str:
     return os.path.splitext(path)[1].lower()
 

@@ -16,6 +16,13 @@ FORMULA, EOF, DATE1904, FILEPASS, CONTINUE = 0x06, 0x0A, 0x22, 0x2F, 0x3C
 BOUNDSHEET, MULRK, XF, SST, LABELSST = 0x85, 0xBD, 0xE0, 0xFC, 0xFD
 NUMBER, LABEL, BOOLERR, STRING, RK, FORMAT, BOF = 0x203, 0x204, 0x205, 0x207, 0x27E, 0x41E, 0x809
 
+# Marks in a formula's stored result.
+_NOT_A_NUMBER, _TRUTH_VALUE = b"\xff\xff", 1
+
+# Flags of a string: two bytes per character, and two kinds of data that follow its characters.
+_WIDE, _HAS_PHONETICS, _HAS_FORMATTING = 1, 4, 8
+
+# Sector numbers above this one mean "unused" or "end of the chain".
 _LAST_SECTOR = 0xFFFFFFFA
 
 
@@ -47,19 +54,26 @@ def _values(stream: bytes, start: int, strings: list[str]) -> Iterator[tuple]:
     """Row, column, style and value of each cell; a formula gives its stored result."""
     for kind, (body, *more) in _records(stream, start):
         if kind in (LABELSST, LABEL, NUMBER, RK, MULRK, BOOLERR, FORMULA):
-            cell = unpack_from("<3H", body)
+            cell, value = unpack_from("<3H", body), body[6:]
         if kind == LABELSST:
-            yield *cell, strings[unpack_from("<I", body, 6)[0]]
-        elif kind in (LABEL, STRING):
-            yield *cell, next(_strings([body[6:] if kind == LABEL else body, *more]))
-        elif kind == NUMBER or kind == FORMULA and body[12:14] != b"\xff\xff":
-            yield *cell, unpack_from("<d", body, 6)[0]
+            yield *cell, strings[unpack_from("<I", value)[0]]
+        elif kind == LABEL:
+            yield *cell, next(_strings([value, *more]))
+        elif kind == STRING:
+            # The text that the formula in the record before came to.
+            yield *cell, next(_strings([body, *more]))
+        elif kind == NUMBER or (kind == FORMULA and value[6:8] != _NOT_A_NUMBER):
+            yield *cell, unpack_from("<d", value)[0]
+        elif kind == FORMULA and value[0] == _TRUTH_VALUE:
+            yield *cell, "TRUE" if value[2] else "FALSE"
+        elif kind == BOOLERR:
+            truth, is_error = value[:2]
+            yield *cell, None if is_error else "TRUE" if truth else "FALSE"
         elif kind in (RK, MULRK):
+            row, first_column, _ = cell
             packed = iter_unpack("<Hi", body[4:] if kind == RK else body[4:-2])
-            for offset, (style, number) in enumerate(packed):
-                yield cell[0], cell[1] + offset, style, _unpack_number(number)
-        elif kind == BOOLERR and body[7] == 0 or kind == FORMULA and body[6] == 1:
-            yield *cell, "TRUE" if body[6 if kind == BOOLERR else 8] else "FALSE"
+            for column, (style, number) in enumerate(packed, first_column):
+                yield row, column, style, _unpack_number(number)
 
 
 def _unpack_number(packed: int) -> float:
@@ -96,13 +110,14 @@ def _strings(pieces: Sequence[bytes]) -> Iterator[str]:
                 return
         length, flags = unpack_from("<HB", piece, position)
         position, trailer, units = position + 3, 0, b""
-        if flags & 8:
+        if flags & _HAS_FORMATTING:
             position, trailer = position + 2, 4 * unpack_from("<H", piece, position)[0]
-        if flags & 4:
+        if flags & _HAS_PHONETICS:
             position, trailer = position + 4, trailer + unpack_from("<I", piece, position)[0]
         while True:
-            part = piece[position : position + (length - len(units) // 2) * (1 + (flags & 1))]
-            units += part if flags & 1 else part.decode("latin-1").encode("utf-16-le")
+            missing, width = length - len(units) // 2, 2 if flags & _WIDE else 1
+            part = piece[position : position + missing * width]
+            units += part if flags & _WIDE else part.decode("latin-1").encode("utf-16-le")
             position += len(part)
             if len(units) == 2 * length:
                 break

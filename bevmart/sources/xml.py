@@ -54,6 +54,12 @@ def parse_xml(files: DataFrame, columns: Sequence[str], tag: str | None = None)
     return records.select(*carried_columns(files), *fields, "problem", "raw")
 
 
+def xml_field_names(files: DataFrame) -> list[str]:
+    """The names of all fields that occur in any record."""
+    names = xml_records(files).select(F.explode(F.map_keys("fields")).alias("name")).distinct()
+    return sorted(row.name for row in names.collect())
+
+
 def _parse_documents(documents: pa.Array) -> pa.Array:
     return pa.array([_parse_document(document.as_py()) for document in documents], _RECORDS)
 

@@ -34,7 +34,7 @@ def stream_customer_files(
     Newest means exported last, so a file that is delivered late overwrites nothing more recent.
     Malformed files and records without an id go to the table `quarantined`.
     """
-    job = StreamJob(spark, "stream_customer_files", output, pace)
+    job = StreamJob(spark, "stream_customer_files", output, pace, buckets=buckets)
     attributes = ", ".join(f"{name} string" for name in CUSTOMER_ATTRIBUTES)
     customers = job.table(
         "customers",
@@ -68,7 +68,7 @@ def stream_customer_visits(
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     first, last = year_month(F.col("visit_start") - gap), year_month(F.col("visit_end") + gap)
-    job = StreamJob(spark, "stream_customer_visits", output, pace)
+    job = StreamJob(spark, "stream_customer_visits", output, pace, gap_minutes=gap_minutes)
     visits = job.table(
         "visits",
         "customer_id bigint, branch_id bigint, visit_start timestamp_ntz, "

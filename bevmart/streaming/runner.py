@@ -1,5 +1,6 @@
 """Opening an input table as a stream, and running a step on each of its batches."""
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from bevmart.storage.filesystem import Folder
 from bevmart.storage.scratch import output_folder
 from bevmart.storage.table import Partitioning, Table
 
+_PARAMETERS = "parameters.json"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,18 +29,33 @@ class Pace:
 
 
 class StreamJob:
-    """One streaming job's folder, which holds its tables and Spark's record of its progress."""
+    """One streaming job's folder, which holds its tables and Spark's record of its progress.
+
+    `parameters` are those that shape the stored state. A job cannot be resumed with other ones.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, output: str | None, pace: Pace):
+    def __init__(
+        self, spark: SparkSession, name: str, output: str | None, pace: Pace, **parameters: object
+    ):
         self._spark = spark
         self._folder = f"{output_folder(spark, output)}/{name}"
         self._pace = pace
+        folder, given = Folder(spark, self._folder), json.dumps(parameters, sort_keys=True)
+        if _PARAMETERS not in folder.names():
+            folder.publish_text(_PARAMETERS, given)
+        elif (stored := folder.read_text(_PARAMETERS)) != given:
+            raise ValueError(f"{self._folder} was started with {stored}, not with {given}")
 
     def table(
-        self, name: str, schema: str, partitioning: Partitioning | None = None, **layout: bool
+        self,
+        name: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        clustered: bool = False,
     ) -> Table:
         """One of the job's tables, which reads as empty until its first write."""
-        return Table(self._spark, f"{self._folder}/{name}", partitioning, schema, **layout)
+        path = f"{self._folder}/{name}"
+        return Table(self._spark, path, partitioning, schema, clustered=clustered)
 
     def arrivals(self, source: Source, table: str) -> DataFrame:
         """An input table as a stream with its declared schema.

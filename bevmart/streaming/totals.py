@@ -47,13 +47,13 @@ def stream_beverage_revenue(
 ) -> DataFrame:
     """Keep a beverage's monthly revenue at the price in force current as bill lines arrive."""
     measures = ["lines", "unpriced_lines", "revenue"]
-    job = StreamJob(spark, "stream_beverage_revenue", output, pace)
+    job = StreamJob(spark, "stream_beverage_revenue", output, pace, beverage=beverage)
     schema = "month date, lines bigint, unpriced_lines bigint, revenue decimal(38,2)"
     totals = job.table("totals", schema)
 
     def add_lines(batch: DataFrame, tag: str) -> None:
         lines = lines_of_beverage(batch, catalogue(spark, source), beverage)
-        priced = priced_lines(spark, _narrowed(spark, source, "billing", batch), "left", lines)
+        priced = priced_lines(spark, _narrowed(spark, source, "billing", lines), "left", lines)
         counted = priced.withColumns(
             {"lines": F.lit(1), "unpriced_lines": F.isnull("price").cast("int")}
         )
@@ -75,7 +75,7 @@ def stream_top_products_by_region(
     A late bill can lift any product into the ranking, so the weekly units of all products are
     stored too. The windows that a batch reaches are ranked afresh from those.
     """
-    job = StreamJob(spark, "stream_top_products_by_region", output, pace)
+    job = StreamJob(spark, "stream_top_products_by_region", output, pace, count=count)
     units = "product_id bigint, quantity bigint"
     weekly = job.table("weekly_units", f"week date, region string, {units}", by_year("week"))
     schema = f"window_start date, region string, position int, {units}"

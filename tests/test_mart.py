@@ -10,7 +10,7 @@ from bevmart.plans.dimensions import dim_customer, dim_customer_full, dim_produc
 from bevmart.plans.facts import fact_sales
 from bevmart.plans.mart import FACTS, sales_mart_build
 from bevmart.sources.schemas import columns_of
-from bevmart.sources.tables import SourceError, read_table
+from bevmart.sources.tables import SourceError, read_table, with_tables
 from bevmart.storage.table import Table
 from tests.documents import customer_xml, xlsx_of
 from tests.support import (
@@ -102,6 +102,13 @@ def test_feeds_may_differ_in_case_order_and_columns(spark, tmp_path):
     assert (11, "Beta Shop", "15/06/1990", "02001", None, "1", None, "Retail") in bag(full)
 
 
+def test_undeclared_xml_fields_reach_the_full_customer_dimension(spark, empty, tmp_path):
+    (tmp_path / "retail.xml").write_text(customer_xml({"customer_id": " 07", "tier": "gold"}))
+    source = with_tables(empty, customer_retail=tmp_path / "retail.xml")
+    customer = dim_customer_full(spark, source).first()
+    assert (customer.customer_id, customer.tier, customer.email) == (7, "gold", None)
+
+
 def test_unreadable_product_ids_are_reported(spark, tmp_path):
     unreadable = [("17b", "Cola", None), (None, "Tonic", "")]
     source = write_source(tmp_path / "in", products=[("01", "Cola", None), *unreadable])

@@ -78,6 +78,12 @@ def test_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
     assert stream_distinct_bills(spark, {"billing": folder}, tmp_path).count() == 2
 
 
+def test_resuming_with_other_parameters_is_refused(spark, empty, tmp_path):
+    stream_customer_visits(spark, empty, tmp_path)
+    with pytest.raises(ValueError, match="gap_minutes"):
+        stream_customer_visits(spark, empty, tmp_path, gap_minutes=5)
+
+
 def test_late_bill_joins_two_visits_across_the_end_of_a_month(spark, tmp_path):
     def visits_after(*times):
         folder = deliver(tmp_path / "in", "billing", [(1, "North", 2, at, 3, 4) for at in times])
