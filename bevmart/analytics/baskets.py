@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bevmart.operators.frames import known
 from bevmart.operators.itemsets import frequent_itemsets, item_counts, pair_counts
-from bevmart.operators.joins import broadcast_if_small
+from bevmart.operators.sizes import broadcast_if_few
 from bevmart.sources.tables import Source, read_table
 from bevmart.storage.scratch import materialize
 
@@ -61,6 +61,6 @@ def _baskets(spark: SparkSession, source: Source, min_baskets: int) -> DataFrame
     lines = known(read_table(spark, source, "billing_detail"), "billing_id", "product_id")
     lines = lines.where(F.col("quantity") > 0)
     counted = lines.groupBy("product_id").agg((F.count("*") >= min_baskets).alias("common"))
-    marked = lines.join(broadcast_if_small(counted.where("common")), "product_id", "left")
+    marked = lines.join(broadcast_if_few(counted.where("common")), "product_id", "left")
     items = F.sort_array(F.collect_set(F.when(F.col("common"), F.col("product_id"))))
     return materialize(marked.groupBy("billing_id").agg(items.alias("items")).select("items"))

@@ -7,6 +7,7 @@ from bevmart.functions.dates import month_number, year_month
 from bevmart.functions.measures import ratio, total
 from bevmart.operators.aggregates import sum_by
 from bevmart.operators.frames import as_doubles, known, stack
+from bevmart.operators.sizes import broadcast_if_small
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.sales import PLACEHOLDER_PRODUCT, dated_bills, fill_product, sales_per_product
 from bevmart.sources.tables import Source, read_table
@@ -107,7 +108,8 @@ def _bill_contents(spark: SparkSession, source: Source, bills: DataFrame) -> Dat
     """Per bill id, the `places` (region and year) of its headers and the `details` of its sales."""
     products, details = catalogue(spark, source), F.collect_set("detail").alias("details")
     lines = fill_product(read_table(spark, source, "billing_detail"))
-    sold = lines.join(products, "product_id", "left").groupBy("billing_id").agg(details)
+    listed = lines.join(broadcast_if_small(products), "product_id", "left")
+    sold = listed.groupBy("billing_id").agg(details)
     if_no_lines = products.where(F.col("product_id") == PLACEHOLDER_PRODUCT).agg(details).scalar()
     return (
         known(bills, "billing_id")

@@ -7,6 +7,7 @@ from bevmart.functions.dates import day_of, year_month
 from bevmart.functions.measures import ratio, times_quantity, total
 from bevmart.operators.aggregates import sum_by
 from bevmart.operators.frames import as_doubles, known
+from bevmart.operators.sizes import broadcast_if_small
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.pricing import price_validity_periods, priced_lines
 from bevmart.plans.reports import ENERGY_DRINK, lines_of_beverage
@@ -86,7 +87,7 @@ def price_change_impact(spark: SparkSession, source: Source, days: int = 28) ->
     units = (
         bills.join(lines, "billing_id")
         .withColumn("slot", slot("date"))
-        .join(windows, ["product_id", "slot"])
+        .join(broadcast_if_small(windows), ["product_id", "slot"])
         .where((sold_at >= F.col("opens")) & (sold_at < F.col("closes")))
         .groupBy("product_id", "changed_at")
         .agg(

@@ -12,6 +12,7 @@ from bevmart.functions.measures import ratio, total, varies
 from bevmart.operators.cooccurrence import gram_matrix
 from bevmart.operators.frames import as_doubles, known
 from bevmart.operators.joins import lookup
+from bevmart.operators.sizes import broadcast_if_small
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.pricing import priced_lines
 from bevmart.plans.reports import ENERGY_DRINK
@@ -94,7 +95,7 @@ def _price_cells(spark: SparkSession, source: Source, beverage: str) -> DataFram
     promoted = catalogue(spark, source).where(F.col("detail") == beverage)
     promoted = lookup(promoted, "product_id").withColumn("promoted", F.col("product_id"))
     lines = for_grouping_by_bill(spark, source, _paid_lines(spark, source))
-    lines = known(lines, "region").join(promoted, "product_id", "left")
+    lines = known(lines, "region").join(broadcast_if_small(promoted), "product_id", "left")
     bill = ["billing_id", "region", "month"]
     price = F.when(F.isnotnull("promoted"), F.col("price")).alias("price")
     parts = lines.groupBy(*bill, "promoted", price).agg(

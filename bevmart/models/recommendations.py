@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from bevmart.operators.aggregates import top_per_group
 from bevmart.operators.cooccurrence import gram_matrix
 from bevmart.operators.frames import known, stack
-from bevmart.operators.joins import broadcast_if_small
 from bevmart.operators.running import numbered
+from bevmart.operators.sizes import broadcast_if_few, broadcast_if_small
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.sales import dated_bills
 from bevmart.sources.tables import Source, read_table
@@ -44,7 +44,7 @@ def product_recommendations(
     """
     bills = known(dated_bills(spark, source), "customer_id").where(F.col("day") < cutoff)
     lines = read_table(spark, source, "billing_detail").where(F.col("quantity") > 0)
-    listed = lines.join(catalogue(spark, source), "product_id", "left_semi")
+    listed = lines.join(broadcast_if_small(catalogue(spark, source)), "product_id", "left_semi")
     bought = bills.join(listed, "billing_id").groupBy("customer_id", "product_id").count()
     bought = materialize(bought)
 
@@ -52,7 +52,7 @@ def product_recommendations(
     products = numbered(buyers, [-F.col("buyers"), "product_id"])
     products = materialize(products.select("product_id", (F.col("position") - 1).alias("item")))
     product_count = products.count()
-    products = broadcast_if_small(products, product_count)
+    products = broadcast_if_few(products, product_count)
     size = min(product_count, modelled_products)
 
     bought = bought.join(products, "product_id")

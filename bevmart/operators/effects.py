@@ -9,7 +9,8 @@ reduction per step. Vectors and matrix stay DataFrames; only a few sums per step
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bevmart.operators.joins import broadcast_if_small, lookup
+from bevmart.operators.joins import lookup
+from bevmart.operators.sizes import broadcast_if_few
 from bevmart.storage.scratch import Workspace, materialize, workspace
 
 
@@ -91,9 +92,9 @@ def _conjugate_gradients(
 def _with_image(matrix: DataFrame, state: DataFrame, levels: int, others: int) -> DataFrame:
     """The state with `image`, which is (I - M M') times its residual."""
     entries = matrix.select("level", "other", "m")
-    outward = entries.join(broadcast_if_small(state.select("level", "residual"), levels), "level")
+    outward = entries.join(broadcast_if_few(state.select("level", "residual"), levels), "level")
     at_other = lookup(outward, "other", F.sum(F.col("m") * F.col("residual")).alias("sent"))
     returned = F.sum(F.col("m") * F.col("sent")).alias("returned")
-    inward = entries.join(broadcast_if_small(at_other, others), "other")
+    inward = entries.join(broadcast_if_few(at_other, others), "other")
     joined = inward.groupBy("level").agg(returned).join(state, "level")
     return joined.withColumn("image", F.col("residual") - F.col("returned")).drop("returned")

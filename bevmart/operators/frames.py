@@ -42,18 +42,6 @@ def as_doubles(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.col(quoted(name)).cast("double") for name in decimals})
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's own estimate of the size, which for a scan is that of the files. Nothing is run."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def spread(frame: DataFrame, megabytes_per_core: int = 2) -> DataFrame:
-    """Give every core a share of a scan that is too small to be split, but costly to process."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(frame) < cores * megabytes_per_core * 2**20
-    return frame.repartition(cores) if is_small else frame
-
-
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots."""
     return "`" + name.replace("`", "``") + "`"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bevmart.operators.cooccurrence import co_occurrence
 from bevmart.operators.frames import stack
+from bevmart.operators.sizes import broadcast_if_small
 from bevmart.storage.scratch import materialize, workspace
 
 # Up to this length a basket has at most 12 pairs per item, and those are cheapest to count singly.
@@ -56,7 +57,8 @@ def frequent_itemsets(baskets: DataFrame, minimum: int) -> DataFrame:
 def _next_level(baskets: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     sets = baskets.where(F.size("items") > len(levels)).withColumn("used", F.lit(0))
     for size, frequent in enumerate(levels, 1):
-        sets = _extend(sets, size).join(frequent, _item_columns(size), "left_semi")
+        sets = _extend(sets, size)
+        sets = sets.join(broadcast_if_small(frequent), _item_columns(size), "left_semi")
     return _count(_extend(sets, len(levels) + 1), len(levels) + 1)
 
 

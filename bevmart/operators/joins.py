@@ -1,7 +1,4 @@
-"""Joins shaped so that adaptive execution can split a hot key on either side.
-
-A side is broadcast only once its size is known to be small, and is shuffled otherwise.
-"""
+"""Joins shaped so that adaptive execution can split a hot key on either side."""
 
 from collections.abc import Sequence
 
@@ -9,11 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bevmart.operators.frames import known, move_to_front, quoted, stack
+from bevmart.operators.sizes import broadcast_if_small
 from bevmart.operators.skew import has_hot_key
-from bevmart.storage.scratch import materialize
-
-# The most rows of a few numbers each that are sent to every executor.
-BROADCAST_ROWS = 500_000
 
 # In an as-of join, a history of this many rows for one key is cut into chapters of about this many.
 LONG_HISTORY, CHAPTER = 200, 32
@@ -31,31 +25,6 @@ def lookup(frame: DataFrame, keys: str | Sequence[str], *aggregates: Column) ->
     return groups.agg(F.min(first).alias(first), *aggregates).drop("_group")
 
 
-def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
-    """Have a table of a few numeric columns broadcast if it has few rows.
-
-    Spark estimates an aggregate by the size of its input, and would find out that this one is tiny
-    only after shuffling the other side. Unless `rows` is known, the table is computed and counted.
-    """
-    if rows is None:
-        frame = materialize(frame)
-        rows = frame.count()
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
-
-
-def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Cut a large table down, without a shuffle, to rows that may share a key with `others`.
-
-    Where keys rise with time, their range alone lets Parquet's statistics skip most files.
-    """
-    lowest, highest, count = others.agg(F.min(key), F.max(key), F.count(key)).first()
-    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if count > BROADCAST_ROWS:
-        return in_range
-    keys = F.broadcast(known(others, key).select(key))
-    return in_range.join(keys, key, "left_semi").select(*rows.columns)
-
-
 def attach(rows: DataFrame, dimension: DataFrame, key: str, prefix: str = "other_") -> DataFrame:
     """Inner join that appends the dimension's columns; a name that both have gets `prefix`."""
     taken = set(rows.columns) - {key}
@@ -129,4 +98,5 @@ def _join_periods(
         F.col(at) >= F.col(since),
         F.isnull("_until") | (F.col(at) < F.col("_until")),
     ]
-    return events.join(periods, conditions, how).drop("_until", *renamed.values())
+    joined = events.join(broadcast_if_small(periods), conditions, how)
+    return joined.drop("_until", *renamed.values())

@@ -31,11 +31,15 @@ def similar_texts(frame: DataFrame, keys: Sequence[str], text: str, max_edits: i
     variant_count = F.pow(F.max(F.length("text")), max_edits) / F.factorial(F.lit(max_edits))
     sizes = lookup(segments, "signature", (F.count("*") > variant_count).alias("crowded"))
     crowded = materialize(sizes.where("crowded").select("signature"))
-    candidates = _sharing_a_signature(segments.join(crowded, "signature", "left_anti"), probes)
-    if not crowded.isEmpty():
+    if crowded.isEmpty():
+        candidates = _sharing_a_signature(segments, probes)
+    else:
+        quiet = segments.join(crowded, "signature", "left_anti")
         in_crowds = probes.join(crowded, "signature", "left_semi").drop("signature").distinct()
         variants = _deletion_variants(in_crowds, max_edits)
-        candidates = stack([candidates, _sharing_a_signature(variants, variants)])
+        candidates = stack(
+            [_sharing_a_signature(quiet, probes), _sharing_a_signature(variants, variants)]
+        )
 
     edits = F.levenshtein("text_a", "text_b", max_edits).alias("edits")
     measured = candidates.select("block.*", "text_a", "text_b", edits)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bevmart.operators.frames import estimated_bytes
+from bevmart.operators.sizes import configured_bytes, estimated_bytes
 
-# A join key with this many rows is worth splitting over several tasks.
-HOT_ROWS = 200_000
+# The partition size from which adaptive execution splits a join.
+SKEW_LIMIT = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+
+# A generous width for a shuffled row, so that no key that could reach that size goes unnoticed.
+WIDE_ROW_BYTES = 400
 
 # An input with fewer bytes than this for each row of a hot key is too small to be worth sampling.
 BYTES_PER_ROW = 100
@@ -17,9 +20,10 @@ _SAMPLED_HOT_ROWS = 100
 def has_hot_key(frame: DataFrame, key: str, rows: int | None = None) -> bool:
     """Whether a thin sample shows one value of a column, null included, in about `rows` or more.
 
-    The answer only chooses between two plans for the same result, so it need not be exact.
+    By default, that is as many as could make Spark split a join. The answer only chooses between
+    two plans for the same result, so it need not be exact.
     """
-    rows = rows or HOT_ROWS
+    rows = max(rows or configured_bytes(frame, SKEW_LIMIT) // WIDE_ROW_BYTES, _SAMPLED_HOT_ROWS)
     if estimated_bytes(frame) < rows * BYTES_PER_ROW:
         return False
     sampled = frame.select(key).sample(_SAMPLED_HOT_ROWS / rows, seed=0).groupBy(key).count()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bevmart.functions.dates import CALENDAR_END
 from bevmart.functions.text import parse_id
 from bevmart.operators.aggregates import newest
-from bevmart.operators.frames import spread
+from bevmart.operators.sizes import spread
 from bevmart.plans import reports
 from bevmart.sources.delimited import NULL_WORDS, parse_delimited
 from bevmart.sources.files import readable

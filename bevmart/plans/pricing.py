@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from bevmart.functions.measures import times_quantity
 from bevmart.operators.frames import as_doubles, known
 from bevmart.operators.joins import as_of_join, attach, lookup
+from bevmart.operators.sizes import broadcast_if_small
 from bevmart.plans.sales import with_periods
 from bevmart.sources.tables import Source, read_table, read_tables
 
 
 def with_every_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each line once per price row of its product, with that row's `date_price` and `price`."""
-    return attach(lines, prices.withColumnRenamed("date", "date_price"), "product_id")
+    history = broadcast_if_small(prices).withColumnRenamed("date", "date_price")
+    return attach(lines, history, "product_id")
 
 
 def price_totals(prices: DataFrame) -> DataFrame:

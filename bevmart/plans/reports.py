@@ -14,6 +14,7 @@ from bevmart.functions.measures import times_quantity
 from bevmart.operators.aggregates import first_rows, sum_by
 from bevmart.operators.frames import as_doubles
 from bevmart.operators.joins import lookup, with_totals
+from bevmart.operators.sizes import broadcast_if_small
 from bevmart.plans.dimensions import catalogue, customer_rows, dim_employee
 from bevmart.plans.pricing import price_totals
 from bevmart.plans.sales import bills_by_age, sales_per_bill, sales_per_product
@@ -55,14 +56,14 @@ def age_report(spark: SparkSession, source: Source, customers: DataFrame) -> Dat
 
 def charge_every_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Lines of priced products, each with the `revenue` of all its price rows together."""
-    charged = lines.join(price_totals(prices), "product_id")
+    charged = lines.join(broadcast_if_small(price_totals(prices)), "product_id")
     return charged.withColumn("revenue", times_quantity("price_sum"))
 
 
 def lines_of_beverage(lines: DataFrame, products: DataFrame, beverage: str) -> DataFrame:
     """The lines of one beverage type, once per catalogue row that says so."""
     chosen = products.where(F.col("detail") == beverage).select("product_id")
-    return lines.join(chosen, "product_id")
+    return lines.join(broadcast_if_small(chosen), "product_id")
 
 
 def daily_customer_sales(spark: SparkSession, source: Source) -> DataFrame:

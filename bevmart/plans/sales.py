@@ -23,6 +23,7 @@ from bevmart.functions.dates import (
 from bevmart.functions.measures import times_quantity
 from bevmart.operators.frames import known
 from bevmart.operators.joins import attach, left_join, with_totals
+from bevmart.operators.sizes import broadcast_if_small
 from bevmart.operators.skew import for_regrouping
 from bevmart.plans.dimensions import catalogue
 from bevmart.sources.tables import Source, read_table, read_tables
@@ -64,7 +65,8 @@ def fill_product(lines: DataFrame) -> DataFrame:
 
 def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines of catalogued products, with the catalogue's columns and exact `liters_sold`."""
-    return attach(lines, products, "product_id").withColumn("liters_sold", times_quantity("liters"))
+    listed = attach(lines, broadcast_if_small(products), "product_id")
+    return listed.withColumn("liters_sold", times_quantity("liters"))
 
 
 def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def sales_per_bill(
     lines = fill_product(read_table(spark, source, "billing_detail"))
     joined = with_totals(
         bills,
-        lines.join(products, "product_id", "left"),
+        lines.join(broadcast_if_small(products), "product_id", "left"),
         "billing_id",
         F.sum(F.when(F.col("listed"), F.col("quantity"))).alias("quantity"),
         F.sum(times_quantity("liters")).alias("liters_sold"),

@@ -9,8 +9,9 @@ from bevmart.functions.dates import seconds_between
 from bevmart.functions.measures import ratio, times_quantity, total
 from bevmart.functions.text import parse_id
 from bevmart.operators.frames import as_doubles, known, stack, stack_tagged
-from bevmart.operators.joins import attach, broadcast_if_small, lookup
+from bevmart.operators.joins import attach, lookup
 from bevmart.operators.running import in_order, max_before
+from bevmart.operators.sizes import broadcast_if_few, broadcast_if_small
 from bevmart.plans.dimensions import catalogue, customer_rows
 from bevmart.plans.pricing import price_totals, priced_lines
 from bevmart.plans.sales import fill_product
@@ -76,7 +77,7 @@ def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
     alike = (
         fill_product(lines)
-        .join(products, "product_id", "left")
+        .join(broadcast_if_small(products), "product_id", "left")
         .groupBy("billing_id", "listings")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
@@ -166,7 +167,7 @@ def unusual_quantities(spark: SparkSession, source: Source, spreads: float = 3.0
     )
     lower, upper = _histogram_quantile(0.25), _histogram_quantile(0.75)
     limit = (upper + spreads * (upper - lower)).alias("upper_limit")
-    limits = broadcast_if_small(histogram.groupBy("product_id").agg(limit))
+    limits = broadcast_if_few(histogram.groupBy("product_id").agg(limit))
     return attach(lines, limits, "product_id").where(F.col("quantity") > F.col("upper_limit"))
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.frames import known, stack, stack_tagged
-from bevmart.operators.joins import attach, left_join, possible_matches, without_match
+from bevmart.operators.joins import attach, left_join, without_match
+from bevmart.operators.sizes import possible_matches
 from bevmart.sources.schemas import SCHEMAS, columns_of
 from bevmart.sources.tables import Source
 from bevmart.storage.table import Partitioning, by_month

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from bevmart.functions.dates import day_of, month_start, week_start, year_month
 from bevmart.operators.aggregates import sum_by, top_per_group
 from bevmart.operators.frames import as_doubles, known, stack
-from bevmart.operators.joins import possible_matches, with_match
+from bevmart.operators.joins import with_match
+from bevmart.operators.sizes import possible_matches
 from bevmart.plans.corrections import apply_changes, latest_changes, new_headers
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.pricing import priced_lines

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bevmart.definitions import definition_of
 from bevmart.jobs import JOBS
-from bevmart.operators import joins, skew
+from bevmart.operators import joins, sizes, skew
 from bevmart.operators.joins import left_join, lookup, with_totals
 from bevmart.plans.bucketing import bucket_by_bill
 from bevmart.plans.mart import REPORTS
@@ -23,11 +23,17 @@ TINY_SKEW_LIMITS = {
 
 
 @pytest.fixture
-def tiny_limits(configure, monkeypatch):
+def no_broadcasts(configure, monkeypatch):
+    """Make every table count as too large to broadcast."""
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(sizes, "ALWAYS_FEW_ROWS", 0)
+    monkeypatch.setattr(sizes, "CODE_TABLE_BYTES", 0)
+
+
+@pytest.fixture
+def tiny_limits(configure):
     """Make a few thousand rows count as large."""
     configure(NO_BROADCASTS | TINY_SKEW_LIMITS)
-    monkeypatch.setattr(skew, "BYTES_PER_ROW", 0)
-    monkeypatch.setattr(skew, "HOT_ROWS", 5_000)
 
 
 def with_hot_key(spark, payload):
@@ -37,8 +43,7 @@ def with_hot_key(spark, payload):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_needs_no_broadcast_python_or_single_task(spark, sample, configure, name):
-    configure(NO_BROADCASTS)
+def test_report_needs_no_broadcast_python_or_single_task(spark, sample, no_broadcasts, name):
     report = JOBS[name](spark, sample)
     assert not re.search("Broadcast|Cartesian|Python|Arrow|SinglePartition", final_plan(report))
     assert_same_rows(report, run_sql(sample, definition_of(JOBS[name])))
@@ -102,8 +107,7 @@ def test_plans_for_hot_keys_give_the_same_rows(spark, awkward, monkeypatch, name
         "stream_region_totals_with_changes",
     ],
 )
-def test_plans_beyond_the_broadcast_limit_give_the_same_rows(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+def test_plans_beyond_the_broadcast_limit_give_the_same_rows(spark, awkward, no_broadcasts, name):
     assert_same_rows(JOBS[name](spark, awkward), run_sql(awkward, definition_of(JOBS[name])))
 
 
