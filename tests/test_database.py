@@ -42,6 +42,17 @@ def test_no_row_is_lost_or_doubled_however_the_read_is_divided(spark, database,
     assert all(str(tmp_path) in path for path in extract.inputFiles())
 
 
+def test_times_are_not_shifted_by_any_time_zone(spark, database, configure):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        assert bag(extract_from_database(spark, database)) == bag(JOINED)
+    finally:
+        zones.setDefault(before)
+
+
 def test_names_and_types_come_from_the_query(spark, database):
     query = "SELECT COUNT(*) AS bills, MAX(date) AS latest FROM billing;"
     extract = extract_from_database(spark, database, query=query, split_by=None)
