@@ -4,14 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.frames import quoted
 
-# From other databases, Spark's own zone-less timestamps come shifted by the JVM's time zone.
-_READ_WITHOUT_ZONE = ("jdbc:mysql:", "jdbc:postgresql:")
-
 
 @dataclass(frozen=True)
 class Database:
@@ -38,14 +35,13 @@ class Database:
         is divided among the connections. `bounds` saves the query for that range. They only
         balance the load: rows outside them, and rows where the column is null, are read too.
         """
-        zoneless = self.url.startswith(_READ_WITHOUT_ZONE)
-        properties = {"preferTimestampNTZ": str(zoneless), "fetchsize": "10000", **self.properties}
+        properties = {"fetchsize": "10000", **self.properties}
         relation = f"({sql.strip().rstrip(';')}\n) extracted"
         if split_by is not None:
             bounds = bounds or self.bounds(spark, relation, split_by)
         shares = _shares(split_by, *bounds, self.connections) if split_by and bounds else None
         result = spark.read.jdbc(self.url, relation, predicates=shares, properties=properties)
-        return result if zoneless else _as_clock_times(result)
+        return _as_clock_times(result)
 
     def bounds(self, spark: SparkSession, relation: str, column: str) -> tuple[int, int] | None:
         """The least and greatest value of an integer column; None if it has no values."""
@@ -55,13 +51,19 @@ class Database:
 
 
 def _as_clock_times(result: DataFrame) -> DataFrame:
-    """Undo JDBC's reading of stored times as times in the JVM's zone, which executors share."""
+    """Undo JDBC's reading of stored times as times in the JVM's zone, which executors must share.
+
+    Spark's option `preferTimestampNTZ` does not: for most databases it leaves the zone's offset in.
+    """
     zone = F.lit(result.sparkSession._jvm.java.time.ZoneId.systemDefault().getId())
-    epoch, times = F.lit("1970-01-01").cast("timestamp_ntz"), {}
-    for name in (name for name, data_type in result.dtypes if data_type == "timestamp"):
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+
+    def clock_time(name: str) -> Column:
         in_utc = epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(quoted(name))
-        times[name] = F.convert_timezone(F.lit("UTC"), zone, in_utc)
-    return result.withColumns(times)
+        return F.convert_timezone(F.lit("UTC"), zone, in_utc)
+
+    times = [name for name, data_type in result.dtypes if data_type == "timestamp"]
+    return result.withColumns({name: clock_time(name) for name in times})
 
 
 def _shares(column: str, lowest: int, highest: int, count: int) -> list[str]:

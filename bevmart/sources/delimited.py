@@ -61,6 +61,7 @@ def parse_delimited(
 
 
 def _unquote(field: Column) -> Column:
-    opened = F.regexp_replace(field, f'\\A"({_INSIDE_QUOTES})"', "$1")
-    unescaped = F.replace(opened, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    parts = f'(?s)\\A"({_INSIDE_QUOTES})"(.*)'
+    inside, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
