@@ -4,7 +4,7 @@ Baskets never move: each task counts its own, and only the partial counts are sh
 builds a tree of all the baskets that hold one item, which is where FP-growth runs out of memory.
 """
 
-from collections.abc import Sequence
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,26 +40,24 @@ def frequent_itemsets(baskets: DataFrame, minimum: int) -> DataFrame:
     Sets grow by one item per pass, and only where the set so far is itself frequent (Agrawal and
     Srikant, "Fast Algorithms for Mining Association Rules", 1994).
     """
-    levels: list[DataFrame] = []
+    levels, counts = [], item_counts(baskets)
     with workspace(baskets.sparkSession) as scratch:
-        while not levels or not levels[-1].isEmpty():
-            counts = pair_counts(baskets) if len(levels) == 1 else _next_level(baskets, levels)
-            frequent = counts.where(F.col("baskets") >= minimum)
-            levels.append(scratch.keep(f"sets-of-{len(levels) + 1}", frequent))
-        return materialize(
-            stack(
-                level.select(F.array(*_item_columns(size)).alias("items"), "baskets")
-                for size, level in enumerate(levels, 1)
-            )
-        )
-
-
-def _next_level(baskets: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    sets = baskets.where(F.size("items") > len(levels)).withColumn("used", F.lit(0))
-    for size, frequent in enumerate(levels, 1):
-        sets = _extend(sets, size)
-        sets = sets.join(broadcast_if_small(frequent), _item_columns(size), "left_semi")
-    return _count(_extend(sets, len(levels) + 1), len(levels) + 1)
+        for size in itertools.count(1):
+            frequent = scratch.keep(f"sets-of-{size}", counts.where(F.col("baskets") >= minimum))
+            levels.append(frequent.select(F.array(*_item_columns(size)).alias("items"), "baskets"))
+            if frequent.isEmpty():
+                return materialize(stack(levels))
+            counts = pair_counts(baskets) if size == 1 else _count_larger(baskets, frequent, size)
+
+
+def _count_larger(baskets: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """Counts of the sets that are a frequent set of this size followed by one more item."""
+    sets = baskets.where(F.size("items") > size).withColumn("used", F.lit(0))
+    for length in range(1, size + 1):
+        beginning = _item_columns(length)
+        promising = broadcast_if_small(frequent.select(*beginning))
+        sets = _extend(sets, length).join(promising, beginning, "left_semi")
+    return _count(_extend(sets, size + 1), size + 1)
 
 
 def _extend(sets: DataFrame, size: int) -> DataFrame:

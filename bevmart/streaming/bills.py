@@ -28,7 +28,9 @@ def stream_distinct_bills(
     def land(batch: DataFrame, tag: str) -> None:
         bills = batch.where(usable)
         same_months = landed.read(landed.partitioning.values_in(bills))
-        landed.append(bills.distinct().subtract(same_months), tag)
+        # As one struct, rows are compared with null equal to null, and are shuffled only once.
+        arrived, stored = (rows.select(F.struct("*").alias("row")) for rows in (bills, same_months))
+        landed.append(arrived.distinct().join(stored, "row", "left_anti").select("row.*"), tag)
         quarantined.append(batch.where(~usable), tag)
 
     job.run(job.arrivals(source, "billing"), land)

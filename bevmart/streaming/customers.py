@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bevmart.functions.dates import year_month
 from bevmart.operators.aggregates import newest
 from bevmart.operators.frames import known, stack
+from bevmart.operators.sizes import spread
 from bevmart.plans.deliveries import (
     CUSTOMER_ATTRIBUTES,
     DELIVERY_ORDER,
@@ -44,7 +45,7 @@ def stream_customer_files(
     quarantined = job.table("quarantined", "file_id bigint, problem string, raw string")
 
     def upsert_files(files: DataFrame, tag: str) -> None:
-        parsed = materialize(parse_customer_files(files))
+        parsed = materialize(parse_customer_files(spread(files)))
         touched = customers.partitioning.values_in(readable(parsed))
         records = stack([customers.read(touched), readable(parsed)])
         customers.rewrite(touched, newest(records, ["feed", "customer_id"], DELIVERY_ORDER), tag)
