@@ -52,6 +52,14 @@ def test_stopped_build_resumes_and_changed_input_rebuilds(spark, tmp_path):
     assert ("dim_region", 0, None) in bag(sales_mart_build(spark, source, mart))
 
 
+def test_build_from_a_dataframe_is_resumed_under_the_same_load_id(spark, empty, tmp_path):
+    source = with_tables(empty, prices=read_table(spark, empty, "prices"))
+    sales_mart_build(spark, source, tmp_path, load_id="monday")
+    finished = Table(spark, tmp_path / "dim_date").folders()
+    sales_mart_build(spark, source, tmp_path, load_id="monday")
+    assert Table(spark, tmp_path / "dim_date").folders() == finished
+
+
 def test_faulty_sources_stop_the_build_before_it_writes(spark, tmp_path):
     write_source(tmp_path / "in", **TABLES)
     source = {name: tmp_path / "in" / f"{name}.parquet" for name in TABLES if name != "regions"}

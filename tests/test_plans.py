@@ -11,6 +11,7 @@ from bevmart.operators import joins, sizes, skew
 from bevmart.operators.joins import left_join, lookup, with_totals
 from bevmart.plans.bucketing import bucket_by_bill
 from bevmart.plans.mart import REPORTS
+from bevmart.sources.tables import SourceError, with_tables
 from tests.support import assert_same_rows, final_plan, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -133,6 +134,13 @@ def test_result_survives_the_loss_of_all_that_executors_hold(spark, sample, name
     assert_same_rows(result, run_sql(sample, definition_of(JOBS[name])))
 
 
+def test_bucketing_refuses_a_huge_bill(spark, sample, tiny_limits):
+    lines = with_hot_key(spark, "quantity").select(F.col("key").alias("billing_id"), "*")
+    source = with_tables(sample, billing_detail=lines.withColumnRenamed("key", "product_id"))
+    with pytest.raises(SourceError, match="too many rows"):
+        bucket_by_bill(spark, source, "never_created", buckets=4)
+
+
 def test_top_customers_are_cut_before_the_shuffle(spark, sample):
     plan = final_plan(JOBS["top_customers_by_region"](spark, sample))
     assert re.search("WindowGroupLimit .* Partial", plan)
