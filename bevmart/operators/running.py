@@ -34,6 +34,11 @@ def sum_through(value: ColumnOrName) -> Running:
     return Running(value, F.sum, lambda own, far: own + F.coalesce(far, F.lit(0)), inclusive=True)
 
 
+def sum_before(value: ColumnOrName) -> Running:
+    """The sum of a value over the earlier rows; 0 for the first. Ties come in any order."""
+    return Running(value, F.sum, lambda own, far: F.zeroifnull(own) + F.zeroifnull(far))
+
+
 def max_before(value: ColumnOrName) -> Running:
     """The greatest value in the earlier rows; null for the first row."""
     return Running(value, F.max, F.greatest)

@@ -14,6 +14,10 @@ class Folder:
         self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same place on every machine."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a folder, and not a file or nothing, at the path."""
         return self._files.isDirectory(self._root)
