@@ -5,15 +5,21 @@ The folder holds `documents.parquet` (doc_id, text, lang, source) and, for decon
 two runs or two versions of a corpus can be compared cheaply.
 """
 
+from collections.abc import Sequence
+from itertools import cycle, islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.llm.decontamination import find_contamination
 from bevmart.llm.language_id import identify_languages, train_language_model
+from bevmart.llm.mixing import mix_sources, word_count
 from bevmart.llm.quality import BASE_COUNTS, judge_quality, measure_quality
 from bevmart.llm.rows import text_bytes
+from bevmart.llm.secret_scan import BASE_KINDS, find_secrets
 from bevmart.llm.sharding import assign_shards, shard_of
 from bevmart.llm.simhash import near_duplicate_groups
+from bevmart.llm.substring_dedup import remove_repeated_substrings
 from bevmart.llm.token_counts import WordPieces, count_tokens
 from bevmart.llm.token_store import write_token_store
 from bevmart.operators.frames import move_to_front
@@ -32,6 +38,11 @@ def read_benchmark(spark: SparkSession, corpus: str) -> DataFrame:
     return spark.read.parquet(f"{corpus}/benchmark.parquet")
 
 
+def repeating_weights(sources: Sequence[str | None]) -> list[int]:
+    """The weights 3, 1, 2, 3, 1, 2 and so on, one for each source."""
+    return list(islice(cycle((3, 1, 2)), len(sources)))
+
+
 def word_piece_counts(
     spark: SparkSession, corpus: str, vocabulary: str = "byte_bpe_multi_50k.tiktoken"
 ) -> DataFrame:
@@ -68,12 +79,33 @@ def stored_token_checksums(
     return write_token_store(docs, output_folder(spark, output), tokenizer).checksums()
 
 
+def repeated_substring_report(spark: SparkSession, corpus: str, min_bytes: int = 400) -> DataFrame:
+    """How much of each document lies in long repeated strings, and a hash of what is left."""
+    cleaned = remove_repeated_substrings(read_documents(spark, corpus), min_bytes)
+    n_bytes = F.length(text_bytes()).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        _count(F.col("removed_spans")).alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_components(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's fingerprint, in hex, and the least id of its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, corpus))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes from each document."""
+    docs = read_documents(spark, corpus, "source")
+    sized = docs.withColumn("size", word_count(F.col("text"))).drop("text")
+    mix = mix_sources(sized, F.col("size"), repeating_weights)
+    return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def contamination_report(spark: SparkSession, corpus: str) -> DataFrame:
     """How many of each document's words lie in benchmark passages, and of which items."""
     found = find_contamination(read_documents(spark, corpus), read_benchmark(spark, corpus))
@@ -102,5 +134,23 @@ def shard_assignments(spark: SparkSession, corpus: str, shards: int = 24) -> Dat
     return assign_shards(records, shards).withColumn("grown_shard", grown)
 
 
+def secret_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with counts and a hash of those of known form."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return find_secrets(read_documents(spark, corpus)).select(
+        "doc_id",
+        *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
