@@ -83,7 +83,8 @@ def mix_sources(
     The size is in any unit, such as tokens or `word_count`. Sources share the total by weight, as
     `capped_targets` has it, and each gets its target to the nearest unit. Null is a source like any
     other; a source without a weight and a row without a size are not taken. Repeated rows are
-    separate documents. Rows are shuffled by a hash of their content, so reruns agree.
+    separate documents. Rows are shuffled by a hash of their size and their `doc_id`, or all their
+    columns where that is null, so reruns agree.
     """
     spark = docs.sparkSession
     size = F.greatest(size.cast("long"), F.lit(0))
@@ -91,8 +92,8 @@ def mix_sources(
     rows = checkpointed(
         packed(docs, row=F.monotonically_increasing_id(), source=F.col("source"), size=size)
     )
-    content = F.xxhash64(F.col("doc").cast("string")).alias("content")
-    sized = checkpointed(rows.select("row", "source", "size", content))
+    identity = F.coalesce("doc.doc_id", F.xxhash64(F.col("doc").cast("string"))).alias("identity")
+    sized = checkpointed(rows.select("row", "source", "size", identity))
 
     plan = _plan(sized, weights, total, max_epochs)
     sources = F.broadcast(spark.createDataFrame(plan))
@@ -177,7 +178,7 @@ def _shuffled_blocks(sized: DataFrame, block_size: int, seed: int) -> DataFrame:
     size, quota, start = F.col("size"), F.col("quota"), F.col("start")
     epochs = F.sequence(F.lit(0), F.floor((quota - 1) / F.col("source_size")))
     passes = sized.where((size > 0) & (quota > 0)).withColumn("epoch", F.explode(epochs))
-    draw = F.xxhash64(F.lit(seed), "epoch", "content").alias("draw")
+    draw = F.xxhash64(F.lit(seed), "epoch", "identity", "size").alias("draw")
     passes = passes.select("number", "epoch", draw, "row", size, quota)
     laid_out = in_order(passes, ["number"], ["epoch", "draw", "row"])
     used = laid_out.with_running(start=sum_before(size)).rows().where(start < quota)
