@@ -21,8 +21,10 @@ SHORTEST_VALUE = 8
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_STRING = r"[0-9a-f]{32,}"
 
-# Shorter tokens than these give the tests too little to go on.
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+# Whole runs of symbols. Shorter ones give the tests too little to go on, and letters in one case
+# alone cannot be told from a word.
+_SYMBOL = "[A-Za-z0-9+/_-]"
+CANDIDATE = rf"(?<!{_SYMBOL})(?!(?:[a-z]++|[A-Z]++)(?!{_SYMBOL})){_SYMBOL}{{20,}}"
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
