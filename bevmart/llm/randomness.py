@@ -67,7 +67,7 @@ def _encoding(token: Column) -> Column:
         shares = [len(re.findall(pattern, alphabet)) / len(alphabet) for pattern in RUN_CLASSES]
         two_alike, three_alike = (sum(share**power for share in shares) for power in (2, 3))
         variance = two_alike * (1 - two_alike) + 2 * (three_alike - two_alike**2)
-        fields = {"label": name, "alphabet": alphabet, "change": 1 - two_alike, "variance": variance}
+        fields = dict(label=name, alphabet=alphabet, change=1 - two_alike, variance=variance)
         fits = token.rlike(f"^[{re.escape(alphabet)}]*+$")
         return F.when(fits, F.struct(*(F.lit(value).alias(key) for key, value in fields.items())))
 
@@ -105,10 +105,11 @@ def _verdict(token: Column, code: Column):
         weights = _against_writing(n, k, code, k - 1, 1 + (n - 1) * code.change, -1 / (n - 1))
         scores = _against_writing(n, k, code, *observed)
         weighted = sum(weight * score for weight, score in zip(weights, scores))
+        worst = F.greatest(*_against_chance(n, k, code, *observed))
         return F.struct(
             code.label.alias("encoding"),
             *(found[name].alias(name) for name in ("chi_squared", "runs", "serial_correlation")),
-            (F.greatest(*_against_chance(n, k, code, *observed)) < REJECTION_Z).alias("looks_random"),
+            (worst < REJECTION_Z).alias("looks_random"),
             (weighted / F.sqrt(sum(F.pow(weight, 2) for weight in weights))).alias("evidence"),
         )
 

@@ -77,9 +77,9 @@ def secret_spans(text: Column, thresholds: Mapping[str, float]) -> Column:
         return let(_tested(match.text), lambda t: t.evidence >= F.try_element_at(least, t.stratum))
 
     def ranked(rank: int, matches: Column) -> Column:
+        kind = F.lit(rank).alias("rank")
         return F.transform(
-            matches,
-            lambda m: F.struct(m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")),
+            matches, lambda span: F.struct(span.start.alias("start"), kind, span.end.alias("end"))
         )
 
     def named(span: Column) -> Column:
@@ -112,7 +112,8 @@ def _matches(text: Column, pattern: str) -> Column:
     """The `text`, `start` and `end` of each match, from the lengths of matches and of the gaps."""
 
     def located(match: Column, end: Column) -> Column:
-        return F.struct(match.alias("text"), (end - F.length(match)).alias("start"), end.alias("end"))
+        start = end - F.length(match)
+        return F.struct(match.alias("text"), start.alias("start"), end.alias("end"))
 
     def locate_all(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))

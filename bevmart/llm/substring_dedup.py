@@ -115,7 +115,9 @@ def _anchored_segments(min_bytes: int, reach: int, texts: Strings) -> dict[str,
     """Runs of at most `reach` windows with one anchor, and whether it `recurs` within the run."""
     hashes = window_hashes(texts.data, min_bytes - reach + 1)
     anchors = sliding(hashes, reach, np.minimum)
-    starts = np.union1d(np.flatnonzero(is_first(anchors)), texts.bounds[texts.bounds < len(anchors)])
+    starts_run = is_first(anchors)
+    starts_run[texts.bounds[texts.bounds < len(anchors)]] = True
+    starts = np.flatnonzero(starts_run)
     text = np.searchsorted(texts.bounds, starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], len(anchors)), texts.bounds[text + 1] - min_bytes + 1)
 
@@ -213,7 +215,8 @@ def _union(spans: Column) -> Column:
             return F.ifnull(F.get(edges.starts, after + 1) > F.get(edges.ends, after), F.lit(True))
 
         starts = F.filter(edges.starts, lambda _, place: is_gap(place - 1))
-        return F.arrays_zip(starts, F.filter(edges.ends, lambda _, place: is_gap(place))).cast(SPANS)
+        ends = F.filter(edges.ends, lambda _, place: is_gap(place))
+        return F.arrays_zip(starts, ends).cast(SPANS)
 
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
     return let(F.struct(starts.alias("starts"), ends.alias("ends")), merge)

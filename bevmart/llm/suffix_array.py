@@ -3,7 +3,8 @@
 Only the suffixes that are smaller than their successors are sorted directly. Every other suffix is
 larger than its successor, so a scan of the buckets from left to right meets the successor first and
 can put it in place. See Itoh and Tanaka, "An Efficient Method for In Memory Construction of Suffix
-Arrays" (1999), and Ko and Aluru, "Space Efficient Linear Time Construction of Suffix Arrays" (2003).
+Arrays" (1999), and Ko and Aluru, "Space Efficient Linear Time Construction of Suffix Arrays"
+(2003).
 """
 
 import numpy as np

@@ -30,8 +30,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for results or for working columns.
 CLASHING_NAMES = (
-    "doc row key key_id key_text tie origin start end length data anchor spans found size shard slot"
-    " kept score n_words fingerprint root least repeat taken number name secrets hit_spans"
+    "doc row key key_id key_text tie origin start end length data anchor spans found size shard"
+    " slot kept score n_words fingerprint root least repeat taken number name secrets hit_spans"
     " band_group own_0 _slice _far a.b"
 ).split()
 
@@ -49,7 +49,9 @@ def table(rows: Iterable[tuple], *extra: str, key: str = "doc_id") -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], *extra: str, key: str = "doc_id") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[tuple], *extra: str, key: str = "doc_id"
+) -> DataFrame:
     """Those rows as a DataFrame of a few partitions."""
     return spark.createDataFrame(table(rows, *extra, key=key)).coalesce(3)
 
@@ -57,8 +59,8 @@ def frame(spark: SparkSession, rows: Iterable[tuple], *extra: str, key: str = "d
 def odd_rows(*texts: str) -> list[tuple]:
     """These texts, the odd ones and a long one, with null ids, a shared id and a repeated row."""
     rows = list(enumerate([*texts, *ODD_TEXTS, prose("long", 40_000)]))
-    twice = (-7, prose("twice", 90))
-    return [*rows, (None, prose("no id", 80)), (None, None), (0, prose("same id", 70)), twice, twice]
+    rows += [(None, prose("no id", 80)), (None, None), (0, prose("same id", 70))]
+    return rows + [(-7, prose("twice", 90))] * 2
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def test_a_benchmark_in_parts_gives_the_same_hits(spark, broadcast_bytes):
     rng = random.Random(1)
     items = [(n, " ".join(rng.choices("abcd", k=rng.randint(3, 9)))) for n in range(25)]
     rows = [(n, " ".join(rng.choices("abcde", k=rng.randint(0, 60)))) for n in range(80)]
-    assert bag(by_spark(spark, rows, items, 4, broadcast_bytes)) == bag(by_plain_search(rows, items, 4))
+    found = by_spark(spark, rows, items, 4, broadcast_bytes)
+    assert bag(found) == bag(by_plain_search(rows, items, 4))
 
 
 def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):

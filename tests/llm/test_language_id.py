@@ -45,8 +45,10 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = identify_languages(frame(spark, rows), model).collect()
     assert bag(row[:2] for row in found) == bag(rows)
     for row in found:
-        has_letter = any(letter.isalpha() for letter in row.text or "")
-        assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(letter.isalpha() for letter in row.text or ""):
+            assert row.lang_pred in SYLLABLES
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_copies_order_ids_and_unusable_rows_leave_the_model_unchanged(spark, model):
@@ -57,11 +59,12 @@ def test_copies_order_ids_and_unusable_rows_leave_the_model_unchanged(spark, mod
     assert all(np.array_equal(again.machines[key], value) for key, value in model.machines.items())
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], "und"), (["xx"], "xx"), (["xx", "yy"], "xx")])
-def test_no_label_one_label_and_labels_of_no_known_family(spark, labels, expected):
+@pytest.mark.parametrize("labels", [[], ["xx"], ["xx", "yy"]])
+def test_no_label_one_label_and_labels_of_no_known_family(spark, labels):
     rows = [(1, prose(1, 60, lang), label) for label, lang in zip(labels, SYLLABLES)]
     model = train_language_model(frame(spark, rows, "lang"))
-    assert identify_languages(frame(spark, [(1, prose(2, 60))]), model).first().lang_pred == expected
+    found = identify_languages(frame(spark, [(1, prose(2, 60))]), model).first()
+    assert found.lang_pred == ("xx" if labels else "und")
 
 
 def test_features_do_not_depend_on_neighbouring_texts():

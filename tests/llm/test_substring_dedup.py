@@ -15,6 +15,8 @@ from bevmart.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from tests.llm.support import frame, odd_rows, prose
 from tests.support import bag
 
+REPETITIVE = st.lists(st.sampled_from([b"\0", b"ab", b"b" * 9, b"\xff", b"a"])).map(b"".join)
+
 
 def by_counting_windows(rows: list[tuple], width: int) -> Counter:
     texts = [(text or "").encode() for _, text in rows]
@@ -37,7 +39,7 @@ def removed_by_spark(spark, rows: list[tuple], *settings: int) -> Counter:
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.binary() | st.lists(st.sampled_from([b"\0", b"ab", b"b" * 9, b"\xff", b"a"])).map(b"".join))
+@given(st.binary() | REPETITIVE)
 def test_two_stage_sort_equals_a_plain_sort(text):
     data = np.frombuffer(text, np.uint8)
     order = suffix_array(data)
