@@ -21,7 +21,7 @@ TOKENIZER = "byte_bpe_50k.json"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short or repetitive, or outside their language's fertility bands."""
+    """Drop texts that are null, short or repetitive, or outside their language's bands."""
     return drop_low_quality(docs)
 
 
