@@ -12,9 +12,6 @@ from bevmart.plans.sales import dated_bills
 from bevmart.sources.tables import Source
 from bevmart.storage.scratch import materialize
 
-# Spans of time are cut off here, so that a till with a reset clock makes no customer look ancient.
-LONGEST_SPAN_DAYS = 3 * 365
-
 
 def customer_churn_scores(
     spark: SparkSession, source: Source, cutoff: date = date(2009, 1, 1)
@@ -46,7 +43,7 @@ def customer_churn_scores(
 def _standing_at(moment: Column) -> Column:
     """Aggregates of a customer's bills before a day, and whether none came in the year after."""
     days_ago = F.datediff(moment, "day")
-    past = F.when(days_ago > 0, F.least(days_ago, F.lit(LONGEST_SPAN_DAYS)))
+    past = F.when(days_ago > 0, days_ago)
     returned = (days_ago <= 0) & (F.col("day") < F.add_months(moment, 12))
     return F.struct(
         F.count(past).alias("bills_before"),

@@ -1,8 +1,8 @@
 """Product recommendations from what similar customers bought.
 
-The model predicts each product's purchases from those of all others by ridge regression (Steck,
-"Embarrassingly Shallow Autoencoders for Sparse Data", 2019). Fitting it takes one pass over the
-customers, and scoring takes another; its size depends on neither customers nor bills.
+Every customer and every product gets a short vector, fitted to all purchases by alternating least
+squares (Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets", 2008).
+A product's score for a customer is the inner product of the two.
 """
 
 from collections.abc import Iterator
@@ -10,11 +10,11 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.aggregates import top_per_group
-from bevmart.operators.cooccurrence import gram_matrix
 from bevmart.operators.frames import known, stack
 from bevmart.operators.running import numbered
 from bevmart.operators.sizes import broadcast_if_few, broadcast_if_small
@@ -23,11 +23,14 @@ from bevmart.plans.sales import dated_bills
 from bevmart.sources.tables import Source, read_table
 from bevmart.storage.scratch import materialize
 
-# The ridge penalty, as a multiple of an average product's own sum of squares.
-PENALTY = 2.0
+ALS_SETTINGS = {"implicitPrefs": True, "alpha": 1.0, "regParam": 0.1, "maxIter": 6}
+PURCHASES_PER_TASK = 2_000_000
 
-# Scores of products outside the model start here, far below any that the model gives.
-UNMODELLED = -1e6
+# Products are scored in blocks of this many, which bounds each broadcast whatever the catalogue.
+PRODUCTS_PER_BLOCK = 50_000
+SCORES_AT_ONCE = 2_000_000
+
+_RANKING = "customer_id bigint, position int, product_id bigint, score double"
 
 
 def product_recommendations(
@@ -35,87 +38,82 @@ def product_recommendations(
     source: Source,
     cutoff: date = date(2009, 1, 1),
     count: int = 10,
-    modelled_products: int = 1_000,
+    factors: int = 12,
+    seed: int = 1,
 ) -> DataFrame:
     """For each customer who bought before the cutoff, the best products that they had not tried.
 
-    The model covers the `modelled_products` with the most buyers, which bounds what is broadcast.
-    All other products remain candidates and rank behind those, by their number of buyers.
+    All purchases before the cutoff train the model, and all products bought then are candidates.
     """
     bills = known(dated_bills(spark, source), "customer_id").where(F.col("day") < cutoff)
     lines = read_table(spark, source, "billing_detail").where(F.col("quantity") > 0)
     listed = lines.join(broadcast_if_small(catalogue(spark, source)), "product_id", "left_semi")
     bought = bills.join(listed, "billing_id").groupBy("customer_id", "product_id").count()
     bought = materialize(bought)
+    purchases = bought.count()
+    if purchases == 0:
+        return spark.createDataFrame([], _RANKING)
 
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = numbered(buyers, [-F.col("buyers"), "product_id"])
-    products = materialize(products.select("product_id", (F.col("position") - 1).alias("item")))
+    # The model wants 32-bit numbers for ids.
+    products = bought.select("product_id").distinct()
+    products = materialize(_with_number(products, "product_id", "item"))
     product_count = products.count()
-    products = broadcast_if_few(products, product_count)
-    size = min(product_count, modelled_products)
-
-    bought = bought.join(products, "product_id")
-    # Only modelled products enter a history, so even the counter account's has a fixed bound.
-    entry = F.when(F.col("item") < size, F.struct("item", F.log1p("count").alias("weight")))
-    histories = materialize(
-        bought.groupBy("customer_id")
-        .agg(F.collect_list(entry).alias("entries"), F.count("*").alias("tried"))
-        .select("customer_id", "entries.item", "entries.weight", "tried")
-        .toDF("customer_id", "items", "weights", "tried")
+    entry = F.struct("item", F.log1p("count").alias("rating"))
+    histories = bought.join(broadcast_if_few(products, product_count), "product_id")
+    histories = histories.groupBy("customer_id").agg(F.collect_list(entry).alias("tried"))
+    histories = materialize(_with_number(histories, "customer_id", "user"))
+
+    tasks = max(purchases // PURCHASES_PER_TASK, 4)
+    learner = ALS(rank=factors, seed=seed, numUserBlocks=tasks, **ALS_SETTINGS)
+    learner.setNumItemBlocks(min(tasks, product_count))
+    model = learner.fit(histories.select("user", F.inline("tried")))
+    customers = histories.join(model.userFactors.toDF("user", "vector"), "user")
+    customers = materialize(customers.select("customer_id", "vector", "tried.item"))
+    products = materialize(products.join(model.itemFactors.toDF("item", "vector"), "item"))
+
+    rankings = []
+    for first in range(1, product_count + 1, PRODUCTS_PER_BLOCK):
+        block = products.where(F.col("item").between(first, first + PRODUCTS_PER_BLOCK - 1))
+        rankings.append(_best_untried(customers, block.toArrow().sort_by("item"), count))
+    if len(rankings) == 1:
+        return rankings[0]
+    order = [F.desc("score"), F.asc("product_id")]
+    return top_per_group(stack(rankings), ["customer_id"], order, count)
+
+
+def _with_number(rows: DataFrame, key: str, name: str) -> DataFrame:
+    return numbered(rows, [key]).withColumn(name, F.col("position").cast("int")).drop("position")
+
+
+def _best_untried(customers: DataFrame, block: pa.Table, count: int) -> DataFrame:
+    """Each customer's best among a block of products with consecutive numbers."""
+    shared = customers.sparkSession.sparkContext.broadcast(
+        (block["product_id"].to_numpy(), np.array(block["vector"].to_pylist()))
     )
-    ranked = _best_untried(histories, _fit(gram_matrix(histories, size)), count)
-    if product_count > size:
-        ranked = stack([ranked, _fill_by_popularity(histories, bought, size, count)])
-    return ranked.join(products, "item").select("customer_id", "position", "product_id", "score")
-
-
-def _fit(gram: np.ndarray) -> np.ndarray:
-    """How much a purchase of the row's product speaks for the column's."""
-    if not gram.size:
-        return gram
-    penalized = gram + PENALTY * gram.diagonal().mean() * np.eye(len(gram))
-    # Not `inv`: with some BLAS builds it deadlocks once the process has forked, as PySpark's has.
-    precision = np.linalg.pinv(penalized, hermitian=True)
-    return np.eye(len(gram)) - precision / precision.diagonal()
-
-
-def _best_untried(histories: DataFrame, affinities: np.ndarray, count: int) -> DataFrame:
-    model = histories.sparkSession.sparkContext.broadcast(affinities)
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_item, step = block["item"][0].as_py(), max(SCORES_AT_ONCE // len(block), 1)
+
+    def rank(batch: pa.RecordBatch) -> pa.RecordBatch:
+        product_ids, vectors = shared.value
+        scores = batch["vector"].flatten().to_numpy().reshape(len(batch), -1) @ vectors.T
+        # Without the last digits, equal scores stay equal and go to the lower product id.
+        scores = scores.round(9)
+        rows = batch["item"].value_parent_indices().to_numpy()
+        tried = batch["item"].flatten().to_numpy() - first_item
+        in_block = (tried >= 0) & (tried < len(vectors))
+        scores[rows[in_block], tried[in_block]] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+        return pa.record_batch(
+            {
+                "customer_id": batch["customer_id"].take(row),
+                "position": (place + 1).astype("int32"),
+                "product_id": product_ids[best[row, place]],
+                "score": scores[row, best[row, place]],
+            }
+        )
+
+    def rank_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = batch["items"]
-            tried = (items.value_parent_indices().to_numpy(), items.flatten().to_numpy())
-            weights = np.zeros((batch.num_rows, len(model.value)))
-            weights[tried] = batch["weights"].flatten().to_numpy()
-            # Without the last digits, equal scores stay equal and go to the more popular product.
-            scores = (weights @ model.value).round(12)
-            scores[tried] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            yield pa.record_batch(
-                {
-                    "customer_id": batch["customer_id"].take(row),
-                    "position": (place + 1).astype("int32"),
-                    "item": best[row, place],
-                    "score": scores[row, best[row, place]],
-                }
-            )
-
-    return histories.mapInArrow(rank, "customer_id bigint, position int, item bigint, score double")
-
-
-def _fill_by_popularity(
-    histories: DataFrame, bought: DataFrame, size: int, count: int
-) -> DataFrame:
-    """The next most popular untried products, for customers who have tried most modelled ones."""
-    short = histories.withColumn("offered", size - F.size("items")).where(F.col("offered") < count)
-    # Among the first `tried + count` products there must be `count` untried ones.
-    reach = F.sequence(F.lit(size).cast("bigint"), F.col("tried") + count - 1)
-    candidates = short.select("customer_id", "offered", F.explode(reach).alias("item"))
-    untried = candidates.join(bought, ["customer_id", "item"], "left_anti")
-    ranked = top_per_group(untried, ["customer_id"], [F.asc("item")], count).withColumns(
-        {"position": F.col("offered") + F.col("position"), "score": UNMODELLED - F.col("item")}
-    )
-    return ranked.where(F.col("position") <= count).drop("offered")
+            yield from (rank(batch[start : start + step]) for start in range(0, len(batch), step))
+
+    return customers.mapInArrow(rank_all, _RANKING)

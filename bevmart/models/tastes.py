@@ -1,27 +1,31 @@
-"""Models of each customer's mix of beverage types."""
+"""Models of each customer's mix of beverage types.
+
+Every type that was sold has a slot of its own. A mix is a sparse vector, so a customer costs only
+as much as the types that they bought.
+"""
 
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bevmart.analytics.ages import OLDEST
 from bevmart.functions.dates import CALENDAR_END, completed_years, parse_day_first
 from bevmart.functions.measures import clamp, total
+from bevmart.operators.aggregates import first_rows
 from bevmart.operators.frames import known
-from bevmart.plans.dimensions import catalogue, customer_rows
+from bevmart.operators.running import numbered
+from bevmart.operators.sizes import broadcast_if_few
+from bevmart.plans.dimensions import customer_rows
 from bevmart.plans.sales import purchases
 from bevmart.sources.tables import Source
 from bevmart.storage.scratch import materialize, output_folder
 from bevmart.storage.table import Table
 
-# A mix has an entry each for this many beverage types, widest range first, and one for the rest.
-MAX_BEVERAGES = 250
-OTHER_BEVERAGES = "(all others)"
-
 # A customer's own lines are blended with this many average ones, so that a few prove little.
 PRIOR_LINES = 4
 
@@ -35,21 +39,24 @@ def customer_taste_segments(
 ) -> DataFrame:
     """Group customers by each beverage's share of their units, with k-means.
 
-    The table `taste_segments` gets each segment's size and mean share of every beverage.
+    The table `taste_segments` gets each segment's size and mean share of every beverage that any
+    of its customers bought.
     """
-    customers, beverages = _beverage_amounts(spark, source, F.col("quantity"))
-    mix = F.transform("amounts", lambda units: units / F.col("total"))
-    mixes = customers.withColumn("mix", mix)
-    centres = _fit_centres(mixes, segments, seed) if beverages else [[]]
-    assigned = materialize(_assign(mixes, centres))
-
-    shares = assigned.select("segment", F.posexplode("mix").alias("slot", "share"))
-    profiles = shares.groupBy("segment", "slot").agg(
-        F.count("*").alias("customers"), F.avg("share").alias("mean_share")
+    customers, slots = _beverage_amounts(spark, source, F.col("quantity"))
+    shares = F.transform("bought.amount", lambda units: units / F.col("total"))
+    mix = F.struct(F.col("bought.slot").alias("slots"), shares.alias("shares"))
+    assigned = _segmented(customers.withColumn("mix", mix), slots, segments, seed)
+
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("customers"))
+    profiles = (
+        assigned.select("segment", "total", F.inline("bought"))
+        .groupBy("segment", "detail")
+        .agg(F.sum(F.col("amount") / F.col("total")).alias("shares"))
+        .join(sizes, "segment")
+        .withColumn("mean_share", F.col("shares") / F.col("customers"))
     )
-    detail = F.lit(list(beverages)).cast("array<string>")[F.col("slot")].alias("detail")
     table = Table(spark, f"{output_folder(spark, output)}/taste_segments")
-    table.write(profiles.select("segment", "customers", detail, "mean_share"))
+    table.write(profiles.select("segment", "customers", "detail", "mean_share"))
     return assigned.select("customer_id", F.col("total").alias("quantity"), "segment")
 
 
@@ -61,24 +68,16 @@ def customer_age_estimate(
     Customers whose id is divisible by `hold_out_every` are scored but never trained on, so that
     comparing their `known_age` with the estimate shows the true error.
     """
-    customers, beverages = _beverage_amounts(spark, source, F.lit(1))
+    customers, slots = _beverage_amounts(spark, source, F.lit(1))
     age = completed_years(parse_day_first("birth_date"), F.lit(age_on))
     ages = customer_rows(spark, source).select("customer_id", age.alias("age"))
     ages = ages.where(F.col("age").between(1, OLDEST)).groupBy("customer_id")
-
-    lines = sum(beverages.values())
-    prior = F.lit([PRIOR_LINES * count / lines for count in beverages.values()])
-    shares = F.zip_with(
-        "amounts",
-        prior.cast("array<double>"),
-        lambda own, usual: (own + usual) / (F.col("total") + PRIOR_LINES),
-    )
     rows = materialize(
         customers.join(ages.agg(F.min("age").alias("known_age")), "customer_id", "left").select(
             "customer_id",
             "known_age",
             (F.col("customer_id") % hold_out_every == 0).alias("held_out"),
-            array_to_vector(F.concat(shares, F.transform(shares, F.sqrt))).alias("features"),
+            _blended_shares(slots).alias("features"),
         )
     )
     training = known(rows, "known_age").where(~F.col("held_out"))
@@ -90,52 +89,77 @@ def customer_age_estimate(
     return scored.select("customer_id", "known_age", "held_out", estimate)
 
 
-def _beverage_amounts(
-    spark: SparkSession, source: Source, amount: Column
-) -> tuple[DataFrame, dict[str, int]]:
-    """Per customer, an array of summed `amounts` and its `total`; per entry, beverage and sum."""
-    ranges = known(catalogue(spark, source), "detail").groupBy("detail").count()
-    names = [row.detail for row in ranges.orderBy(F.desc("count"), "detail").take(MAX_BEVERAGES)]
-    is_entry = {name: F.col("detail") == name for name in names}
-    is_entry[OTHER_BEVERAGES] = ~F.col("detail").isin(names)
-    sums = F.array(*(total(F.when(test, amount)) for test in is_entry.values()))
-    customers = materialize(
-        known(purchases(spark, source), "detail")
+def _beverage_amounts(spark: SparkSession, source: Source, amount: Column) -> tuple[DataFrame, int]:
+    """Each customer's `total` and what they `bought`, and the number of slots.
+
+    An entry has a type's `slot` and `detail`, the customer's `amount` and everyone's `usual` share.
+    """
+    sales = known(purchases(spark, source), "detail").groupBy("customer_id", "detail")
+    amounts = materialize(sales.agg(F.sum(amount).alias("amount")))
+    beverages = amounts.groupBy("detail").agg(F.sum("amount").alias("sold"))
+    beverages = materialize(numbered(beverages, ["detail"]))
+    slots, everything = beverages.agg(F.count("*"), total("sold")).first()
+    entry = F.struct(
+        (F.col("position") - 1).alias("slot"),
+        "detail",
+        "amount",
+        (F.col("sold") / everything).alias("usual"),
+    )
+    customers = (
+        amounts.join(broadcast_if_few(beverages, slots), "detail")
         .groupBy("customer_id")
-        .agg(sums.alias("amounts"), F.sum(amount).alias("total"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("bought"), F.sum("amount").alias("total"))
     )
+    return customers, slots
 
-    entries = {name: F.col("amounts")[index] for index, name in enumerate(is_entry)}
-    overall = customers.agg(*map(total, entries.values())).first()
-    sold = {name: everyone for name, everyone in zip(entries, overall) if everyone}
-    amounts = F.array(*(entries[name] for name in sold)).cast("array<bigint>")
-    return customers.withColumn("amounts", amounts), sold
-
-
-def _fit_centres(mixes: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """Centres of which each is nearest to someone; fewer only if there are fewer mixes."""
-    points = mixes.select(array_to_vector(F.col("mix")).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=30, tol=1e-3).fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    while True:
-        # K-means may leave a centre unused; the worst-served customer then becomes one.
-        farthest = F.max(F.struct("distance", "mix"))
-        used = dict(_assign(mixes, centres).groupBy("segment").agg(farthest).collect())
-        centres, worst = [centres[segment - 1] for segment in sorted(used)], max(used.values())
-        if len(centres) == count or worst.distance == 0:
-            return centres
-        centres.append(worst.mix)
-
-
-def _assign(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Add the nearest centre's number as `segment`, and the squared `distance` to it."""
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("mix", centre, lambda own, mean: (own - mean) * (own - mean))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-
-    distances = F.transform(F.lit(centres).cast("array<array<double>>"), distance)
-    nearest = F.array_min("distances")
-    return mixes.withColumn("distances", distances).withColumns(
-        {"segment": F.array_position("distances", nearest).cast("int"), "distance": nearest}
+
+def _blended_shares(slots: int) -> Column:
+    """Shares of own and average lines together, and their roots.
+
+    What the average lines alone would give is taken out into two last features, which leaves zeros
+    for all the types that the customer never bought.
+    """
+    lines = F.col("total") + PRIOR_LINES
+
+    def root(entry: Column) -> Column:
+        prior = PRIOR_LINES * entry.usual
+        return F.sqrt((entry.amount + prior) / lines) - F.sqrt(prior / lines)
+
+    indices = F.concat(
+        "bought.slot",
+        F.transform("bought.slot", lambda slot: slot + slots),
+        F.lit([2 * slots, 2 * slots + 1]),
+    )
+    values = F.concat(
+        F.transform("bought.amount", lambda amount: amount / lines),
+        F.transform("bought", root),
+        F.array(1 / lines, F.sqrt(1 / lines)),
     )
+    return _sparse_vector(2 * slots + 2, indices, values)
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function for this, but reads a vector from the JSON of its stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(column.alias(name) for name, column in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT())).vector
+
+
+def _segmented(mixes: DataFrame, slots: int, count: int, seed: int) -> DataFrame:
+    """Add a `segment` from 1. Fewer than `count` are used only if there are fewer mixes."""
+    if slots == 0 or count == 1:
+        return mixes.withColumn("segment", F.lit(1))
+    vector = _sparse_vector(slots, F.col("mix.slots"), F.col("mix.shares"))
+    points = materialize(mixes.withColumn("features", vector))
+    clustered = KMeans(k=count, seed=seed, maxIter=30, tol=1e-3).fit(points).transform(points)
+    used = sorted(row.prediction for row in clustered.select("prediction").distinct().collect())
+    segment = F.array_position(F.lit(used), F.col("prediction"))
+    if len(used) < count:
+        # K-means can miss rare mixes. The rarest that shares a cluster then gets one of its own.
+        kinds = clustered.groupBy("prediction", "mix").count()
+        main = kinds.groupBy("prediction").agg(F.max(F.struct("count", "mix")).mix.alias("mix"))
+        rare = first_rows(kinds.join(main, "mix", "left_anti"), ["count", "mix"], count - len(used))
+        clustered = clustered.join(F.broadcast(rare.select("mix", "position")), "mix", "left")
+        segment = F.coalesce(F.col("position") + len(used), segment)
+    assigned = clustered.withColumn("segment", segment.cast("int"))
+    return materialize(assigned.select("customer_id", "total", "bought", "segment"))
