@@ -1,26 +1,31 @@
 """How sales respond to price, and what a planned discount would bring."""
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bevmart.analytics.revenue import SEPTEMBER
 from bevmart.functions.dates import month_number
 from bevmart.functions.measures import ratio, total, varies
-from bevmart.operators.cooccurrence import gram_matrix
 from bevmart.operators.frames import as_doubles, known
 from bevmart.operators.joins import lookup
-from bevmart.operators.sizes import broadcast_if_small
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.pricing import priced_lines
 from bevmart.plans.reports import ENERGY_DRINK
-from bevmart.plans.sales import for_grouping_by_bill
 from bevmart.sources.tables import Source
 from bevmart.storage.scratch import materialize
 
 
+class Elasticity(NamedTuple):
+    """A response in percent to a price rise of 1%, and its standard error; None if unknown."""
+
+    value: float | None = None
+    error: float | None = None
+
+
 def price_elasticity_by_beverage(spark: SparkSession, source: Source) -> DataFrame:
     """Per beverage type, by how many percent a line's units change when its price rises by 1%.
 
@@ -51,37 +56,39 @@ def september_promotion_uplift(
     """Per region, the revenue that a September discount on one beverage type would add.
 
     The baseline is the region's latest September, so the month's usual peak is not credited to the
-    promotion. Past price changes show how the beverage's units respond (`price_elasticity`) and how
-    spending on other beverages on the same bills does (`cross_elasticity`), each with its standard
-    error. A gain for the others is not counted, and neither are customers who would come only for
-    the discount.
+    promotion. Past price changes show how the beverage's monthly units respond (`price_elasticity`)
+    and how the monthly revenue of all other products does (`cross_elasticity`). Both cover all
+    bills, so buyers who switch drinks or come only for the offer are seen. Read `net_uplift` with
+    its standard error. What cannot be estimated, without a price change or a September, is null.
     """
     if not 0 <= discount < 1:
         raise ValueError("The discount is a fraction from 0 up to 1")
-    cells = materialize(_price_cells(spark, source, beverage))
-    usual_other = cells.agg(ratio(F.sum("other_revenue"), F.sum("bills"))).first()[0]
-    (own, own_error), on_others = _price_responses(cells, ["log_units", "other_revenue"])
-    cross, cross_error = (figure / usual_other if usual_other else 0.0 for figure in on_others)
-
-    septembers = cells.where(F.month("month") == SEPTEMBER).groupBy("region", "month")
-    latest = (
-        septembers.agg(total("revenue").alias("own"), total("exposed_revenue").alias("exposed"))
-        .groupBy("region")
-        .agg(F.max(F.struct("month", "own", "exposed")).alias("baseline"))
+    cells = materialize(_region_months(spark, source, beverage))
+    months = _pooled_months(cells)
+    (own, own_error), (cross, cross_error) = (
+        [F.lit(figure).cast("double") for figure in _elasticity(months, outcome)]
+        for outcome in ("own_units", "other_volume")
     )
-    gross = F.col("baseline.own") * ((1 - discount) ** (1 + own) - 1)
-    taken = F.col("baseline.exposed") * (1 - (1 - discount) ** max(cross, 0))
-    return latest.select(
+
+    september = F.when(F.month("month") == SEPTEMBER, F.struct("month", "own", "other"))
+    regions = cells.groupBy("region").agg(F.max(september).alias("baseline"))
+    price = F.lit(1 - discount)
+    own_after = F.col("baseline.own") * price ** (1 + own)
+    other_after = F.col("baseline.other") * price**cross
+    gross, taken = own_after - F.col("baseline.own"), F.col("baseline.other") - other_after
+    error = -F.log(price) * F.hypot(own_after * own_error, other_after * cross_error)
+    return regions.select(
         "region",
         F.year("baseline.month").alias("baseline_year"),
         F.col("baseline.own").alias("baseline_revenue"),
-        F.lit(own).alias("price_elasticity"),
-        F.lit(own_error).alias("price_elasticity_error"),
-        F.lit(cross).alias("cross_elasticity"),
-        F.lit(cross_error).alias("cross_elasticity_error"),
+        own.alias("price_elasticity"),
+        own_error.alias("price_elasticity_error"),
+        cross.alias("cross_elasticity"),
+        cross_error.alias("cross_elasticity_error"),
         gross.alias("gross_uplift"),
         taken.alias("taken_from_others"),
         (gross - taken).alias("net_uplift"),
+        error.alias("net_uplift_error"),
     )
 
 
@@ -90,56 +97,68 @@ def _paid_lines(spark: SparkSession, source: Source) -> DataFrame:
     return as_doubles(lines)
 
 
-def _price_cells(spark: SparkSession, source: Source, beverage: str) -> DataFrame:
-    """Sums over the bills that hold a product of the beverage, per region, month and its price."""
+def _region_months(spark: SparkSession, source: Source, beverage: str) -> DataFrame:
+    """Per region and month with lines, what was paid for the beverage (`own`) and for `other` ones.
+
+    `other_volume` values the others at their usual prices, so that it moves only with their units.
+    The `price` of either group sums its products' log prices, relative to usual, times a `weight`
+    that is the same in every month, so that a change of mix is not taken for a change of price.
+    """
+    lines = known(priced_lines(spark, source, "left"), "region")
+    paid = F.when((F.col("quantity") > 0) & (F.col("price") > 0), F.col("quantity"))
+    sold = lines.groupBy("region", "month", "product_id", "price").agg(F.sum(paid).alias("units"))
     promoted = catalogue(spark, source).where(F.col("detail") == beverage)
-    promoted = lookup(promoted, "product_id").withColumn("promoted", F.col("product_id"))
-    lines = for_grouping_by_bill(spark, source, _paid_lines(spark, source))
-    lines = known(lines, "region").join(broadcast_if_small(promoted), "product_id", "left")
-    bill = ["billing_id", "region", "month"]
-    price = F.when(F.isnotnull("promoted"), F.col("price")).alias("price")
-    parts = lines.groupBy(*bill, "promoted", price).agg(
-        F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
-    )
-    whole_bill = Window.partitionBy(*bill)
-    other = F.sum(F.when(F.isnull("promoted"), F.col("revenue")).otherwise(0)).over(whole_bill)
-    parts = parts.withColumns({"other": other, "rivals": F.count("promoted").over(whole_bill)})
-    return (
-        known(parts, "promoted")
-        .groupBy("region", "promoted", "month", "price")
-        .agg(
-            F.count("*").alias("bills"),
-            F.sum(F.log("units")).alias("log_units"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("other").alias("other_revenue"),
-            F.sum(F.col("other") / F.col("rivals")).alias("exposed_revenue"),
-        )
+    promoted = lookup(promoted, "product_id", F.lit(True).alias("promoted"))
+    product = Window.partitionBy("product_id")
+    products = (
+        as_doubles(sold)
+        .groupBy("region", "month", "product_id")
+        .agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("price")).alias("paid"))
+        .withColumn("weight", F.when(F.col("units") > 0, F.sum("paid").over(product)))
+        .withColumn("volume", F.col("units") * F.col("weight") / F.sum("units").over(product))
+        .withColumn("price", F.col("weight") * F.log(F.col("paid") / F.col("volume")))
+        .join(promoted, "product_id", "left")
     )
 
+    def sums(group: str, belongs: Column) -> list[Column]:
+        names = {name: f"{group}_{name}" for name in ("units", "volume", "price", "weight")}
+        names["paid"] = group
+        return [total(F.when(belongs, F.col(name))).alias(alias) for name, alias in names.items()]
+
+    own, other = sums("own", F.isnotnull("promoted")), sums("other", F.isnull("promoted"))
+    return products.groupBy("region", "month").agg(*own, *other)
+
 
-def _price_responses(cells: DataFrame, outcomes: Sequence[str]) -> list[tuple[float, float]]:
-    """Each outcome's slope, per bill, on log price, and the standard error of that slope.
+def _pooled_months(cells: DataFrame) -> pd.DataFrame:
+    """One row per calendar month, without the first and the last, which may be incomplete.
 
-    The fit is net of product, region, season and trend. Without any price change both are 0.
+    Sales are relative to the usual ones of the regions that sold anything in the month.
     """
-    series = Window.partitionBy("region", "promoted")
-
-    def centred(value: Column) -> Column:
-        mean = F.sum(value * F.col("bills")).over(series) / F.sum("bills").over(series)
-        constant = F.min(value).over(series) == F.max(value).over(series)
-        return F.when(constant, 0.0).otherwise((value - mean) * F.sqrt("bills"))
-
-    seasons = [(F.month("month") == month).cast("double") for month in range(2, 13)]
-    terms = [F.log("price"), month_number("month") / 12, *seasons]
-    columns = terms + [F.col(outcome) / F.col("bills") for outcome in outcomes]
-    rows = cells.select(
-        F.lit(list(range(len(columns)))).alias("items"),
-        F.array(*map(centred, columns)).alias("weights"),
+    outcomes = ("own_units", "other_volume")
+    active = cells.where(F.col("own") + F.col("other") > 0)
+    usual = {f"usual_{name}": F.avg(name).over(Window.partitionBy("region")) for name in outcomes}
+    months = active.withColumns(usual).groupBy(month_number("month").alias("number"))
+    pooled = months.agg(
+        *(F.log(ratio(F.sum(name), F.sum(f"usual_{name}"))).alias(name) for name in outcomes),
+        ratio(F.sum("own_price"), F.sum("own_weight")).alias("own_price"),
+        F.zeroifnull(ratio(F.sum("other_price"), F.sum("other_weight"))).alias("other_price"),
     )
-    moments, x, y = gram_matrix(rows, len(columns)), slice(len(terms)), slice(len(terms), None)
-    inverse = np.linalg.pinv(moments[x, x], 1e-12, hermitian=True)
-    slopes = inverse @ moments[x, y]
-    unexplained = (moments[y, y] - moments[y, x] @ slopes).diagonal()
-    freedom = cells.agg(F.count("*") - F.count_distinct("region", "promoted")).first()[0]
-    errors = np.sqrt(np.maximum(unexplained * inverse[0, 0], 0) / max(freedom - len(terms), 1))
-    return list(zip(slopes[0].tolist(), errors.tolist()))
+    return pooled.toArrow().sort_by("number").to_pandas()[1:-1]
+
+
+def _elasticity(months: pd.DataFrame, outcome: str) -> Elasticity:
+    """The outcome's slope on the beverage's log price, net of season, trend and other prices."""
+    months = months.dropna(subset=[outcome, "own_price"])
+    if months.empty:
+        return Elasticity()
+    seasons = np.eye(12)[months.number % 12]
+    controls = np.column_stack([seasons, months.number - months.number.mean(), months.other_price])
+    pair = months[["own_price", outcome]].to_numpy()
+    explained, _, rank, _ = np.linalg.lstsq(controls, pair, rcond=1e-10)
+    price, response = (pair - controls @ explained).T
+    variation, freedom = price @ price, len(months) - rank - 1
+    if variation < 1e-12 or freedom < 1:
+        return Elasticity()
+    slope = price @ response / variation
+    error = np.linalg.norm(response - slope * price) / np.sqrt(freedom * variation)
+    return Elasticity(float(slope), float(error))

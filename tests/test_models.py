@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bevmart.definitions import definition_of
-from bevmart.models import tastes
+from bevmart.models import recommendations, tastes
 from bevmart.models.age_groups import age_groups_from_beverage_mix
 from bevmart.models.churn import customer_churn_scores
 from bevmart.models.discounts import september_promotion_uplift
@@ -169,10 +169,20 @@ def test_every_segment_is_used_even_if_most_customers_are_alike(spark, tmp_path,
     assert {row.segment for row in found} == set(range(1, mixes + 1))
 
 
-def test_beverages_beyond_the_limit_are_pooled_and_not_dropped(spark, awkward, monkeypatch):
-    whole = bag(tastes.customer_taste_segments(spark, awkward).drop("segment"))
-    monkeypatch.setattr(tastes, "MAX_BEVERAGES", 2)
-    assert bag(tastes.customer_taste_segments(spark, awkward).drop("segment")) == whole
+def test_sold_beverages_are_told_apart_however_many_others_are_listed(spark, tmp_path):
+    unsold = [(str(100 + number), f"Unsold {number // 2}", None) for number in range(500)]
+    source = write_source(
+        tmp_path,
+        products=unsold + [(str(taste), f"Drink {taste}", None) for taste in range(6)],
+        billing=[(id, None, None, None, id, None) for id in range(60)],
+        billing_detail=[(id, id % 6, 1) for id in range(60)] * 5,
+        customer_retail=[(id, None, f"1/1/{1989 - id % 6 * 10}", None, None) for id in range(60)],
+    )
+    segments = tastes.customer_taste_segments(spark, source).collect()
+    pairs = {(row.customer_id % 6, row.segment) for row in segments}
+    assert len(pairs) == len({row.segment for row in segments}) == 6
+    for row in tastes.customer_age_estimate(spark, source).collect():
+        assert row.estimated_age == pytest.approx(row.known_age, abs=1)
 
 
 def test_forecast_beats_last_year_without_seeing_this_one(spark, larger_sample):
@@ -246,11 +256,12 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, larger_sample):
     assert hits >= 1.5 * popular_hits
 
 
-@pytest.mark.parametrize("modelled", [1_000, 3])
-def test_recommendations_are_untried_complete_and_ordered(spark, source, modelled):
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_recommendations_are_untried_complete_and_ordered(spark, source, monkeypatch, blocks):
     before, offers = baskets_of(source, "< 2009"), defaultdict(list)
     on_sale = set().union(*before.values())
-    for row in sorted(product_recommendations(spark, source, modelled_products=modelled).collect()):
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", math.ceil(len(on_sale) / blocks))
+    for row in sorted(product_recommendations(spark, source).collect()):
         offers[row.customer_id].append(row)
     assert set(offers) <= set(before)
     for customer, tried in before.items():
@@ -260,6 +271,46 @@ def test_recommendations_are_untried_complete_and_ordered(spark, source, modelle
         assert all(better.score >= worse.score for better, worse in pairwise(rows))
 
 
+def test_a_niche_product_can_rank_above_a_thousand_more_popular_ones(spark, tmp_path):
+    niche = [1_000, 1_001, 1_002, 1_003]
+    baskets = [range(1_000)] * 12 + [niche] * 8 + [niche[:3]]
+    source = write_source(
+        tmp_path,
+        products=[(str(product), "Cola", None) for product in range(1_004)],
+        billing=[(id, None, None, "2008-01-01", id, None) for id in range(len(baskets))],
+        billing_detail=[(id, item, 1) for id, basket in enumerate(baskets) for item in basket],
+    )
+    best = product_recommendations(spark, source).where("customer_id = 20 AND position = 1")
+    assert best.first().product_id == niche[3]
+
+
+def test_uplift_sees_buyers_who_switch_drinks(spark, tmp_path):
+    # Made-up demand: 3,000 one-line bills a month, which turn from cola as the other's price falls.
+    chance, bills, lines, prices = random.Random(3), [], [], [(2, "2005-01-01", "1.00")]
+    for number in range(36):
+        day = f"{2007 + number // 12}-{number % 12 + 1:02}-01"
+        price = 2.0 if day == "2009-09-01" else chance.randint(180, 220) / 100
+        prices.append((1, day, f"{price:.2f}"))
+        for buyer in range(3_000):
+            bills.append((len(lines), "North", 1, day, 1, 1))
+            lines.append((len(lines), 1 if buyer < 4_000 / price**3 else 2, 1))
+    bills += [(-1, "South", 1, "2009-09-02", 1, 1), (-2, "West", 1, "2009-12-02", 1, 1)]
+    lines += [(-1, 2, 1), (-2, 1, 1)]
+    tables = {"billing": bills, "billing_detail": lines, "products": [("1", "Energy drink", None)]}
+
+    source = write_source(tmp_path / "changing", **tables, prices=prices)
+    north, south, west = sorted(september_promotion_uplift(spark, source, discount=0.05).collect())
+    switchers = 500 / 0.95**3 - 500
+    assert north.price_elasticity == pytest.approx(-3, abs=0.02)
+    assert north.taken_from_others == pytest.approx(switchers, rel=0.1)
+    assert north.gross_uplift == pytest.approx((500 + switchers) * 1.9 - 1_000, rel=0.02)
+    assert (south.baseline_revenue, west.baseline_revenue, west.net_uplift) == (0, None, None)
+
+    steady = write_source(tmp_path / "steady", **tables, prices=prices[:2])
+    north = min(september_promotion_uplift(spark, steady).collect())
+    assert (north.price_elasticity, north.cross_elasticity, north.net_uplift) == (None, None, None)
+
+
 def test_uplift_recovers_planted_effects_although_prices_follow_the_season(spark, tmp_path):
     # Made-up demand: elasticities of -2 and 0.25, and a September that is both busy and dear.
     chance, bills, lines, prices = random.Random(6), [], [], [(2, "2005-01-01", "1.00")]
