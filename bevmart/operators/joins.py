@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bevmart.operators.frames import known, move_to_front, quoted, stack
 from bevmart.operators.sizes import broadcast_if_small
-from bevmart.operators.skew import has_hot_key
+from bevmart.operators.skew import has_hot_key, has_many_nulls
 
 # In an as-of join, a history of this many rows for one key is cut into chapters of about this many.
 LONG_HISTORY, CHAPTER = 200, 32
@@ -35,6 +35,23 @@ def attach(rows: DataFrame, dimension: DataFrame, key: str, prefix: str = "other
     return rows.join(dimension, key).select(*map(quoted, rows.columns + added))
 
 
+def carry(rows: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """Each row once, with an array of its key's rows in the dimension; null if it has none."""
+    others = F.struct(*(quoted(column) for column in dimension.columns if column != key))
+    matches = lookup(dimension, key, F.collect_list(others).alias(name))
+    return rows.join(matches, key, "left").select(*map(quoted, rows.columns), name)
+
+
+def unfold(rows: DataFrame, name: str, prefix: str = "other_") -> DataFrame:
+    """What `attach` would give, without a shuffle, from the array that `carry` has added."""
+    own = [column for column in rows.columns if column != name]
+    added = [
+        F.col(name)[field].alias(prefix + field if field in own else field)
+        for field in rows.schema[name].dataType.elementType.names
+    ]
+    return rows.withColumn(name, F.explode(name)).select(*map(quoted, own), *added)
+
+
 def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose numeric key is null or absent from `others`."""
     return rows.join(lookup(others, key), key, "left_anti").select(*rows.columns)
@@ -63,7 +80,7 @@ def with_totals(
 
     The join reuses the aggregate's partitions, unless the parents have a hot key to split.
     """
-    if has_hot_key(parents, key):
+    if has_hot_key(parents, key) or (how != "inner" and has_many_nulls(parents, key)):
         return parents.join(lookup(children, key, *aggregates), key, how)
     return parents.join(children.groupBy(key).agg(*aggregates), key, how)
 

@@ -1,6 +1,8 @@
 """Telling whether a key is hot, so that only skewed inputs pay for plans that can split it."""
 
-from pyspark.sql import DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.sizes import configured_bytes, estimated_bytes
@@ -16,18 +18,37 @@ BYTES_PER_ROW = 100
 
 _SAMPLED_HOT_ROWS = 100
 
+# Each session's findings, by input and size, so that a source is sampled once however often joined.
+_findings: WeakKeyDictionary[SparkSession, dict[tuple, set[bool]]] = WeakKeyDictionary()
+
 
 def has_hot_key(frame: DataFrame, key: str, rows: int | None = None) -> bool:
-    """Whether a thin sample shows one value of a column, null included, in about `rows` or more.
+    """Whether a thin sample shows one value of a column in about `rows` or more.
 
-    By default, that is as many as could make Spark split a join. The answer only chooses between
-    two plans for the same result, so it need not be exact.
+    By default, that is as many as could make Spark split a join. Null is no such value, since joins
+    drop it before they shuffle. The answer only chooses between two plans for the same result, so
+    it need not be exact.
     """
+    return False in _nullness_of_hot_values(frame, key, rows)
+
+
+def has_many_nulls(frame: DataFrame, key: str) -> bool:
+    """Whether null is as frequent as a hot key, which matters on the kept side of an outer join."""
+    return True in _nullness_of_hot_values(frame, key, None)
+
+
+def _nullness_of_hot_values(frame: DataFrame, key: str, rows: int | None) -> set[bool]:
     rows = max(rows or configured_bytes(frame, SKEW_LIMIT) // WIDE_ROW_BYTES, _SAMPLED_HOT_ROWS)
-    if estimated_bytes(frame) < rows * BYTES_PER_ROW:
-        return False
-    sampled = frame.select(key).sample(_SAMPLED_HOT_ROWS / rows, seed=0).groupBy(key).count()
-    return sampled.where(F.col("count") >= _SAMPLED_HOT_ROWS).count() > 0
+    size = estimated_bytes(frame)
+    if size < rows * BYTES_PER_ROW:
+        return set()
+    keys, findings = frame.select(key), _findings.setdefault(frame.sparkSession, {})
+    question = (keys.semanticHash(), key, size, rows)
+    if question not in findings:
+        sampled = keys.sample(_SAMPLED_HOT_ROWS / rows, seed=0).groupBy(key).count()
+        hot = sampled.where(F.col("count") >= _SAMPLED_HOT_ROWS)
+        findings[question] = set(hot.agg(F.collect_set(F.isnull(key))).first()[0])
+    return findings[question]
 
 
 def for_regrouping(joined: DataFrame, key: str, *inputs: DataFrame) -> DataFrame:

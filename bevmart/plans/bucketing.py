@@ -1,13 +1,15 @@
 """Paying for the join of lines to headers once, ahead of many jobs on the same snapshot.
 
 Stored in equal buckets of bill id, the two tables are joined and grouped by bill without a shuffle.
-A bucket cannot be split, so this suits only sources in which no bill id is huge.
+A bucket cannot be split, so no frequent id may enter one.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bevmart.operators.skew import has_hot_key
-from bevmart.sources.tables import Source, SourceError, read_table, with_tables
+from bevmart.operators.frames import known
+from bevmart.operators.skew import has_hot_key, has_many_nulls
+from bevmart.sources.tables import Source, read_table, with_tables
 
 BUCKETED_TABLES = ("billing", "billing_detail")
 
@@ -15,18 +17,32 @@ BUCKETED_TABLES = ("billing", "billing_detail")
 def bucket_by_bill(spark: SparkSession, source: Source, namespace: str, buckets: int) -> Source:
     """Copy headers and lines to new tables in a catalog namespace; return a source that uses them.
 
-    Choose `buckets` so that a bucket of lines is a few hundred megabytes.
+    Choose `buckets` so that a bucket of lines is a few hundred megabytes. If many rows have no id,
+    they are set aside in `<table>_without_id`, which joins skip. A table in which one id is huge is
+    copied without buckets, so that joins can still split that id.
     """
-    tables = {name: read_table(spark, source, name) for name in BUCKETED_TABLES}
-    if any(has_hot_key(rows, "billing_id") for rows in tables.values()):
-        raise SourceError("One bill id has too many rows for the tables to be bucketed by it")
-    for name, rows in tables.items():
+    for name in BUCKETED_TABLES:
+        rows, table = read_table(spark, source, name), f"{namespace}.{name}"
+        if has_hot_key(rows, "billing_id"):
+            rows.write.saveAsTable(table, format="parquet")
+            continue
+        if has_many_nulls(rows, "billing_id"):
+            without_id = rows.where(F.isnull("billing_id")).drop("billing_id")
+            without_id.write.saveAsTable(f"{table}_without_id", format="parquet")
+            rows = known(rows, "billing_id")
         writer = rows.repartition(buckets, "billing_id").write.bucketBy(buckets, "billing_id")
-        writer.sortBy("billing_id").saveAsTable(f"{namespace}.{name}", format="parquet")
+        writer.sortBy("billing_id").saveAsTable(table, format="parquet")
     return bucketed_source(spark, source, namespace)
 
 
 def bucketed_source(spark: SparkSession, source: Source, namespace: str) -> Source:
     """The source with the headers and lines that `bucket_by_bill` stored earlier."""
-    stored = {name: spark.table(f"{namespace}.{name}") for name in BUCKETED_TABLES}
+    stored = {name: _all_rows(spark, f"{namespace}.{name}") for name in BUCKETED_TABLES}
     return with_tables(source, **stored)
+
+
+def _all_rows(spark: SparkSession, table: str) -> DataFrame:
+    rows, aside = spark.table(table), f"{table}_without_id"
+    if not spark.catalog.tableExists(aside):
+        return rows
+    return rows.unionByName(spark.table(aside), allowMissingColumns=True)

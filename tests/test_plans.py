@@ -1,9 +1,11 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from bevmart.definitions import definition_of
 from bevmart.jobs import JOBS
@@ -11,8 +13,9 @@ from bevmart.operators import joins, sizes, skew
 from bevmart.operators.joins import left_join, lookup, with_totals
 from bevmart.plans.bucketing import bucket_by_bill
 from bevmart.plans.mart import REPORTS
-from bevmart.sources.tables import SourceError, with_tables
-from tests.support import assert_same_rows, final_plan, run_sql
+from bevmart.plans.sales import bill_lines
+from bevmart.sources.tables import read_table, with_tables
+from tests.support import assert_same_rows, bag, final_plan, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_LIMITS = {
@@ -43,6 +46,12 @@ def with_hot_key(spark, payload):
     return rows.select(key.alias("key"), F.hash("id").alias(payload))
 
 
+def lines_with_hot_id(spark, hot_id):
+    rows, key = with_hot_key(spark, "quantity"), F.col("key")
+    billing_id = F.when(key > 0, key + 5_000_000_000).otherwise(hot_id)
+    return rows.select(billing_id.alias("billing_id"), key.alias("product_id"), "quantity")
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_needs_no_broadcast_python_or_single_task(spark, sample, no_broadcasts, name):
     report = JOBS[name](spark, sample)
@@ -79,7 +88,17 @@ def test_lookup_lets_a_hot_key_be_split_where_a_plain_aggregate_would_not(spark,
 
 def test_only_a_hot_key_is_taken_for_one(spark, tiny_limits):
     rows = with_hot_key(spark, "payload").withColumn("often_null", F.nullif("key", F.lit(0)))
-    assert [skew.has_hot_key(rows, name) for name in rows.columns] == [True, False, True]
+    assert [skew.has_hot_key(rows, name) for name in rows.columns] == [True, False, False]
+    assert [skew.has_many_nulls(rows, name) for name in rows.columns] == [False, False, True]
+
+
+def test_lines_without_an_id_cost_no_extra_scan_and_one_probe(spark, sample, tiny_limits, tmp_path):
+    lines_with_hot_id(spark, None).write.parquet(f"{tmp_path}/lines")
+    source = with_tables(sample, billing_detail=tmp_path / "lines")
+    with patch.object(DataFrame, "sample", autospec=True, side_effect=DataFrame.sample) as probe:
+        plans = [final_plan(bill_lines(spark, source)) for _ in range(2)]
+    assert [plan.count("FileScan") for plan in plans] == [2, 2]
+    assert probe.call_count == 1
 
 
 def test_hot_key_is_split_next_to_an_aggregate_on_the_same_key(spark, tiny_limits):
@@ -134,11 +153,17 @@ def test_result_survives_the_loss_of_all_that_executors_hold(spark, sample, name
     assert_same_rows(result, run_sql(sample, definition_of(JOBS[name])))
 
 
-def test_bucketing_refuses_a_huge_bill(spark, sample, tiny_limits):
-    lines = with_hot_key(spark, "quantity").select(F.col("key").alias("billing_id"), "*")
-    source = with_tables(sample, billing_detail=lines.withColumnRenamed("key", "product_id"))
-    with pytest.raises(SourceError, match="too many rows"):
-        bucket_by_bill(spark, source, "never_created", buckets=4)
+@pytest.mark.parametrize(("hot_id", "shuffles"), [(None, 0), (5_000_000_001, 1)])
+def test_bucketing_keeps_a_frequent_id_out_of_the_buckets(
+    spark, sample, tiny_limits, tmp_path, hot_id, shuffles
+):
+    source = with_tables(sample, billing_detail=lines_with_hot_id(spark, hot_id))
+    spark.sql(f"CREATE NAMESPACE hot_{hot_id} LOCATION '{tmp_path}'")
+    bucketed = bucket_by_bill(spark, source, f"hot_{hot_id}", buckets=8)
+    before, after = (read_table(spark, tables, "billing_detail") for tables in (source, bucketed))
+    assert bag(after) == bag(before)
+    joined = read_table(spark, bucketed, "billing").join(after, "billing_id")
+    assert final_plan(joined).count("Exchange hashpartitioning") == shuffles
 
 
 def test_top_customers_are_cut_before_the_shuffle(spark, sample):
