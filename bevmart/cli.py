@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -46,6 +47,9 @@ def _parser() -> argparse.ArgumentParser:
         help="take one table from a Parquet, .xml, .txt, .xls or .xlsx path, or a jdbc: address",
     )
     common.add_argument("--jdbc-properties", metavar="FILE", help="key=value lines, such as user=")
+    common.add_argument(
+        "--connections", metavar="N", type=int, default=8, help="parallel reads of a database"
+    )
     common.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     common.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to preview")
     common.add_argument("--master", help="Spark master, if spark-submit does not set it")
@@ -96,8 +100,9 @@ def _table_location(text: str) -> tuple[str, str]:
 def _source(options: argparse.Namespace) -> Source:
     text = Path(options.jdbc_properties).read_text() if options.jdbc_properties else ""
     properties = dict(line.split("=", 1) for line in text.splitlines() if "=" in line)
+    database = partial(Database, properties=properties, connections=options.connections)
     locations = {
-        name: Database(location, properties) if location.startswith("jdbc:") else location
+        name: database(location) if location.startswith("jdbc:") else location
         for name, location in options.table
     }
     return with_tables(options.source or {}, **locations)

@@ -1,14 +1,18 @@
 """Query results from a relational database, read over several JDBC connections at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.operators.frames import quoted
 
+# A range is split while it has this many times an even share of the rows, but only so often.
+UNEVENNESS, SPLITS_PER_CONNECTION = 1.5, 4
+
 
 @dataclass(frozen=True)
 class Database:
@@ -28,26 +32,65 @@ class Database:
         sql: str,
         split_by: str | None = None,
         bounds: tuple[int, int] | None = None,
+        split_table: str | None = None,
     ) -> DataFrame:
         """The result of a query, with the column names and types that the database gives it.
 
         `split_by` names an integer column of the result, in the database's own quoting, whose range
-        is divided among the connections. `bounds` saves the query for that range. They only
-        balance the load: rows outside them, and rows where the column is null, are read too.
+        is divided among the connections. `split_table` names a table with that column, ideally
+        indexed, whose rows are counted to find even shares. Otherwise `bounds` are cut into equal
+        parts; if they are not given either, the query is run once more to find them. All this only
+        balances the load: rows outside the ranges, and rows where the column is null, are read too.
         """
         properties = {"fetchsize": "10000", **self.properties}
         relation = f"({sql.strip().rstrip(';')}\n) extracted"
-        if split_by is not None:
-            bounds = bounds or self.bounds(spark, relation, split_by)
-        shares = _shares(split_by, *bounds, self.connections) if split_by and bounds else None
+        if not split_by:
+            cuts = []
+        elif split_table and not bounds:
+            cuts = self._cuts_by_count(spark, split_table, split_by)
+        else:
+            cuts = self._cuts_by_width(*(bounds or self._extent(spark, relation, split_by)[1:]))
+        shares = _shares(split_by, cuts) if cuts else None
         result = spark.read.jdbc(self.url, relation, predicates=shares, properties=properties)
         return _as_clock_times(result)
 
-    def bounds(self, spark: SparkSession, relation: str, column: str) -> tuple[int, int] | None:
-        """The least and greatest value of an integer column; None if it has no values."""
-        sql = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation}"
-        lowest, highest = self.query(spark, sql).first()
-        return None if lowest is None else (int(lowest), int(highest))
+    def _cuts_by_width(self, lowest: int, highest: int) -> list[int]:
+        width, count = highest - lowest + 1, self.connections
+        return sorted({lowest + width * step // count for step in range(1, count)})
+
+    def _cuts_by_count(self, spark: SparkSession, table: str, column: str) -> list[int]:
+        """Halve the fullest range again and again.
+
+        Each half shrinks to its own least and greatest value, so a stray id costs just one step.
+        """
+        ranges = [self._extent(spark, table, column)]
+        too_full = UNEVENNESS * ranges[0].rows / self.connections
+        for _ in range(SPLITS_PER_CONNECTION * self.connections):
+            fullest = max((part for part in ranges if part.lowest < part.highest), default=None)
+            if fullest is None or fullest.rows <= too_full:
+                break
+            ranges.remove(fullest)
+            middle = (fullest.lowest + fullest.highest) // 2
+            for start, end in ((fullest.lowest, middle), (middle + 1, fullest.highest)):
+                half = f"{table} WHERE {column} BETWEEN {start} AND {end}"
+                ranges.append(self._extent(spark, half, column))
+        ranges.sort(key=lambda part: part.lowest)
+        while len(ranges) > self.connections:
+            sizes = [left.rows + right.rows for left, right in pairwise(ranges)]
+            at = sizes.index(min(sizes))
+            ranges[at : at + 2] = [_Extent(sizes[at], ranges[at].lowest, ranges[at + 1].highest)]
+        return [part.lowest for part in ranges[1:]]
+
+    def _extent(self, spark: SparkSession, relation: str, column: str) -> "_Extent":
+        figures = f"COUNT({column}) AS filled, MIN({column}) AS lowest, MAX({column}) AS highest"
+        found = self.query(spark, f"SELECT {figures} FROM {relation}").first()
+        return _Extent(*(int(figure or 0) for figure in found))
+
+
+class _Extent(NamedTuple):
+    rows: int
+    lowest: int
+    highest: int
 
 
 def _as_clock_times(result: DataFrame) -> DataFrame:
@@ -66,14 +109,10 @@ def _as_clock_times(result: DataFrame) -> DataFrame:
     return result.withColumns({name: clock_time(name) for name in times})
 
 
-def _shares(column: str, lowest: int, highest: int, count: int) -> list[str]:
-    """Conditions of which every row meets exactly one. Nulls, which may be many, get their own."""
-    cuts = sorted({lowest + (highest - lowest + 1) * step // count for step in range(1, count)})
-    if not cuts:
-        return ["1 = 1"]
+def _shares(column: str, cuts: Sequence[int]) -> list[str]:
+    """Conditions of which every row meets exactly one."""
     return [
-        f"{column} IS NULL",
-        f"{column} < {cuts[0]}",
+        f"{column} < {cuts[0]} OR {column} IS NULL",
         *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
         f"{column} >= {cuts[-1]}",
     ]

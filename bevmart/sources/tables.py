@@ -43,12 +43,19 @@ class SourceError(ValueError):
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """The declared columns of a table, in whatever order and letter case they are stored."""
+    """The declared columns of a table, in whatever order and letter case they are stored.
+
+    A missing column is a `SourceError`. Of a Parquet folder, one file is checked.
+    """
     location = locate(source, table)
     if is_parquet(location):
-        return spark.read.schema(SCHEMAS[table]).parquet(location)
+        rows = spark.read.schema(SCHEMAS[table]).parquet(location)
+        if set(columns_of(table)) <= _columns_of_first_file(rows):
+            return rows
     declared = StructType.fromDDL(SCHEMAS[table])
     stored = _open(spark, location, table, columns_of(table))
+    if missing := [name for name in declared.names if name not in stored.columns]:
+        raise SourceError(f"{table} has no column {', '.join(missing)}")
     return stored.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
@@ -113,7 +120,7 @@ def _open(spark: SparkSession, location: Location, table: str, columns: Sequence
         stored = location
     elif isinstance(location, Database):
         split_by = next(iter(_id_columns(table)), None)
-        stored = location.query(spark, f"SELECT * FROM {table}", split_by)
+        stored = location.query(spark, f"SELECT * FROM {table}", split_by, split_table=table)
     elif is_parquet(location):
         stored = spark.read.parquet(location)
     else:
@@ -123,6 +130,18 @@ def _open(spark: SparkSession, location: Location, table: str, columns: Sequence
     return lowercase_columns(stored)
 
 
+def _columns_of_first_file(rows: DataFrame) -> set[str]:
+    """The lower-case names in one Parquet footer. Inferring a schema would cost a Spark job."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return set(rows.columns)
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsparkSession.sessionState()
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    footer = parquet.ParquetFileReader.readFooter(settings.newHadoopConf(), path)
+    fields = footer.getFileMetaData().getSchema().getFields()
+    return {fields.get(index).getName().lower() for index in range(fields.size())}
+
+
 def _ending(path: str) -> str:
     return os.path.splitext(path)[1].lower()
 

@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from bevmart.plans.extracts import extract_from_database
 from bevmart.sources.database import Database
+from bevmart.sources.tables import read_table
 from tests.support import bag, sales_database
 
 HUGE = 2**63 - 1
@@ -42,6 +44,13 @@ def test_no_row_is_lost_or_doubled_however_the_read_is_divided(spark, database,
     assert all(str(tmp_path) in path for path in extract.inputFiles())
 
 
+def test_stray_ids_leave_the_shares_even(spark):
+    bills = [(number, None, 1, None, 1, 1) for number in [*range(90), HUGE, -HUGE]]
+    rows = read_table(spark, {"billing": sales_database(spark, billing=bills)}, "billing")
+    shares = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 3 and sum(shares) == 92 and max(shares) <= 50
+
+
 def test_times_are_not_shifted_by_any_time_zone(spark, database, configure):
     zones = spark._jvm.java.util.TimeZone
     before = zones.getDefault()
