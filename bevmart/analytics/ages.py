@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from bevmart.functions.measures import clamp, ratio, total
 from bevmart.operators.aggregates import sum_by
-from bevmart.operators.frames import as_doubles, known
+from bevmart.operators.frames import known
 from bevmart.plans.dimensions import customer_rows
 from bevmart.plans.reports import liters_by_beverage_age
-from bevmart.plans.sales import bills_by_age, sales_per_product
+from bevmart.plans.sales import bills_by_age, in_liters, sales_per_product, with_birth_dates
 from bevmart.sources.tables import Source
 
 # Anyone older is taken to have a placeholder for a birth date.
@@ -27,7 +27,8 @@ def beverage_mix_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
     `affinity` is that share over the beverage's share of all liters, so above 1 means favoured.
     Missing and implausible ages form a band of their own, `unknown`.
     """
-    bills, age = bills_by_age(spark, source, customer_rows(spark, source)), F.col("age")
+    bills = bills_by_age(spark, source, with_birth_dates(customer_rows(spark, source)))
+    age = F.col("age")
     bills = bills.withColumn("decade", F.when(age.between(0, OLDEST), age - age % 10))
     band = F.concat(F.col("decade"), F.lit("-"), F.col("decade") + 9)
     sold = sales_per_product(spark, source, ["decade"], bills)
@@ -35,14 +36,14 @@ def beverage_mix_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
 
     # The band null stands for all buyers, so that one window gives the overall shares as well.
     cells = (
-        sum_by(sold, ["age_band", "detail"], ["liters_sold"])
+        sum_by(sold, ["age_band", "detail"], ["cm3_sold"])
         .groupingSets([["age_band", "detail"], ["detail"]], "age_band", "detail")
-        .agg(F.sum("liters_sold").alias("liters_sold"))
+        .agg(F.sum("cm3_sold").alias("cm3_sold"))
     )
-    band_total = F.sum("liters_sold").over(Window.partitionBy("age_band"))
+    band_total = F.sum("cm3_sold").over(Window.partitionBy("age_band"))
     overall = F.max(F.when(F.isnull("age_band"), F.col("share"))).over(Window.partitionBy("detail"))
-    cells = cells.withColumn("share", ratio("liters_sold", band_total))
-    return as_doubles(known(cells.withColumn("affinity", ratio("share", overall)), "age_band"))
+    cells = cells.withColumn("share", ratio("cm3_sold", band_total))
+    return in_liters(known(cells.withColumn("affinity", ratio("share", overall)), "age_band"))
 
 
 def age_beverage_association(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,7 +16,7 @@ from bevmart.operators.frames import as_doubles, known
 from bevmart.operators.running import in_order, sum_through
 from bevmart.plans.dimensions import customer_rows
 from bevmart.plans.pricing import priced_lines
-from bevmart.plans.sales import dated_bills, sales_per_bill
+from bevmart.plans.sales import dated_bills, in_liters, sales_per_bill
 from bevmart.sources.tables import Source
 
 
@@ -27,8 +27,8 @@ def weekly_sales_by_customer_type(spark: SparkSession, source: Source) -> DataFr
     """
     kind = F.when(varies("customer_type"), "Both").otherwise(F.min("customer_type"))
     kinds = customer_rows(spark, source).groupBy("customer_id").agg(kind.alias("customer_type"))
-    sums = [total("quantity").alias("quantity"), total("liters_sold").alias("liters_sold")]
-    return as_doubles(
+    sums = [total("quantity").alias("quantity"), total("cm3_sold").alias("cm3_sold")]
+    return in_liters(
         sales_per_bill(spark, source, dated_bills(spark, source))
         .groupBy("week", "customer_id")
         .agg(*sums)
@@ -43,9 +43,9 @@ def top_customers_by_region(spark: SparkSession, source: Source, count: int = 10
     """The customers who bought the most liters in each region and year; ties go to the lower id."""
     market = ["region", "year"]
     sold = sales_per_bill(spark, source, dated_bills(spark, source))
-    buyers = sum_by(sold, [*market, "customer_id"], ["liters_sold"])
-    best = top_per_group(buyers, market, [F.desc("liters_sold"), F.asc("customer_id")], count)
-    return as_doubles(best.select(*market, "position", "customer_id", "liters_sold"))
+    buyers = sum_by(sold, [*market, "customer_id"], ["cm3_sold"])
+    best = top_per_group(buyers, market, [F.desc("cm3_sold"), F.asc("customer_id")], count)
+    return in_liters(best.select(*market, "position", "customer_id", "cm3_sold"))
 
 
 def customer_revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bevmart.functions.dates import month_number, year_month
-from bevmart.functions.measures import ratio, total
+from bevmart.functions.measures import CM3_PER_LITER, ratio, total
 from bevmart.operators.aggregates import sum_by
-from bevmart.operators.frames import as_doubles, known, stack
+from bevmart.operators.frames import known, stack
 from bevmart.operators.sizes import broadcast_if_small
 from bevmart.plans.dimensions import catalogue
-from bevmart.plans.sales import PLACEHOLDER_PRODUCT, dated_bills, fill_product, sales_per_product
+from bevmart.plans.sales import (
+    PLACEHOLDER_PRODUCT,
+    dated_bills,
+    fill_product,
+    in_liters,
+    sales_per_product,
+)
 from bevmart.sources.tables import Source, read_table
 from bevmart.storage.scratch import output_folder
 from bevmart.storage.table import Table
@@ -19,17 +25,17 @@ def product_rank_by_region_month(spark: SparkSession, source: Source) -> DataFra
     """Each product's dense rank within its region and month, by units and by liters."""
     bills = known(dated_bills(spark, source), "region")
     sold = sales_per_product(spark, source, ["region", "month"], bills)
-    totals = sum_by(sold, ["region", "month", "product_id"], ["quantity", "liters_sold"])
+    totals = sum_by(sold, ["region", "month", "product_id"], ["quantity", "cm3_sold"])
     market = Window.partitionBy("region", "month")
-    return as_doubles(
+    return in_liters(
         totals.select(
             "region",
             year_month("month").alias("year_month"),
             "product_id",
             "quantity",
-            "liters_sold",
+            "cm3_sold",
             F.dense_rank().over(market.orderBy(F.desc("quantity"))).alias("quantity_rank"),
-            F.dense_rank().over(market.orderBy(F.desc("liters_sold"))).alias("liters_rank"),
+            F.dense_rank().over(market.orderBy(F.desc("cm3_sold"))).alias("liters_rank"),
         )
     )
 
@@ -38,14 +44,14 @@ def beverage_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each beverage type's monthly liters beside those of the same month a year before."""
     sold = sales_per_product(spark, source, ["month"], dated_bills(spark, source))
     year_before = Window.partitionBy("detail").orderBy(month_number("month")).rangeBetween(-12, -12)
-    months = sum_by(sold, ["detail", "month"], ["liters_sold"]).select(
+    months = sum_by(sold, ["detail", "month"], ["cm3_sold"]).select(
         "detail",
         year_month("month").alias("year_month"),
-        "liters_sold",
-        F.max("liters_sold").over(year_before).alias("liters_year_before"),
+        "cm3_sold",
+        (F.max("cm3_sold").over(year_before) / CM3_PER_LITER).alias("liters_year_before"),
     )
     growth = ratio("liters_sold", "liters_year_before")
-    return as_doubles(months.withColumn("growth_factor", growth))
+    return in_liters(months).withColumn("growth_factor", growth)
 
 
 def package_mix_by_region(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,13 +101,13 @@ def sales_cube(spark: SparkSession, source: Source, output: str | None = None) -
     dimensions = ("region", "detail", "year")
     bills = known(dated_bills(spark, source), "region")
     sold = sales_per_product(spark, source, ["region", "year"], bills)
-    sums = [total(name).alias(name) for name in ("bills", "quantity", "liters_sold")]
-    volumes = sum_by(sold, dimensions, ["quantity", "liters_sold"]).cube(*dimensions).agg(*sums[1:])
+    sums = [total(name).alias(name) for name in ("bills", "quantity", "cm3_sold")]
+    volumes = sum_by(sold, dimensions, ["quantity", "cm3_sold"]).cube(*dimensions).agg(*sums[1:])
     counts = _bills_per_cell(_bill_contents(spark, source, bills))
     level = sum(F.isnull(name).cast("int") * bit for name, bit in zip(dimensions, (4, 2, 1)))
     cube = stack([volumes, counts]).groupBy(level.alias("level"), *dimensions)
     table = Table(spark, f"{output_folder(spark, output)}/sales_cube")
-    return table.write(as_doubles(cube.agg(*sums))).read()
+    return table.write(in_liters(cube.agg(*sums))).read()
 
 
 def _bill_contents(spark: SparkSession, source: Source, bills: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bevmart.functions.dates import CALENDAR_END, CALENDAR_START
 from bevmart.functions.measures import total
 from bevmart.operators.aggregates import sum_by
-from bevmart.operators.frames import as_doubles, known
+from bevmart.operators.frames import known
 from bevmart.plans.dimensions import customer_rows, dim_date, dim_region
-from bevmart.plans.sales import dated_bills, sales_per_bill
+from bevmart.plans.sales import dated_bills, in_liters, sales_per_bill
 from bevmart.sources.tables import Source
 
 PLACE = ("region", "state", "city")
@@ -22,9 +22,9 @@ def sales_calendar(
     """The calendar dimension with each day's bills, units and liters; 0 on days without sales."""
     bills = dated_bills(spark, source).where(F.col("day").between(start, end))
     sold = sales_per_bill(spark, source, bills).withColumn("bills", F.lit(1))
-    measures = ["bills", "quantity", "liters_sold"]
-    days = as_doubles(sum_by(sold, ["day"], measures)).withColumnRenamed("day", "date")
-    return dim_date(spark, start, end).join(days, "date", "left").fillna(0, measures)
+    measures = ["bills", "quantity", "cm3_sold"]
+    days = sum_by(sold, ["day"], measures).withColumnRenamed("day", "date")
+    return in_liters(dim_date(spark, start, end).join(days, "date", "left").fillna(0, measures))
 
 
 def calendar_region_series(

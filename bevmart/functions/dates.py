@@ -1,5 +1,7 @@
 """Date parsing, calendar buckets and ages. Nothing here depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -11,16 +13,40 @@ from bevmart.functions import ColumnOrName, as_column
 CALENDAR_START = date(2000, 1, 1)
 CALENDAR_END = date(2009, 12, 31)
 
+# How the customer feeds and the staff sheet write their dates.
+DAY_FIRST, YEAR_FIRST = "d/M/yyyy", "yyyy-M-d"
+BIRTH_LAYOUTS = (DAY_FIRST,)
+
+_DATE_FIELDS = {"yyyy": r"((?!0000)\d{4})", "M": r"(\d\d?)", "d": r"(\d\d?)"}
+
+
+def parse_date(text: ColumnOrName, layouts: Sequence[str]) -> Column:
+    """The date in the first layout that fits the whole text and names a real day; else null.
+
+    In a layout, `d` and `M` stand for one or two digits and `yyyy` for four, as in `d.M.yyyy`.
+    """
+
+    def reading(layout: str) -> Column:
+        parts = re.split("(yyyy|M|d)", layout)
+        fields = parts[1::2]
+        if sorted(fields) != sorted(_DATE_FIELDS):
+            raise ValueError(f"The layout {layout} must hold yyyy, M and d once each")
+        pattern = "".join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts)
+        year_first = "-".join(f"${fields.index(field) + 1}" for field in _DATE_FIELDS)
+        shaped = F.regexp_extract(text, rf"\A{pattern}\z", 0)
+        return F.regexp_replace(shaped, pattern, year_first).try_cast("date")
+
+    return F.coalesce(*map(reading, layouts), F.lit(None).cast("date"))
+
 
 def parse_year_first(text: ColumnOrName) -> Column:
     """Text such as `1970-03-09` or `1970-3-9` as a date; null for other shapes and unreal days."""
-    return F.regexp_extract(text, r"\A(?!0000)\d{4}-\d\d?-\d\d?\z", 0).try_cast("date")
+    return parse_date(text, [YEAR_FIRST])
 
 
 def parse_day_first(text: ColumnOrName) -> Column:
     """Text such as `09/03/1970` or `9/3/1970` as a date; never guessed to be month-first."""
-    shaped = F.regexp_extract(text, r"\A\d\d?/\d\d?/(?!0000)\d{4}\z", 0)
-    return F.array_join(F.reverse(F.split(shaped, "/")), "-").try_cast("date")
+    return parse_date(text, [DAY_FIRST])
 
 
 def day_of(moment: ColumnOrName) -> Column:

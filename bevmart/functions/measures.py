@@ -1,21 +1,20 @@
 """Volumes, money and their sums.
 
-Liters and money are exact decimals until a result leaves the library, so that totals, ties and
-tests for zero do not depend on the order in which Spark adds rows.
+Until a result leaves the library, money is an exact decimal and volume a number of cubic
+centimetres. Doubles add whole numbers exactly, up to nine trillion liters here, so totals, ties and
+tests for zero do not depend on the order in which Spark adds rows. A volume that is not whole, or
+is larger, is still kept, with the usual rounding of doubles.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bevmart.functions import ColumnOrName, as_column
 
-# The units that the catalogue writes volumes in, and the liters in one of each.
-LITERS_PER_UNIT = {"Liter": Decimal("1"), "cm3": Decimal("0.001")}
+# The units that the catalogue writes volumes in, and the power of ten that makes liters of each.
+UNIT_EXPONENTS = {"Liter": 0, "cm3": -3}
 
-# The widest type whose product with a 64-bit quantity is still exact.
-LITERS_TYPE = "decimal(18,9)"
+CM3_PER_LITER = 1000
 
 
 def package_kind(package: ColumnOrName) -> Column:
@@ -27,16 +26,22 @@ def package_kind(package: ColumnOrName) -> Column:
 def package_liters(package: ColumnOrName) -> Column:
     """Liters in a package such as `1.5 Liter` or `330 cm3 can`; null if written any other way."""
 
-    def amount_in(unit: str) -> Column:
-        pattern = rf"\A(\d+(?:\.\d+)?) {unit}(?: |\z)"
-        return F.regexp_extract(package, pattern, 1).try_cast("decimal(30,12)")
+    def reading(unit: str) -> Column:
+        amount = F.regexp_extract(package, rf"\A(\d+(?:\.\d+)?) {unit}(?: |\z)", 1)
+        return F.concat(amount, F.lit(f"e{UNIT_EXPONENTS[unit]}")).try_cast("double")
+
+    return F.coalesce(*map(reading, UNIT_EXPONENTS))
+
 
-    readings = [amount_in(unit) * F.lit(liters) for unit, liters in LITERS_PER_UNIT.items()]
-    return F.coalesce(*readings).try_cast(LITERS_TYPE)
+def in_cm3(liters: ColumnOrName) -> Column:
+    """A volume in cubic centimetres: exactly whole if it was written so, as 1.005 liters is."""
+    scaled = as_column(liters) * CM3_PER_LITER
+    is_whole = F.rint(scaled) / CM3_PER_LITER == as_column(liters)
+    return F.when(is_whole, F.rint(scaled)).otherwise(scaled)
 
 
 def times_quantity(per_unit: ColumnOrName, quantity: ColumnOrName = "quantity") -> Column:
-    """A price or volume per unit multiplied exactly by the units sold."""
+    """A price per unit multiplied exactly by the units sold."""
     return as_column(per_unit) * as_column(quantity).cast("decimal(19,0)")
 
 

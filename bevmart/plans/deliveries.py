@@ -1,7 +1,7 @@
 """Jobs over delivered files: customer XML, catalogue and geography text, and staff workbooks.
 
 Each job parses its files once and stores what it could not use in a quarantine table, with the
-`file_id`, the `problem` and the `raw` input.
+`file_id`, the `problem` and the `raw` input. Later runs add the problems of further files.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bevmart.functions.dates import CALENDAR_END
 from bevmart.functions.text import parse_id
 from bevmart.operators.aggregates import newest
+from bevmart.operators.joins import without_match
 from bevmart.operators.sizes import spread
 from bevmart.plans import reports
 from bevmart.sources.delimited import NULL_WORDS, parse_delimited
@@ -196,6 +197,9 @@ def _with_numeric_id(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _screen(parsed: DataFrame, quarantine: Table) -> DataFrame:
     """Quarantine every problem, and return all records, also those that merely lack an id."""
     parsed = materialize(parsed)
-    quarantine.write(rejects(parsed))
+    if not quarantine.exists():
+        quarantine.write(rejects(parsed))
+    elif not (unlisted := without_match(rejects(parsed), quarantine.read(), "file_id")).isEmpty():
+        quarantine.append(unlisted)
     is_record = F.col("problem").isNull() | (F.col("problem") == UNREADABLE_ID)
     return parsed.where(is_record).drop("problem", "raw")

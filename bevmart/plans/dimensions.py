@@ -15,7 +15,7 @@ from bevmart.functions.dates import (
 )
 from bevmart.functions.measures import package_kind, package_liters
 from bevmart.functions.text import parse_id, strip_trailing
-from bevmart.operators.frames import as_doubles, stack_tagged
+from bevmart.operators.frames import stack_tagged
 from bevmart.sources.tables import Source, read_as_stored, read_table
 from bevmart.storage.scratch import output_folder
 from bevmart.storage.table import Table
@@ -31,15 +31,27 @@ def customer_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def clean_products(products: DataFrame) -> DataFrame:
-    """Raw catalogue rows with a numeric id, the beverage type, can or bottle, and exact liters."""
-    return products.select(
-        parse_id(F.col("product_id").cast("string")).alias("product_id"),
-        strip_trailing("detail").alias("detail"),
-        package_kind("package").alias("package"),
-        package_liters("package").alias("liters"),
+    """Raw catalogue rows with a numeric id, the beverage type, can or bottle, and liters."""
+    return products.withColumns(
+        {
+            "product_id": parse_id(F.col("product_id").cast("string")),
+            "detail": strip_trailing("detail"),
+            "package": package_kind("package"),
+            "liters": package_liters("package"),
+        }
     )
 
 
+def clean_employees(employees: DataFrame, age_on: date = CALENDAR_END) -> DataFrame:
+    """Raw staff rows with a typed birth date and the age on one day; both null if unreadable."""
+    return with_age_on(employees.withColumn("birth_date", parse_year_first("birth_date")), age_on)
+
+
+def with_age_on(people: DataFrame, day: date) -> DataFrame:
+    """Rows that have a typed `birth_date`, with the `age` on a day."""
+    return people.withColumn("age", completed_years("birth_date", F.lit(day)))
+
+
 def catalogue(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned catalogue that sales are joined to."""
     return clean_products(read_table(spark, source, "products"))
@@ -69,14 +81,12 @@ def dim_product(spark: SparkSession, source: Source, output: str | None = None)
     products = read_table(spark, source, "products")
     unreadable = products.where(parse_id("product_id").isNull())
     Table(spark, f"{output_folder(spark, output)}/unreadable_product_ids").write(unreadable)
-    return as_doubles(clean_products(products))
+    return clean_products(products)
 
 
 def dim_employee(spark: SparkSession, source: Source, age_on: date = CALENDAR_END) -> DataFrame:
     """The staff sheet with a typed birth date and the age on one day; both null if unreadable."""
-    employees = read_table(spark, source, "employees")
-    employees = employees.withColumn("birth_date", parse_year_first("birth_date"))
-    return employees.withColumn("age", completed_years("birth_date", F.lit(age_on)))
+    return clean_employees(read_table(spark, source, "employees"), age_on)
 
 
 def dim_region(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bevmart.functions.dates import CALENDAR_END, day_of, month_start, year_month
+from bevmart.functions.dates import BIRTH_LAYOUTS, CALENDAR_END, day_of, month_start, year_month
 from bevmart.functions.measures import times_quantity
 from bevmart.operators.aggregates import first_rows, sum_by
 from bevmart.operators.frames import as_doubles
@@ -17,7 +17,13 @@ from bevmart.operators.joins import lookup, with_totals
 from bevmart.operators.sizes import broadcast_if_small
 from bevmart.plans.dimensions import catalogue, customer_rows, dim_employee
 from bevmart.plans.pricing import price_totals
-from bevmart.plans.sales import bills_by_age, sales_per_bill, sales_per_product
+from bevmart.plans.sales import (
+    bills_by_age,
+    in_liters,
+    sales_per_bill,
+    sales_per_product,
+    with_birth_dates,
+)
 from bevmart.sources.tables import Source, read_table, read_tables
 
 ENERGY_DRINK = "Energy drink"
@@ -25,13 +31,13 @@ ENERGY_DRINK = "Energy drink"
 
 def report(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Totals per group, sorted and ready to hand out."""
-    return as_doubles(sum_by(rows, keys, measures)).orderBy(*keys)
+    return as_doubles(in_liters(sum_by(rows, keys, measures))).orderBy(*keys)
 
 
 def daily_customer_report(sold: DataFrame) -> DataFrame:
     """Units and liters per day and customer, from sales at any grain."""
     days = sold.withColumn("date", day_of("date"))
-    return report(days, ["date", "customer_id"], ["quantity", "liters_sold"])
+    return report(days, ["date", "customer_id"], ["quantity", "cm3_sold"])
 
 
 def monthly_revenue_report(charged: DataFrame) -> DataFrame:
@@ -47,11 +53,16 @@ def employee_profile_report(charged: DataFrame, employees: DataFrame) -> DataFra
     return report(employees.join(sellers, "employee_id"), ["gender", "age"], ["revenue"])
 
 
-def age_report(spark: SparkSession, source: Source, customers: DataFrame) -> DataFrame:
+def age_report(
+    spark: SparkSession,
+    source: Source,
+    customers: DataFrame,
+    birth_layouts: Sequence[str] = BIRTH_LAYOUTS,
+) -> DataFrame:
     """Liters per beverage type and age, counting each sale once per row of its customer."""
-    bills = bills_by_age(spark, source, customers).fillna({"age": 0})
-    sold = sales_per_product(spark, source, ["age"], bills)
-    return report(sold, ["detail", "age"], ["liters_sold"])
+    bills = bills_by_age(spark, source, with_birth_dates(customers, birth_layouts))
+    sold = sales_per_product(spark, source, ["age"], bills.fillna({"age": 0}))
+    return report(sold, ["detail", "age"], ["cm3_sold"])
 
 
 def charge_every_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
@@ -78,7 +89,7 @@ def quantity_by_region(spark: SparkSession, source: Source) -> DataFrame:
 
 def liters_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Liters sold per region, the region being the bill's own text."""
-    return report(sales_per_bill(spark, source), ["region"], ["liters_sold"])
+    return report(sales_per_bill(spark, source), ["region"], ["cm3_sold"])
 
 
 def quantity_by_beverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,9 +97,11 @@ def quantity_by_beverage(spark: SparkSession, source: Source) -> DataFrame:
     return report(sales_per_product(spark, source, []), ["detail"], ["quantity"])
 
 
-def liters_by_beverage_age(spark: SparkSession, source: Source) -> DataFrame:
+def liters_by_beverage_age(
+    spark: SparkSession, source: Source, birth_layouts: Sequence[str] = BIRTH_LAYOUTS
+) -> DataFrame:
     """Liters per beverage type and buyer's age. Age 0 also holds the buyers of unknown age."""
-    return age_report(spark, source, customer_rows(spark, source))
+    return age_report(spark, source, customer_rows(spark, source), birth_layouts)
 
 
 def monthly_beverage_revenue(

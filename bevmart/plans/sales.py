@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.functions.dates import (
+    BIRTH_LAYOUTS,
     completed_years,
     day_of,
     month_start,
-    parse_day_first,
+    parse_date,
     week_start,
 )
-from bevmart.functions.measures import times_quantity
+from bevmart.functions.measures import CM3_PER_LITER, in_cm3
 from bevmart.operators.frames import known
 from bevmart.operators.joins import attach, left_join, with_totals
 from bevmart.operators.sizes import broadcast_if_small
@@ -64,27 +65,38 @@ def fill_product(lines: DataFrame) -> DataFrame:
 
 
 def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines of catalogued products, with the catalogue's columns and exact `liters_sold`."""
+    """Lines of catalogued products, with the catalogue's columns and `cm3_sold`."""
     listed = attach(lines, broadcast_if_small(products), "product_id")
-    return listed.withColumn("liters_sold", times_quantity("liters"))
+    return listed.withColumn("cm3_sold", in_cm3("liters") * F.col("quantity"))
 
 
-def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Bills or sales once per feed row of their customer, with the `age` then; 0 if unknown."""
-    customers = customers.withColumn("birth_date", parse_day_first("birth_date"))
-    age = F.coalesce(completed_years("birth_date", "date"), F.lit(0))
-    return attach(rows, customers, "customer_id", prefix="customer_").withColumn("age", age)
+def in_liters(totals: DataFrame) -> DataFrame:
+    """The rows with `liters_sold` in the place of `cm3_sold`, if they have that column."""
+    liters = (F.col("cm3_sold") / CM3_PER_LITER).alias("liters_sold")
+    return totals.select(*(liters if name == "cm3_sold" else name for name in totals.columns))
 
 
-def bills_by_age(spark: SparkSession, source: Source, customers: DataFrame) -> DataFrame:
-    """The headers of known customers with the buyer's `age`, which is null if unknown.
+def with_birth_dates(customers: DataFrame, layouts: Sequence[str] = BIRTH_LAYOUTS) -> DataFrame:
+    """Feed rows with `birth_date` as a date; null if it is in none of the layouts."""
+    return customers.withColumn("birth_date", parse_date("birth_date", layouts))
 
-    Feed rows with one id and birth date are counted as `copies` instead of multiplying the bills.
+
+def with_age(rows: DataFrame) -> DataFrame:
+    """Bills or sales that carry their customer, with the `age` at the time; 0 if unknown."""
+    return rows.withColumn("age", F.coalesce(completed_years("birth_date", "date"), F.lit(0)))
+
+
+def bills_by_age(
+    spark: SparkSession, source: Source, customers: DataFrame, *kept: str
+) -> DataFrame:
+    """The headers of customers `with_birth_dates`, with the `age`, which is null if unknown.
+
+    Feed rows that agree in id, birth date and the `kept` columns are counted as `copies` instead of
+    multiplying the bills.
     """
-    born = parse_day_first("birth_date").alias("born")
-    births = customers.groupBy("customer_id", born).agg(F.count("*").alias("copies"))
+    births = customers.groupBy("customer_id", "birth_date", *kept).agg(F.count("*").alias("copies"))
     bills = read_table(spark, source, "billing").join(births, "customer_id")
-    return bills.withColumn("age", completed_years("born", "date"))
+    return bills.withColumn("age", completed_years("birth_date", "date"))
 
 
 def for_grouping_by_bill(spark: SparkSession, source: Source, billed: DataFrame) -> DataFrame:
@@ -117,19 +129,20 @@ def sales_per_product(
 def sales_per_bill(
     spark: SparkSession, source: Source, bills: DataFrame | None = None
 ) -> DataFrame:
-    """The headers that have sales, each with its `quantity` and `liters_sold`.
+    """The headers that have sales, each with its `quantity` and `cm3_sold`.
 
     For jobs that need no product column. Lines are summed per bill before they are shuffled.
     """
     bills = read_table(spark, source, "billing") if bills is None else bills
-    products = catalogue(spark, source).withColumn("listed", F.lit(True))
+    cm3 = in_cm3("liters")
+    products = catalogue(spark, source).withColumns({"listed": F.lit(True), "cm3": cm3})
     lines = fill_product(read_table(spark, source, "billing_detail"))
     joined = with_totals(
         bills,
         lines.join(broadcast_if_small(products), "product_id", "left"),
         "billing_id",
         F.sum(F.when(F.col("listed"), F.col("quantity"))).alias("quantity"),
-        F.sum(times_quantity("liters")).alias("liters_sold"),
+        F.sum(F.col("cm3") * F.col("quantity")).alias("cm3_sold"),
         (F.count("listed") > 0).alias("has_sales"),
         how="left",
     )

@@ -1,50 +1,68 @@
 """Faults that the data itself can settle or prove. Nothing is changed; the owners get a list."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bevmart.functions.dates import day_of, parse_day_first, parse_year_first
+from bevmart.functions.dates import (
+    DAY_FIRST,
+    YEAR_FIRST,
+    day_of,
+    parse_date,
+    parse_day_first,
+    parse_year_first,
+)
+from bevmart.functions.measures import CM3_PER_LITER
 from bevmart.functions.text import normalize, strip
 from bevmart.operators.frames import known
 from bevmart.operators.joins import lookup
 from bevmart.plans.dimensions import customer_rows
+from bevmart.plans.reports import report
+from bevmart.plans.sales import bills_by_age, sales_per_product
 from bevmart.sources.tables import Source, read_table, read_tables
 
 # What clerks type when a form insists on a birth date that they do not know.
 PLACEHOLDER_BIRTH = "1900-01-01"
 
+# Tried in this order after the feeds' own, so month-first applies only if day-first is impossible.
+REPAIR_LAYOUTS = (YEAR_FIRST, "d-M-yyyy", "d.M.yyyy", "M/d/yyyy")
+
+_FINDINGS = {"y": "year_first", "M": "month_first", "d": "other_separator"}
 
-def birth_date_repairs(spark: SparkSession, source: Source) -> DataFrame:
+
+def birth_date_repairs(
+    spark: SparkSession, source: Source, layouts: Sequence[str] = REPAIR_LAYOUTS
+) -> DataFrame:
     """Customer birth dates that are filled in but useless, with the true date where it is certain.
 
-    `finding` is `padded`, `year_first` or `month_first`, which come with a `repaired` date, or else
-    `placeholder` or `unreadable`. The age report counts most of these customers as aged 0.
+    `finding` is `padded`, `year_first`, `month_first` or `other_separator`, which come with a
+    `repaired_date`, or else `placeholder` or `unreadable`. The age report counts most of these
+    customers as aged 0; `age_report_with_repairs` does not.
     """
-    written = strip("birth_date")
-    readings = {
-        "padded": parse_day_first(written),
-        "year_first": parse_year_first(written),
-        "month_first": parse_day_first(F.regexp_replace(written, r"\A(\d+)/(\d+)", "$2/$1")),
-    }
-    repaired = F.coalesce(*readings.values())
-    is_placeholder = repaired == F.lit(PLACEHOLDER_BIRTH).cast("date")
-    finding = F.coalesce(
-        F.when(is_placeholder, "placeholder"),
-        *(F.when(reading.isNotNull(), name) for name, reading in readings.items()),
-        F.lit("unreadable"),
-    )
-    useless = (written != "") & (parse_day_first("birth_date").isNull() | is_placeholder)
-    return (
-        customer_rows(spark, source)
-        .where(useless)
-        .select(
-            "customer_type",
-            "customer_id",
-            "birth_date",
-            finding.alias("finding"),
-            F.when(~is_placeholder, repaired).alias("repaired"),
-        )
+    customers = customer_rows(spark, source).select("customer_type", "customer_id", "birth_date")
+    return known(customers.withColumns(_birth_date_repair(layouts)), "finding")
+
+
+def age_report_with_repairs(
+    spark: SparkSession, source: Source, layouts: Sequence[str] = REPAIR_LAYOUTS
+) -> DataFrame:
+    """Liters per beverage type and buyer's age, using the dates that `birth_date_repairs` recovers.
+
+    `liters_repaired` is the part of `liters_sold` that rests on such a date.
+    """
+    repaired = _birth_date_repair(layouts)["repaired_date"]
+    born = F.coalesce("repaired_date", parse_day_first("birth_date"))
+    customers = customer_rows(spark, source).withColumn("repaired_date", repaired)
+    customers = customers.withColumns(
+        {"birth_date": born, "repaired": F.isnotnull("repaired_date")}
     )
+    bills = bills_by_age(spark, source, customers, "repaired").fillna({"age": 0})
+    sold = sales_per_product(spark, source, ["age", "repaired"], bills)
+    sold = sold.withColumn("cm3_repaired", F.when(F.col("repaired"), F.col("cm3_sold")))
+    totals = report(sold, ["detail", "age"], ["cm3_sold", "cm3_repaired"])
+    liters = F.col("cm3_repaired") / CM3_PER_LITER
+    return totals.withColumn("liters_repaired", liters).drop("cm3_repaired")
 
 
 def region_label_repairs(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,3 +103,20 @@ def impossible_sale_dates(spark: SparkSession, source: Source) -> DataFrame:
         .where(day_of("date") < F.greatest("customer_born", "seller_hired"))
         .select("billing_id", "date", "customer_id", "customer_born", "employee_id", "seller_hired")
     )
+
+
+def _birth_date_repair(layouts: Sequence[str]) -> dict[str, Column]:
+    """`finding` and `repaired_date`, both null for a birth date that is sound or was left out."""
+    written = strip("birth_date")
+    day = parse_date(written, [DAY_FIRST, *layouts])
+    is_placeholder = day == F.lit(PLACEHOLDER_BIRTH).cast("date")
+    is_unusable = (written != "") & parse_day_first("birth_date").isNull()
+    cause = F.when(parse_day_first(written).isNotNull(), "padded")
+    for layout in layouts:
+        finding = _FINDINGS[next(letter for letter in layout if letter in _FINDINGS)]
+        cause = cause.when(parse_date(written, [layout]).isNotNull(), finding)
+    cause = cause.otherwise("unreadable")
+    return {
+        "finding": F.when(is_placeholder, "placeholder").when(is_unusable, cause),
+        "repaired_date": F.when(is_unusable & ~is_placeholder, day),
+    }

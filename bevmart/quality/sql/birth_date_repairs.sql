@@ -1,16 +1,3 @@
-WITH readings AS (
-    SELECT customer_type, customer_id, birth_date,
-           regexp_replace(birth_date, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS written,
-           CASE WHEN regexp_full_match(written, '\d\d?/\d\d?/\d{4}|\d{4}-\d\d?-\d\d?')
-                     AND written NOT LIKE '%0000%'
-                THEN try_strptime(written, ['%d/%m/%Y', '%Y-%m-%d', '%m/%d/%Y'])::DATE END AS day,
-           CASE WHEN day IS NULL THEN 'unreadable'
-                WHEN day = '1900-01-01' THEN 'placeholder'
-                WHEN written LIKE '%-%' THEN 'year_first'
-                WHEN try_strptime(written, '%d/%m/%Y') IS NULL THEN 'month_first'
-                WHEN written <> birth_date THEN 'padded' END AS finding
-    FROM feed_rows
-)
-SELECT customer_type, customer_id, birth_date, finding, nullif(day, '1900-01-01') AS repaired
-FROM readings
-WHERE written <> '' AND finding IS NOT NULL
+SELECT customer_type, customer_id, birth_date, finding, repaired_date
+FROM birth_readings
+WHERE finding IS NOT NULL

@@ -32,7 +32,17 @@ DELIVERED = {
     "employee_workbooks": "file_id bigint, exported_at timestamp_ntz, content binary",
 }
 
-SCHEMAS = OPERATIONAL | DELIVERED
+PARTNER = {
+    "promotions": (
+        "outlet_id bigint, region string, detail string, month date, discount decimal(4,2)"
+    ),
+    "outlet_sales": (
+        "outlet_id bigint, region string, month date, product_id bigint, quantity bigint, "
+        "amount decimal(12,2)"
+    ),
+}
+
+SCHEMAS = OPERATIONAL | DELIVERED | PARTNER
 
 
 def columns_of(table: str) -> tuple[str, ...]:

@@ -22,6 +22,10 @@ class Folder:
         """Whether there is a folder, and not a file or nothing, at the path."""
         return self._files.isDirectory(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._child(name))
+
     def names(self) -> list[str]:
         """Sorted names of the entries, without the hidden ones that Spark skips too."""
         return [entry.getPath().getName() for entry in self._entries()]

@@ -6,7 +6,8 @@ published last, lists the subfolders that now make up the table.
 """
 
 import json
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -19,6 +20,10 @@ from bevmart.storage.filesystem import Folder
 
 UNKNOWN = "unknown"
 
+# Once a partition has this many folders of one tier, they become one folder of the next tier. After
+# n appends it has on the order of log n folders, and each row has been copied that many times.
+FOLDERS_PER_TIER = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -47,9 +52,22 @@ def by_year(moment: str) -> Partitioning:
     return Partitioning("year", F.coalesce(F.year(moment).cast("string"), F.lit(UNKNOWN)))
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, for tables that have no time axis."""
-    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), buckets).cast("string"))
+def by_id_range(key: str, range_bits: int = 24, partitions: int = 1024) -> Partitioning:
+    """Ranges of ids, dealt in turn to a fixed number of partitions. Close ids touch few of them."""
+    number = F.pmod(F.shiftright(key, range_bits), F.lit(partitions))
+    return Partitioning("id_range", F.coalesce(number.cast("string"), F.lit(UNKNOWN)))
+
+
+class Transaction:
+    """Writes to several tables of one folder, which readers see all at once or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.id = uuid4().hex
+        self._commits = _commits(spark, folder)
+
+    def commit(self) -> None:
+        """Make all the writes visible."""
+        self._commits.publish_text(self.id, "")
 
 
 class Table:
@@ -61,6 +79,9 @@ class Table:
     `schema` is what reading returns before the first write; without it, that is an error.
     `rows_per_file` limits the size of the files, 0 meaning no limit. `clustered` saves the shuffle
     before a partitioned write, for callers whose tasks each hold only a few partitions anyway.
+
+    With `combine`, appended rows are partial results, such as sums or candidates for the newest
+    record. It reduces any set of them, and is applied on reading and whenever folders are merged.
     """
 
     def __init__(
@@ -71,89 +92,120 @@ class Table:
         schema: StructType | str | None = None,
         rows_per_file: int = 0,
         clustered: bool = False,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        transaction: Transaction | None = None,
     ):
         self.spark = spark
-        self.path = str(path)
+        self.path = str(path).rstrip("/")
         self.partitioning = partitioning
         self._schema = schema
         self._rows_per_file = rows_per_file
         self._clustered = clustered
+        self._combine = combine
+        self._transaction = transaction and transaction.id
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._written_here: set[str] = set()
 
+    def version(self) -> int:
+        """A number that rises with every finished write; 0 before the first."""
+        return self._latest()["number"]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._latest()["number"] > 0
+        return self.version() > 0
+
+    def tag(self) -> str | None:
+        """The tag of the latest finished write."""
+        return self._latest()["tag"]
 
     def has(self, tag: str) -> bool:
         """Whether the latest finished write carried this tag."""
-        return self._latest()["tag"] == tag
+        return self.tag() == tag
 
     def folders(self) -> list[str]:
-        """The subfolders that hold the current rows. All others are left over from earlier."""
+        """The subfolders that hold the current rows."""
         return self._latest()["folders"]
 
+    def leftovers(self) -> list[str]:
+        """The paths of all other subfolders, which may go once no job is using the table."""
+        current, found = set(self.folders()), []
+        for name in set(Folder(self.spark, self.path).names()) - current:
+            if any(folder.startswith(f"{name}/") for folder in current):
+                partitions = Folder(self.spark, f"{self.path}/{name}").names()
+                found += {f"{name}/{partition}" for partition in partitions} - current
+            else:
+                found.append(name)
+        return sorted(f"{self.path}/{folder}" for folder in found)
+
+    def changed_since(self, version: int) -> set[str]:
+        """The partitions that have been written or emptied after an earlier version."""
+        return set(map(_partition, set(self._version(version)["folders"]) ^ set(self.folders())))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
         version = self._latest()
-        schema = StructType.fromJson(version["schema"]) if version["number"] else self._schema
-        if schema is None:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in version["folders"]
-            if partitions is None or _partition(folder) in partitions
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(version, _folders_of(version, partitions))
 
     def write(self, rows: DataFrame, tag: str | None = None) -> "Table":
         """Replace all rows."""
-        return self._commit(rows, None, tag)
+        return self.rewrite(None, rows, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "Table":
         """Add rows."""
-        return self._commit(rows, (), tag)
+        return self.rewrite((), rows, tag)
 
     def rewrite(
-        self, partitions: Collection[str], rows: DataFrame, tag: str | None = None
+        self, partitions: Collection[str] | None, rows: DataFrame, tag: str | None = None
     ) -> "Table":
-        """Replace the named partitions by these rows; no other partition's files are touched."""
-        return self._commit(rows, partitions, tag)
+        """Drop the named partitions and add these rows; all other rows stay."""
+        before = self._latest()
+        if tag is None or tag != before["tag"]:
+            self._merge_full_tiers(self._commit(before, _folders_of(before, partitions), rows, tag))
+        return self
 
     def compact(self) -> "Table":
-        """Gather the folders that many appends have left into one write. The tag stays."""
-        return self._commit(self.read(), None, self._latest()["tag"], repeatable=True)
+        """Gather all folders into one write. The tag stays."""
+        before = self._latest()
+        self._commit(before, before["folders"], self.read(), before["tag"])
+        return self
 
-    def _latest(self) -> dict:
-        name = self._versions.last_name()
-        if name is None:
+    def _version(self, number: int) -> dict:
+        if number == 0:
             return {"number": 0, "tag": None, "folders": []}
-        return json.loads(self._versions.read_text(name))
+        return json.loads(self._versions.read_text(f"{number:012d}.json"))
+
+    def _last_number(self) -> int:
+        return int((self._versions.last_name() or "0").removesuffix(".json"))
+
+    def _latest(self) -> dict:
+        version = self._version(self._last_number())
+        while (transaction := version.get("transaction")) not in (None, self._transaction):
+            if _commits(self.spark, self.path.rpartition("/")[0]).has(transaction):
+                break
+            version = self._version(version["previous"])
+        return version
+
+    def _read(self, version: dict, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(version["schema"]) if version["number"] else self._schema
+        if schema is None:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self._combine(rows) if self._combine else rows
 
     def _commit(
-        self,
-        rows: DataFrame,
-        replaced: Collection[str] | None,
-        tag: str | None,
-        repeatable: bool = False,
-    ) -> "Table":
-        before = self._latest()
-        if tag is not None and tag == before["tag"] and not repeatable:
-            return self
-        number = before["number"] + 1
-        added = self._write_files(rows, f"write-{number:06d}-{uuid4().hex[:8]}")
-        kept = [
-            folder
-            for folder in before["folders"]
-            if replaced is not None and _partition(folder) not in replaced
-        ]
+        self, before: dict, dropped: list[str], rows: DataFrame, tag: str | None, tier: int = 0
+    ) -> dict:
+        number = self._last_number() + 1
+        added = self._write_files(rows, f"write-{number:06d}-{uuid4().hex[:8]}-tier{tier}")
         version = {
             "number": number,
+            "previous": before["number"],
+            "transaction": self._transaction,
             "tag": tag,
             "schema": rows.schema.jsonValue(),
-            "folders": kept + added,
+            "folders": sorted(set(before["folders"]) - set(dropped)) + added,
         }
         self._versions.publish_text(f"{number:012d}.json", json.dumps(version))
 
@@ -161,7 +213,18 @@ class Table:
         for folder in self._written_here - set(before["folders"]):
             Folder(self.spark, self.path).remove(folder)
         self._written_here = self._written_here & set(before["folders"]) | set(added)
-        return self
+        return version
+
+    def _merge_full_tiers(self, version: dict) -> None:
+        tiers = defaultdict(list)
+        for folder in version["folders"]:
+            tiers[_tier(folder), _partition(folder)].append(folder)
+        full = [name for tier in tiers.values() if len(tier) >= FOLDERS_PER_TIER for name in tier]
+        if full:
+            lowest = min(map(_tier, full))
+            merged = [folder for folder in full if _tier(folder) == lowest]
+            rows = self._read(version, merged)
+            self._merge_full_tiers(self._commit(version, merged, rows, version["tag"], lowest + 1))
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         path, options = f"{self.path}/{folder}", {"maxRecordsPerFile": self._rows_per_file}
@@ -177,5 +240,18 @@ class Table:
         return [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
 
 
+def _commits(spark: SparkSession, folder: str) -> Folder:
+    return Folder(spark, f"{folder}/_commits")
+
+
+def _folders_of(version: dict, partitions: Collection[str] | None) -> list[str]:
+    folders = version["folders"]
+    return [folder for folder in folders if partitions is None or _partition(folder) in partitions]
+
+
 def _partition(folder: str) -> str:
     return folder.partition("=")[2]
+
+
+def _tier(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-tier")[2] or 0)

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Bills are booked up to months late and none may be lost, so no watermark could ever expire a state
-store. These jobs keep their state in partitioned tables instead, and each batch reads and rewrites
-only the partitions that it touches. Every write is tagged with its batch, so a batch that Spark
-repeats after a stop is applied once. To resume a job, run it again with the same output folder.
+store. These jobs keep their state in stored tables instead. A batch appends its own rows or partial
+results, or rewrites a few small partitions, so its cost follows its own size and not the table's.
+Every write is tagged with its batch, so a batch that Spark repeats after a stop is applied once. To
+resume a job, or just to get its current result, run it again with the same output folder.
 """

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from bevmart.operators.frames import known, stack, stack_tagged
 from bevmart.operators.joins import attach, left_join, without_match
 from bevmart.operators.sizes import possible_matches
+from bevmart.plans.corrections import stored_near
 from bevmart.sources.schemas import SCHEMAS, columns_of
 from bevmart.sources.tables import Source
-from bevmart.storage.table import Partitioning, by_month
+from bevmart.storage.table import Partitioning, by_id_range, by_month
 from bevmart.streaming.runner import Pace, StreamJob
 
 
@@ -17,8 +18,8 @@ def stream_distinct_bills(
 ) -> DataFrame:
     """Append each distinct bill header once, however long after the first a copy of it arrives.
 
-    A copy has its original's date, so only the months in a batch are searched. Headers without an
-    id or a date go to the table `quarantined`.
+    A copy has its original's date and id, so only the months in a batch are searched, and only for
+    its ids. Headers without an id or a date go to the table `quarantined`.
     """
     job = StreamJob(spark, "stream_distinct_bills", output, pace)
     landed = job.table("bills", SCHEMAS["billing"], by_month("date"))
@@ -28,8 +29,9 @@ def stream_distinct_bills(
     def land(batch: DataFrame, tag: str) -> None:
         bills = batch.where(usable)
         same_months = landed.read(landed.partitioning.values_in(bills))
+        same_ids = possible_matches(same_months, bills, "billing_id")
         # As one struct, rows are compared with null equal to null, and are shuffled only once.
-        arrived, stored = (rows.select(F.struct("*").alias("row")) for rows in (bills, same_months))
+        arrived, stored = (rows.select(F.struct("*").alias("row")) for rows in (bills, same_ids))
         landed.append(arrived.distinct().join(stored, "row", "left_anti").select("row.*"), tag)
         quarantined.append(batch.where(~usable), tag)
 
@@ -42,32 +44,37 @@ def stream_bill_line_join(
 ) -> DataFrame:
     """Join a stream of headers to a stream of lines, whichever comes first and by however much.
 
-    Matches are only ever appended. Bills still waiting for a line lie in a small partition of their
-    own, which is replaced in the same write, so the table is a true left join after every batch.
+    Headers, lines and result are all stored by range of bill id, and a batch opens only the ranges
+    of its own ids. Matches are only ever appended. A range's bills that still wait for a line lie
+    in a small partition of their own, which is replaced in the same write, so the table is a true
+    left join after every batch.
     """
     job = StreamJob(spark, "stream_bill_line_join", output, pace)
-    inputs = {name: job.table(name, SCHEMAS[name]) for name in ("billing", "billing_detail")}
+    ranges, streamed = by_id_range("billing_id"), ("billing", "billing_detail")
+    inputs = {name: job.table(name, SCHEMAS[name], ranges) for name in streamed}
+    state = F.when(F.col("waiting"), "waiting-").otherwise("final-")
     joined = job.table(
         "bill_lines",
         f"{SCHEMAS['billing']}, product_id bigint, quantity bigint, waiting boolean",
-        Partitioning("state", F.when(F.col("waiting"), "waiting").otherwise("final")),
-        clustered=True,
+        Partitioning("state", F.concat(state, ranges.value)),
     )
 
     def match(batch: DataFrame, tag: str) -> None:
         new = [batch.where(F.col("table") == name).select(*columns_of(name)) for name in inputs]
         new_bills, new_lines = new
-        old_bills = possible_matches(inputs["billing"].read(), new_lines, "billing_id")
-        old_lines = possible_matches(inputs["billing_detail"].read(), new_bills, "billing_id")
+        reached = ranges.values_in(known(new_lines, "billing_id"))
+        waiting = [f"waiting-{number}" for number in reached]
+        old_bills = possible_matches(inputs["billing"].read(reached), new_lines, "billing_id")
+        old_lines = stored_near(inputs["billing_detail"], new_bills)
         lines = stack([old_lines, new_lines]).withColumn("waiting", F.lit(False))
         may_get_lines = F.coalesce("waiting", F.isnotnull("billing_id"))
         rows = [
             left_join(new_bills, lines, "billing_id").withColumn("waiting", may_get_lines),
             attach(old_bills, new_lines, "billing_id"),
-            without_match(joined.read(["waiting"]), new_lines, "billing_id"),
+            without_match(joined.read(waiting), new_lines, "billing_id"),
         ]
         # The result comes first: if the batch is repeated, it must not meet its own rows.
-        joined.rewrite(["waiting"], stack(rows), tag)
+        joined.rewrite(waiting, stack(rows), tag)
         for table, arrived in zip(inputs.values(), new):
             table.append(known(arrived, "billing_id"), tag)
 

@@ -1,11 +1,12 @@
 """Customers' records and visits, kept current from streams."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bevmart.functions.dates import year_month
 from bevmart.operators.aggregates import newest
-from bevmart.operators.frames import known, stack
+from bevmart.operators.frames import known
 from bevmart.operators.sizes import spread
 from bevmart.plans.deliveries import (
     CUSTOMER_ATTRIBUTES,
@@ -16,39 +17,37 @@ from bevmart.plans.deliveries import (
 from bevmart.sources.files import readable
 from bevmart.sources.tables import Source
 from bevmart.storage.scratch import materialize
-from bevmart.storage.table import Partitioning, by_hash, by_month
 from bevmart.streaming.runner import Pace, StreamJob
 
 _VISITOR = ("customer_id", "branch_id")
-_BETWEEN_MONTHS = "between"
 
 
 def stream_customer_files(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    buckets: int = 16,
-    pace: Pace = Pace(),
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the newest record of every customer of each feed as XML files arrive.
 
     Newest means exported last, so a file that is delivered late overwrites nothing more recent.
-    Malformed files and records without an id go to the table `quarantined`.
+    A batch appends its own newest records; older ones drop out on reading and when folders are
+    merged. Malformed files and records without an id go to the table `quarantined`.
     """
-    job = StreamJob(spark, "stream_customer_files", output, pace, buckets=buckets)
+    job = StreamJob(spark, "stream_customer_files", output, pace)
     attributes = ", ".join(f"{name} string" for name in CUSTOMER_ATTRIBUTES)
+
+    def newest_records(records: DataFrame) -> DataFrame:
+        kept = records.select("feed", "customer_id", *CUSTOMER_ATTRIBUTES, "file_id", "exported_at")
+        return newest(kept, ["feed", "customer_id"], DELIVERY_ORDER)
+
     customers = job.table(
         "customers",
         f"feed string, customer_id bigint, {attributes}, file_id bigint, exported_at timestamp_ntz",
-        by_hash("customer_id", buckets),
+        combine=newest_records,
     )
     quarantined = job.table("quarantined", "file_id bigint, problem string, raw string")
 
     def upsert_files(files: DataFrame, tag: str) -> None:
         parsed = materialize(parse_customer_files(spread(files)))
-        touched = customers.partitioning.values_in(readable(parsed))
-        records = stack([customers.read(touched), readable(parsed)])
-        customers.rewrite(touched, newest(records, ["feed", "customer_id"], DELIVERY_ORDER), tag)
+        customers.append(newest_records(readable(parsed)), tag)
         quarantined.append(rejects(parsed), tag)
 
     job.run(job.arrivals(source, "customer_files"), upsert_files)
@@ -64,17 +63,16 @@ def stream_customer_visits(
 ) -> DataFrame:
     """Group a customer's bills at one branch into visits, which end after a longer gap.
 
-    A late bill can extend a stored visit or join two of them. Visits are stored by month; the few
-    within reach of a month's end share one extra partition, which every batch looks at.
+    A batch appends the visits among its own bills. A late bill can extend an earlier visit or join
+    two of them, which happens on reading and when folders are merged.
     """
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    first, last = year_month(F.col("visit_start") - gap), year_month(F.col("visit_end") + gap)
+    join_spans = partial(_join_spans, gap=F.make_dt_interval(mins=F.lit(gap_minutes)))
     job = StreamJob(spark, "stream_customer_visits", output, pace, gap_minutes=gap_minutes)
     visits = job.table(
         "visits",
         "customer_id bigint, branch_id bigint, visit_start timestamp_ntz, "
         "visit_end timestamp_ntz, bills bigint",
-        Partitioning("year_month", F.when(first == last, first).otherwise(_BETWEEN_MONTHS)),
+        combine=join_spans,
     )
 
     def add_bills(batch: DataFrame, tag: str) -> None:
@@ -86,8 +84,7 @@ def stream_customer_visits(
             F.max("date").alias("visit_end"),
             F.count("*").alias("bills"),
         )
-        months = by_month("date").values_in(bills) | {_BETWEEN_MONTHS}
-        visits.rewrite(months, _join_spans(stack([visits.read(months), spans]), gap), tag)
+        visits.append(join_spans(spans), tag)
 
     job.run(job.arrivals(source, "billing"), add_bills)
     return visits.read()

@@ -5,10 +5,11 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bevmart.sources.schemas import SCHEMAS
-from bevmart.sources.tables import Source, is_parquet, locate, read_table
+from bevmart.sources.tables import Source, SourceError, is_parquet, locate, read_table
 from bevmart.storage.filesystem import Folder
 from bevmart.storage.scratch import output_folder
 from bevmart.storage.table import Partitioning, Table
@@ -51,23 +52,23 @@ class StreamJob:
         name: str,
         schema: str,
         partitioning: Partitioning | None = None,
-        clustered: bool = False,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Table:
         """One of the job's tables, which reads as empty until its first write."""
-        path = f"{self._folder}/{name}"
-        return Table(self._spark, path, partitioning, schema, clustered=clustered)
+        return Table(self._spark, f"{self._folder}/{name}", partitioning, schema, combine=combine)
 
     def arrivals(self, source: Source, table: str) -> DataFrame:
         """An input table as a stream with its declared schema.
 
         A streaming DataFrame is taken as it is, and a Parquet folder is watched for new files.
-        Anything else is a finished export, which is cut into files once and then streamed.
+        Anything else is a finished export, which is cut into files once and then streamed; a later
+        run with other rows in it is a `SourceError`.
         """
         location, rows = locate(source, table), read_table(self._spark, source, table)
         if rows.isStreaming:
             return rows
         if not (is_parquet(location) and Folder(self._spark, location).exists()):
-            location = self._cut_into_files(rows, f"{self._folder}/arrived_{table}")
+            location = self._cut_into_files(rows, table)
         files = math.ceil(Folder(self._spark, location).count() / self._pace.batches)
         limit = self._pace.max_files_per_batch
         # By default Spark would skip a late file that is dated a week before the newest one.
@@ -88,10 +89,21 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _cut_into_files(self, rows: DataFrame, path: str) -> str:
-        pieces = Table(self._spark, path)
+    def _cut_into_files(self, rows: DataFrame, table: str) -> str:
+        count, digest = rows.agg(F.count("*"), F.sum(_row_hash().cast("decimal(28,0)"))).first()
+        path, content = f"{self._folder}/arrived_{table}", f"{count} rows, digest {digest}"
+        pieces = Table(self._spark, path, rows_per_file=math.ceil(count / self._pace.batches))
         if not pieces.exists():
-            share = math.ceil(rows.count() / self._pace.batches)
-            Table(self._spark, path, rows_per_file=share).write(rows)
+            pieces.write(rows, content)
             Folder(self._spark, f"{path}/{pieces.folders()[0]}").date_in_name_order()
+        elif not pieces.has(content):
+            raise SourceError(
+                f"{table} has changed since {self._folder} took it in. Use a new output folder, "
+                "or deliver it as a Parquet folder to which files are added"
+            )
         return f"{path}/{pieces.folders()[0]}"
+
+
+def _row_hash() -> Column:
+    """Hashing the row as text tells which of two columns is null; hashing the columns does not."""
+    return F.xxhash64(F.struct("*").cast("string"))

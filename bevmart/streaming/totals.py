@@ -1,5 +1,7 @@
 """Totals and rankings that follow the bills as they arrive or change."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,31 +14,35 @@ from bevmart.plans.corrections import apply_changes, latest_changes, new_headers
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.pricing import priced_lines
 from bevmart.plans.reports import ENERGY_DRINK, lines_of_beverage
-from bevmart.plans.sales import sales_per_bill, sales_per_product
+from bevmart.plans.sales import in_liters, sales_per_bill, sales_per_product
 from bevmart.sources.schemas import SCHEMAS
 from bevmart.sources.tables import Source, read_table, read_tables, with_tables
 from bevmart.storage.scratch import materialize
-from bevmart.storage.table import by_month, by_year
+from bevmart.storage.table import by_id_range, by_year
 from bevmart.streaming.runner import Pace, StreamJob
 
 
 def stream_daily_customer_sales(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep units and liters per day and customer current as bills arrive, however late."""
-    keys, measures = ["date", "customer_id"], ["quantity", "liters_sold"]
+    """Keep units and liters per day and customer current as bills arrive, however late.
+
+    A batch appends its own sums, so a late bill costs one row. That row is added to its day's
+    earlier ones on reading and when folders are merged.
+    """
+    keys, measures = ["date", "customer_id"], ["quantity", "cm3_sold"]
     job = StreamJob(spark, "stream_daily_customer_sales", output, pace)
-    schema = "date date, customer_id bigint, quantity bigint, liters_sold decimal(38,9)"
-    totals = job.table("totals", schema, by_month("date"))
+    schema = "date date, customer_id bigint, quantity bigint, cm3_sold double"
+    add_up = partial(sum_by, keys=keys, measures=measures)
+    totals = job.table("totals", schema, combine=add_up)
 
     def add_bills(batch: DataFrame, tag: str) -> None:
         bills = known(batch, *keys).withColumn("date", day_of("date"))
         sold = sales_per_bill(spark, _narrowed(spark, source, "billing_detail", bills), bills)
-        months = totals.partitioning.values_in(bills)
-        totals.rewrite(months, sum_by(stack([totals.read(months), sold]), keys, measures), tag)
+        totals.append(add_up(sold), tag)
 
     job.run(job.arrivals(source, "billing"), add_bills)
-    return as_doubles(totals.read())
+    return in_liters(totals.read())
 
 
 def stream_beverage_revenue(
@@ -115,8 +121,9 @@ def stream_region_totals_with_changes(
     bills, lines = read_tables(spark, source, "billing", "billing_detail")
     job = StreamJob(spark, "stream_region_totals_with_changes", output, pace)
     totals = job.table("totals", "region string, month date, bills bigint, quantity bigint")
-    units = job.table("units_per_bill", "billing_id bigint, quantity bigint")
-    seen = job.table("changes_seen", SCHEMAS["billing_changes"])
+    ranges = by_id_range("billing_id")
+    units = job.table("units_per_bill", "billing_id bigint, quantity bigint", ranges)
+    seen = job.table("changes_seen", SCHEMAS["billing_changes"], ranges)
 
     def contributions(signed_headers: DataFrame, their_units: DataFrame) -> DataFrame:
         return signed_headers.join(their_units, "billing_id", "left").withColumns(
@@ -125,10 +132,11 @@ def stream_region_totals_with_changes(
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
         latest = materialize(latest_changes(batch))
+        reached = ranges.values_in(latest)
         # These may also hold bills that the batch leaves alone; such a bill's moves cancel out.
         earlier, original, their_units = (
             possible_matches(rows, latest, "billing_id")
-            for rows in (seen.read(), bills, units.read())
+            for rows in (seen.read(reached), bills, units.read(reached))
         )
         original = with_match(original, latest, "billing_id")
         before = apply_changes(original, latest_changes(earlier)).withColumn("bills", F.lit(-1))

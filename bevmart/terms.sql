@@ -11,7 +11,7 @@ catalogue AS NOT MATERIALIZED (
            CASE WHEN package LIKE '%can%' THEN 'Can'
                 WHEN package IS NOT NULL THEN 'Bottle' END AS package,
            CASE WHEN regexp_full_match(split_part(package, ' ', 1), '\d+(\.\d+)?')
-                THEN TRY_CAST(split_part(package, ' ', 1) AS DECIMAL(15, 6))
+                THEN TRY_CAST(split_part(package, ' ', 1) AS DECIMAL(24, 9))
                      * CASE split_part(package, ' ', 2) WHEN 'Liter' THEN 1.0
                                                         WHEN 'cm3' THEN 0.001 END
            END AS liters
@@ -31,6 +31,27 @@ customers AS NOT MATERIALIZED (
              THEN try_strptime(birth_date, '%d/%m/%Y')::DATE END AS birth_date)
     FROM feed_rows
 ),
+birth_readings AS NOT MATERIALIZED (
+    SELECT customer_type, customer_id, birth_date,
+           regexp_replace(birth_date, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS written,
+           CASE WHEN regexp_full_match(written, '\d\d?[/.-]\d\d?[/.-]\d{4}|\d{4}-\d\d?-\d\d?')
+                     AND written NOT LIKE '%0000%'
+                THEN CASE WHEN regexp_matches(written, '^\d{4}')
+                          THEN try_strptime(written, '%Y-%m-%d')
+                          ELSE try_strptime(written, ['%d/%m/%Y', '%d-%m-%Y', '%d.%m.%Y',
+                                                      '%m/%d/%Y']) END::DATE END AS day,
+           CASE WHEN written = birth_date AND try_strptime(written, '%d/%m/%Y') IS NOT NULL
+                THEN day END AS as_written,
+           CASE WHEN as_written IS NULL THEN nullif(day, '1900-01-01') END AS repaired_date,
+           CASE WHEN day = '1900-01-01' THEN 'placeholder'
+                WHEN as_written IS NOT NULL OR coalesce(written, '') = '' THEN NULL
+                WHEN day IS NULL THEN 'unreadable'
+                WHEN regexp_matches(written, '^\d{4}') THEN 'year_first'
+                WHEN written NOT LIKE '%/%' THEN 'other_separator'
+                WHEN try_strptime(written, '%d/%m/%Y') IS NULL THEN 'month_first'
+                ELSE 'padded' END AS finding
+    FROM feed_rows
+),
 staff AS NOT MATERIALIZED (
     SELECT *,
            CASE WHEN regexp_full_match(birth_date, '\d{4}-\d\d?-\d\d?') AND birth_date > '0001'

@@ -35,6 +35,9 @@ TIMES = [
     "2009-12-31 23:59:59",
     "2010-01-01 00:00:00",
 ]
+OUTLETS = [*range(1, 10), HUGE]
+MONTHS = ["2009-01-01", "2008-12-01", "2009-01-20", "2009-02-01", "2009-04-01"]
+AMOUNTS = ["1.10", "-1.10", "0.00", "7.25"]
 EXPORTS = ["2010-01-04 00:00", "2010-01-05 08:00", "2010-01-06 00:00", "2010-01-09 12:00"]
 NAMES = ["Ána Núñez", " ÁNA  núñez", "Ana Nunez", "Ána Núñes", "Ána", "", " ", "Иван", "иваны", "x"]
 BIRTHS = ["29/02/1980", "29/2/1980", "1/3/1980", "31/02/1975", "01/01/1900", "1/1/2009", "5/5/2012"]
@@ -48,7 +51,7 @@ PACKAGES += ["Liter", "5 Liter jerrycan", "1 Liter\n", "1. Liter", "0.1 Liter",
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for all twelve input tables."""
+    """Rows for all input tables."""
     chance = random.Random(seed)
 
     def rows(count: int, *columns: Sequence) -> list[tuple]:
@@ -99,4 +102,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "customer_files": files(16, ["Retail", "Wholesale"], xml),
         "delimited_files": files(10, ["products", "regions"], text),
         "employee_workbooks": [(number, at, content) for number, _, at, content in workbooks],
+        "promotions": rows(14, OUTLETS, REGIONS[:2], DETAILS[::3], MONTHS, ["0.20", "0.05"]),
+        "outlet_sales": [
+            report
+            for report in rows(900, OUTLETS, REGIONS[:2], MONTHS, PRODUCTS, [1, 0], AMOUNTS)
+            if None not in (*report[:4], report[5])
+        ],
     }

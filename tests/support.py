@@ -25,6 +25,8 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
+    "date": pa.date32(),
+    "decimal(4,2)": pa.decimal128(4, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
 }
 
@@ -116,6 +118,11 @@ def final_plan(frame: DataFrame) -> str:
     return plan.rpartition("== Initial Plan ==")[0] or plan
 
 
+def stored_files(folder: Path) -> set[Path]:
+    """Every Parquet file below a folder."""
+    return set(folder.rglob("*.parquet"))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

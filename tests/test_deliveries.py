@@ -4,12 +4,22 @@ import re
 from collections import defaultdict
 from itertools import groupby
 
+import pytest
+
 from bevmart.definitions import definition_of
 from bevmart.plans import deliveries, dimensions, reports, upserts
 from bevmart.storage.table import Table
 from tests import by_hand
-from tests.documents import customer_xml
-from tests.support import assert_same_rows, bag, run_sql, select, tuples, write_source
+from tests.documents import customer_xml, xlsx_of
+from tests.support import (
+    assert_same_rows,
+    bag,
+    run_sql,
+    select,
+    stored_files,
+    tuples,
+    write_source,
+)
 
 
 def quarantined_files(spark, table):
@@ -137,6 +147,29 @@ def test_employee_upsert(spark, source, tmp_path):
     assert bag(upserts.employee_upsert(spark, source)) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "job", [upserts.customer_upsert, upserts.product_upsert, upserts.employee_upsert]
+)
+def test_late_file_in_a_later_run_overwrites_nothing_newer(spark, tmp_path, job):
+    def deliver(file_id: int, at: str, names: dict[int, str]) -> list[tuple]:
+        xml = customer_xml(*({"customer_id": id, "full_name": name} for id, name in names.items()))
+        text = "\n".join(f"{id}|{name}|1 Liter" for id, name in names.items())
+        source = write_source(
+            tmp_path / f"in{file_id}",
+            customer_files=[(file_id, "Retail", at, xml)],
+            delimited_files=[(file_id, "products", at, text)],
+            employee_workbooks=[(file_id, at, xlsx_of(names.items()))],
+        )
+        return tuples(job(spark, source, tmp_path / "out"))
+
+    deliver(1, "2010-01-20", {1: "newer"})
+    rows = deliver(2, "2010-01-05", {1: "older", 2: "only"})
+    assert set().union(*rows) & {"newer", "older", "only"} == {"newer", "only"}
+    files = stored_files(tmp_path / "out")
+    assert bag(deliver(3, "2010-01-04", {1: "oldest", 2: "oldest"})) == bag(rows)
+    assert stored_files(tmp_path / "out") == files
+
+
 def test_customer_history(spark, source, many_partitions):
     exports = defaultdict(dict)
     oldest_first = sorted(by_hand.customers(source), key=by_hand.nulls_lowest)

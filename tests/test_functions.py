@@ -2,7 +2,6 @@
 
 import sys
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,9 +43,11 @@ CASES = {
     },
     measures.package_kind: {"5 Liter jerrycan": "Can", "500 cm3 Can": "Bottle", "": "Bottle"},
     measures.package_liters: {
-        "1.5 Liter": Decimal("1.5"),
-        "187.5 cm3 glass": Decimal("0.1875"),
-        "1 Liter ": Decimal(1),
+        "1.5 Liter": 1.5,
+        "187.5 cm3 glass": 0.1875,
+        "1 Liter ": 1.0,
+        "1000000000 Liter": 1e9,
+        "0.0000004 cm3": 4e-10,
         "1 Liter\t": None,
         " 1 Liter": None,
         "2  Liter": None,
@@ -98,3 +99,18 @@ def test_times_do_not_depend_on_the_session_time_zone(spark, configure):
     columns = [dates.seconds_between(before, skipped), dates.year_month(month_end)]
     row = spark.range(1).select(*columns, dates.week_start(skipped)).first()
     assert tuple(row) == (3599, "2009-03", date(2009, 3, 2))
+
+
+def test_first_layout_that_names_a_real_day_counts(spark):
+    layouts = ["d.M.yyyy", "d-M-yyyy", "M-d-yyyy"]
+    expected = {"9.3.1970": date(1970, 3, 9), "09-03-1970": date(1970, 3, 9), "9x3x1970": None}
+    expected |= {"03-29-1970": date(1970, 3, 29), "9/3/1970": None}
+    values = spark.createDataFrame([(value,) for value in expected], "value string")
+    assert dict(values.select("value", dates.parse_date("value", layouts)).collect()) == expected
+    with pytest.raises(ValueError, match="layout"):
+        dates.parse_date("value", ["dd/MM/yy"])
+
+
+def test_volumes_written_in_whole_cm3_are_whole(spark):
+    written = spark.range(5_000).select("id", (F.col("id") / 1000).alias("liters"))
+    assert written.where(measures.in_cm3("liters") != F.col("id")).isEmpty()

@@ -5,12 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from bevmart.definitions import definition_of
+from bevmart.functions.dates import BIRTH_LAYOUTS
 from bevmart.jobs import JOBS
 from bevmart.plans.dimensions import dim_customer, dim_customer_full, dim_product
 from bevmart.plans.facts import fact_sales
-from bevmart.plans.mart import FACTS, sales_mart_build
+from bevmart.plans.mart import FACTS, fact_rows, sales_mart_build
 from bevmart.sources.schemas import columns_of
 from bevmart.sources.tables import SourceError, read_table, with_tables
+from bevmart.storage.scratch import workspace
 from bevmart.storage.table import Table
 from tests.documents import customer_xml, xlsx_of
 from tests.support import (
@@ -18,6 +20,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     bag,
+    final_plan,
     run_sql,
     sales_database,
     stopping_at,
@@ -52,6 +55,29 @@ def test_stopped_build_resumes_and_changed_input_rebuilds(spark, tmp_path):
     assert ("dim_region", 0, None) in bag(sales_mart_build(spark, source, mart))
 
 
+@pytest.mark.parametrize("carried", [True, False])
+def test_facts_need_no_shuffle_after_staging_unless_an_id_floods_a_dimension(
+    spark, awkward, configure, monkeypatch, carried
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("bevmart.plans.mart.has_hot_key", lambda *arguments: not carried)
+    names = ("dim_customer_full", "dim_product", "dim_employee")
+    dims = {name: JOBS[name](spark, awkward) for name in names}
+    with workspace(spark) as scratch:
+        for name, rows in fact_rows(spark, awkward, dims, BIRTH_LAYOUTS, scratch).items():
+            joins_people = not carried and name.endswith(("customer", "employee"))
+            assert ("Exchange hashpartitioning" in final_plan(rows)) == joins_people
+            assert_same_rows(rows, run_sql(awkward, definition_of(JOBS[name])))
+
+
+def test_resuming_for_a_report_alone_joins_nothing(spark, tmp_path, monkeypatch):
+    source = write_source(tmp_path / "in", **TABLES)
+    with stopping_at("liters_by_beverage_age"), pytest.raises(Stopped):
+        sales_mart_build(spark, source, tmp_path)
+    monkeypatch.delattr("bevmart.plans.mart.fact_rows")
+    assert bag(sales_mart_build(spark, source, tmp_path)) == bag(MART)
+
+
 def test_build_from_a_dataframe_is_resumed_under_the_same_load_id(spark, empty, tmp_path):
     source = with_tables(empty, prices=read_table(spark, empty, "prices"))
     sales_mart_build(spark, source, tmp_path, load_id="monday")

@@ -1,6 +1,7 @@
 """Stored tables stay whole, and scratch data goes where the cluster says."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bevmart.operators.aggregates import sum_by
 from bevmart.storage.scratch import output_folder, shared_folder, workspace
-from bevmart.storage.table import Table, by_month
+from bevmart.storage.table import Table, Transaction, by_month
 from tests.support import bag
 
 JANUARY, FEBRUARY = date(2009, 1, 5), date(2009, 2, 5)
@@ -56,6 +58,43 @@ def test_compaction_keeps_the_rows_and_the_tag(spark, table):
     assert table.has("second") and table.read().count() == 2
 
 
+def test_appends_are_merged_tier_by_tier_and_combined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bevmart.storage.table.FOLDERS_PER_TIER", 2)
+    add_up = partial(sum_by, keys=["day"], measures=["n"])
+    table = Table(spark, tmp_path, by_month("day"), combine=add_up)
+    (february,) = table.append(rows(spark, (FEBRUARY, 1))).folders()
+    for number in range(1, 7):
+        table.append(rows(spark, (JANUARY, 1)), f"batch-{number}")
+        assert len(table.folders()) == 1 + number.bit_count() and table.has(f"batch-{number}")
+    assert bag(table.read()) == bag([(JANUARY, 6), (FEBRUARY, 1)])
+    assert february in table.folders()
+
+
+def test_writes_of_a_transaction_appear_together_or_never(spark, tmp_path):
+    def values() -> list[int]:
+        return [Table(spark, tmp_path / name).read().first().n for name in "ab"]
+
+    def write(value: int, names: str, transaction: Transaction | None) -> None:
+        for name in names:
+            table = Table(spark, tmp_path / name, transaction=transaction)
+            assert table.write(rows(spark, (JANUARY, value))).read().first().n == value
+
+    write(1, "ab", None)
+    write(2, "ab", Transaction(spark, tmp_path))
+    write(3, "a", later := Transaction(spark, tmp_path))
+    assert values() == [1, 1]
+    later.commit()
+    assert values() == [3, 1]
+
+
+def test_leftovers_are_listed_but_not_removed(spark, table):
+    table.write(rows(spark, (JANUARY, 1), (FEBRUARY, 2)))
+    january, _ = table.folders()
+    Table(spark, table.path, table.partitioning).rewrite(["2009-01"], rows(spark, (JANUARY, 3)))
+    assert table.leftovers() == [f"{table.path}/{january}"]
+    assert Path(table.path, january).exists()
+
+
 def test_unwritten_table_is_an_error_and_an_empty_one_is_not(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()

@@ -10,12 +10,22 @@ from pyspark.errors import StreamingQueryException
 
 from bevmart.definitions import definition_of
 from bevmart.jobs import JOBS
-from bevmart.sources.tables import with_tables
+from bevmart.sources.tables import SourceError, with_tables
 from bevmart.storage.table import Table
 from bevmart.streaming.bills import stream_distinct_bills
 from bevmart.streaming.customers import stream_customer_files, stream_customer_visits
 from tests import by_hand
-from tests.support import arrow_table, assert_same_rows, bag, run_sql, select, stopping_at
+from tests.documents import customer_xml
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bag,
+    run_sql,
+    select,
+    stopping_at,
+    stored_files,
+    write_source,
+)
 
 # Each job, the tables that it streams, and the table that it writes last in a batch.
 STREAMS = {
@@ -92,3 +102,37 @@ def test_late_bill_joins_two_visits_across_the_end_of_a_month(spark, tmp_path):
 
     assert visits_after("2009-01-31 23:10", "2009-01-31 23:40", "2009-02-01 00:40") == [1, 2]
     assert visits_after("2009-02-01 00:10") == [4]
+
+
+def test_changed_export_is_refused(spark, tmp_path):
+    bills = [(number, "North", 2, "2009-01-01", 3, 4) for number in (1, 2)]
+    for _ in range(2):
+        source = write_source(tmp_path / "in", billing=bills[:1])
+        assert stream_distinct_bills(spark, source, tmp_path).count() == 1
+    with pytest.raises(SourceError, match="billing has changed"):
+        stream_distinct_bills(spark, write_source(tmp_path / "in", billing=bills), tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_daily_customer_sales", "billing"),
+        ("stream_customer_visits", "billing"),
+        ("stream_distinct_bills", "billing"),
+        ("stream_bill_line_join", "billing"),
+        ("stream_customer_files", "customer_files"),
+    ],
+)
+def test_one_late_row_writes_about_one_row(spark, sample, tmp_path, name, table):
+    late = {
+        "billing": (5_000_000_001, "North", 1, "2007-07-07 07:00", 1, 1),
+        "customer_files": (10**6, "Retail", "2010-02-02", customer_xml({"customer_id": 1})),
+    }[table]
+    folder = deliver(tmp_path / "in", table, select(sample, f"FROM {table}"))
+    source = with_tables(sample, **{table: folder})
+    JOBS[name](spark, source, tmp_path / "out")
+    before = stored_files(tmp_path / "out")
+    deliver(folder, table, [late])
+    JOBS[name](spark, source, tmp_path / "out")
+    written = stored_files(tmp_path / "out") - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 12
