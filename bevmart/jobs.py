@@ -28,6 +28,7 @@ from bevmart.analytics.products import (
     product_rank_by_region_month,
     sales_cube,
 )
+from bevmart.analytics.promotions import past_promotion_effects
 from bevmart.analytics.regions import (
     calendar_region_series,
     sales_by_customer_geography,
@@ -56,7 +57,12 @@ from bevmart.plans.deliveries import (
     read_region_files,
 )
 from bevmart.plans.dimensions import dim_customer, dim_customer_full, dim_employee, dim_product
-from bevmart.plans.extracts import extract_bill_lines, extract_priced_lines, profile_sales_extract
+from bevmart.plans.extracts import (
+    extract_bill_lines,
+    extract_priced_lines,
+    profile_sales_extract,
+    run_sales_sql,
+)
 from bevmart.plans.facts import (
     fact_sales,
     fact_sales_customer,
@@ -67,6 +73,7 @@ from bevmart.plans.facts import (
 )
 from bevmart.plans.mart import sales_mart_build
 from bevmart.plans.pricing import price_validity_periods
+from bevmart.plans.refresh import sales_mart_refresh
 from bevmart.plans.reports import (
     daily_customer_sales,
     liters_by_beverage_age,
@@ -91,7 +98,12 @@ from bevmart.quality.customers import (
     customer_master,
     customer_near_matches,
 )
-from bevmart.quality.repairs import birth_date_repairs, impossible_sale_dates, region_label_repairs
+from bevmart.quality.repairs import (
+    age_report_with_repairs,
+    birth_date_repairs,
+    impossible_sale_dates,
+    region_label_repairs,
+)
 from bevmart.quality.validation import source_validation
 from bevmart.streaming.bills import stream_bill_line_join, stream_distinct_bills
 from bevmart.streaming.customers import stream_customer_files, stream_customer_visits
@@ -121,6 +133,7 @@ JOBS = {
         extract_priced_lines,
         profile_sales_extract,
         extract_bill_lines,
+        run_sales_sql,
         fact_sales_daily,
         fact_sales,
         fact_sales_priced,
@@ -128,6 +141,7 @@ JOBS = {
         fact_sales_employee,
         fact_sales_price_in_force,
         sales_mart_build,
+        sales_mart_refresh,
         price_validity_periods,
         daily_customer_sales,
         quantity_by_region,
@@ -151,6 +165,7 @@ JOBS = {
         customer_near_matches,
         customer_identity_clusters,
         birth_date_repairs,
+        age_report_with_repairs,
         region_label_repairs,
         impossible_sale_dates,
         source_validation,
@@ -186,6 +201,7 @@ JOBS = {
         customer_churn_scores,
         price_elasticity_by_beverage,
         september_promotion_uplift,
+        past_promotion_effects,
         monthly_demand_forecast,
         product_recommendations,
         employee_effect_net_of_customers,

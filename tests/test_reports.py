@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from bevmart.jobs import JOBS
 from bevmart.plans import reports
+from bevmart.sources.tables import SourceError, with_tables
 from tests.support import tuples, write_source
 from tests.worked_example import TABLES
 
@@ -68,3 +70,37 @@ def test_beverage_and_day_of_age_are_parameters(spark, shop):
 def test_preview_is_a_numbered_prefix_of_the_report(spark, shop):
     first, second = EXPECTED["daily_customer_sales"][:2]
     assert tuples(reports.report_first_rows(spark, shop, count=2)) == [(1, *first), (2, *second)]
+
+
+def test_extreme_volumes_keep_their_values(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        products=[("1", "Lake", "1000000000 Liter"), ("2", "Mist", "0.0000004 cm3")],
+        billing=[(1, "North", 1, None, 1, 1), (2, "South", 1, None, 1, 1)],
+        billing_detail=[(1, 1, 3), (2, 2, 5)],
+    )
+    liters = dict(tuples(reports.liters_by_region(spark, source)))
+    assert liters == pytest.approx({"North": 3e9, "South": 2e-9}, rel=1e-12, abs=0)
+
+
+def test_feed_with_birth_dates_in_another_layout(spark, tmp_path):
+    dashed = {
+        feed: [(*row[:2], row[2].replace("/", "-"), *row[3:]) for row in TABLES[feed]]
+        for feed in ("customer_retail", "customer_wholesale")
+    }
+    source, expected = write_source(tmp_path, **TABLES | dashed), EXPECTED["liters_by_beverage_age"]
+    assert {row.age for row in reports.liters_by_beverage_age(spark, source).collect()} == {0}
+    assert tuples(reports.liters_by_beverage_age(spark, source, ["d-M-yyyy"])) == expected
+    repaired = [(detail, age, liters, liters if age else 0.0) for detail, age, liters in expected]
+    assert tuples(JOBS["age_report_with_repairs"](spark, source)) == repaired
+
+
+@pytest.mark.parametrize("as_dataframe", [False, True])
+def test_renamed_column_is_an_error_and_not_a_zero(spark, tmp_path, as_dataframe):
+    source = write_source(tmp_path / "with space", **TABLES)
+    path = f"{source}/billing_detail.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"quantity": "units"}), path)
+    if as_dataframe:
+        source = with_tables(source, billing_detail=spark.read.parquet(path))
+    with pytest.raises(SourceError, match="billing_detail has no column quantity"):
+        reports.quantity_by_region(spark, source)
