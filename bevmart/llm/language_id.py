@@ -9,6 +9,7 @@ Languages" (2014). Features are hashed n-grams of one to four bytes of the whole
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -47,6 +48,9 @@ MAX_MACHINES = 512
 _LETTERS = byte_class(rb"[a-z\x80-\xFF]")
 _SLICE_BYTES = 2**17
 
+# The n-grams of a long text are counted this many bytes at a time.
+_STEP = 2**18
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -155,19 +159,32 @@ def ngram_features(texts: Strings) -> SparseRows:
     words = Strings.of(pc.utf8_lower(texts.arrow().view(pa.large_string()))).words(_LETTERS)
     spaced = words.spaced()
     row = owners(spaced.bounds[words.bounds], np.uint32) << FEATURE_BITS
-    grams, keys = np.zeros(len(row) + 1, np.uint32), []
-    for reach in range(LONGEST_NGRAM):
-        grams = grams[:-1] << 8 | spaced.data[reach:]
-        # Knuth's multiplicative hash.
-        hashed = row[reach:] | grams * np.uint32(2654435761) >> 32 - FEATURE_BITS
-        keys.append(hashed[row[reach:] == row[: len(grams)]])
-    cells, counts = tally(np.concatenate(keys))
+    steps = (slice(at, at + _STEP + LONGEST_NGRAM - 1) for at in range(0, len(row) + 1, _STEP))
+    cells, counts = reduce(_added, (_count_ngrams(spaced.data[step], row[step]) for step in steps))
     bounds = np.searchsorted(cells, np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS)
     shares = counts / np.repeat(sums(counts, bounds), np.diff(bounds))
     columns = (cells & 2**FEATURE_BITS - 1).astype(np.int64)
     return SparseRows(columns, np.sqrt(shares, dtype=np.float32), bounds)
 
 
+def _count_ngrams(data: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash, as one number, of the n-grams that start in the first `_STEP` bytes."""
+    grams, cells = np.zeros(len(row) + 1, np.uint32), []
+    for reach in range(LONGEST_NGRAM):
+        grams = grams[:-1] << 8 | data[reach:]
+        # Knuth's multiplicative hash.
+        hashed = row[reach:] | grams * np.uint32(2654435761) >> 32 - FEATURE_BITS
+        in_one_text = row[reach:] == row[: len(grams)]
+        cells.append(hashed[:_STEP][in_one_text[:_STEP]])
+    return tally(np.concatenate(cells))
+
+
+def _added(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*tallies))
+    cells, places = np.unique(cells, return_inverse=True)
+    return cells, np.bincount(places, counts)
+
+
 def _examples(usable: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
     """Features and `rank` of each language's `limit` distinct texts with the least hashes."""
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63

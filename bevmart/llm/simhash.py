@@ -42,17 +42,17 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
         shingles = np.maximum(stop - first - shingle_words + 1, stop > first)
         owner, word = expand(first, first + shingles)
         spaced = words.spaced()
-        starts = spaced.bounds[word].tolist()
-        stops = (spaced.bounds[np.minimum(word + shingle_words, stop[owner])] - 1).tolist()
-        data, digest = spaced.data.tobytes(), xxhash.xxh64_digest
-        hashes = b"".join([digest(data[a:b], HASH_SEED) for a, b in zip(starts, stops)])
+        ends = spaced.bounds[np.minimum(word + shingle_words, stop[owner])] - 1
+        data, digest = spaced.data.tobytes(), xxhash.xxh64_intdigest
+        edges = zip(memoryview(spaced.bounds[word]), memoryview(ends))
+        hashes = np.fromiter((digest(data[a:b], HASH_SEED) for a, b in edges), "<u8", len(word))
 
         fingerprints = np.zeros((len(texts), 8), np.uint8)
-        for place, values in enumerate(np.frombuffer(hashes, np.uint8).reshape(-1, 8).T):
+        for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
             counts = np.bincount(owner << 8 | values, minlength=256 * len(texts)).reshape(-1, 256)
             is_set = 2 * (counts @ _BITS_OF_BYTE) > shingles[:, None]
             fingerprints[:, place] = np.packbits(is_set, bitorder="little")
-        return {"fingerprint": fingerprints.view(">i8").ravel().astype(np.int64)}
+        return {"fingerprint": fingerprints.view("<i8").ravel()}
 
     return per_text(measure, "fingerprint long", slice_bytes=2**17)(text)["fingerprint"]
 

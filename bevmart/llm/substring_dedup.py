@@ -38,6 +38,9 @@ from bevmart.operators.joins import lookup
 BLOCK_BYTES = 2**18
 MAX_BLOCK_BYTES = 3 * 2**20
 
+# Anchors of longer texts are found piece by piece.
+PIECE_BYTES = 2**18
+
 # An anchor serves up to this share of `min_bytes` windows; each further cut divides that number.
 _FIRST_REACH, _NARROWING = 0.8, 8
 
@@ -75,9 +78,9 @@ def _find_repeats(docs: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
     """Spans `start` to `end` of each document, which may overlap, that cover all its repeats."""
     texts = docs.select("doc_id", "text").where(F.octet_length("text") >= min_bytes)
     texts = texts.withColumns(document_key())
-    texts = texts.select(*_KEY, F.lit(0).alias("start"), F.col("text").cast("binary").alias("data"))
+    texts = texts.select(*_KEY, F.col("text").cast("binary").alias("data"))
     reach = max(int(min_bytes * _FIRST_REACH), 1)
-    cuts = checkpointed(_cut(texts, min_bytes, reach).drop("data"))
+    cuts = checkpointed(_cut(_pieces(texts, min_bytes), min_bytes, reach).drop("data"))
     segments = checkpointed(_fetch(texts, _with_shared_anchor(cuts, crowd)))
 
     sortable, repeated = [segments.where(~F.col("crowded"))], []
@@ -97,6 +100,20 @@ def _find_repeats(docs: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
     return reduce(DataFrame.union, repeated, sorted_out)
 
 
+def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Texts in pieces of bounded size, which overlap so that each window lies in exactly one."""
+
+    def pieces_of(data: Column) -> Column:
+        def piece(start: Column) -> Column:
+            own = F.substring(data, start + 1, PIECE_BYTES + min_bytes - 1)
+            return F.struct(start.alias("start"), own.alias("data"))
+
+        starts = F.sequence(F.lit(0), F.length(data) - min_bytes, F.lit(PIECE_BYTES))
+        return F.transform(starts, piece)
+
+    return texts.select(*_KEY, F.inline(let(F.col("data"), pieces_of)))
+
+
 def _cut(pieces: DataFrame, min_bytes: int, reach: int) -> DataFrame:
     """The segments of each piece of `data`, with `start` still counted within the document."""
     cuts = per_text(partial(_anchored_segments, min_bytes, reach), _CUTS, slice_bytes=2**15)
@@ -149,8 +166,13 @@ def _fetch(texts: DataFrame, cuts: DataFrame) -> DataFrame:
     """The segments with their bytes. A text meets all of its own in one row."""
     cut = F.struct("start", "length", "anchor", "crowded")
     wanted = checkpointed(cuts.groupBy(*_KEY).agg(F.collect_set(cut).alias("cuts")))
-    segments = texts.join(wanted, _KEY).select(*_KEY, "data", F.inline("cuts"))
-    return segments.withColumn("data", F.substring("data", F.col("start") + 1, F.col("length")))
+
+    def segments_of(data: Column) -> Column:
+        return F.transform(
+            "cuts", lambda cut: cut.withField("data", F.substring(data, cut.start + 1, cut.length))
+        )
+
+    return texts.join(wanted, _KEY).select(*_KEY, F.inline(let(F.col("data"), segments_of)))
 
 
 def _sort_segments(segments: DataFrame, min_bytes: int) -> DataFrame:

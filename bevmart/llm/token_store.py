@@ -15,6 +15,7 @@ accepted, and the manifest comes last. So lost executors and stopped runs cannot
 import hashlib
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -132,7 +133,7 @@ def write_token_store(
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
         "index": f"index-{uuid4().hex}",
     }
-    files, root = FileSystem.from_uri(folder.uri())
+    files, root = _arrow_location(folder.uri())
     files.create_dir(root)
     with files.open_output_stream(f"{root}/{manifest['dictionary_sha256']}.dictionary") as stream:
         stream.write(dictionary)
@@ -187,7 +188,7 @@ def _write_shard(
     ).compress
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06}-{uuid4().hex[:12]}.zst"
-    files, root = FileSystem.from_uri(uri)
+    files, root = _arrow_location(uri)
     offset = token = 0
     with files.open_output_stream(f"{root}/{name}", compression=None) as stream:
         for batch in chain([first], batches):
@@ -235,9 +236,14 @@ def _adjacent(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield entries[start:stop][rows]
 
 
+def _arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for one of Spark's addresses, which call S3 `s3a`."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class _ShardReader:
     def __init__(self, uri: str, manifest: dict):
-        self._files, self._root = FileSystem.from_uri(uri)
+        self._files, self._root = _arrow_location(uri)
         expected = manifest["dictionary_sha256"]
         with self._files.open_input_file(f"{self._root}/{expected}.dictionary") as file:
             dictionary = file.read()

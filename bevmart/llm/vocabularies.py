@@ -23,6 +23,9 @@ from bevmart.llm.batches import NON_SPACE, Strings
 # How byte-level vocabularies cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The libraries slow down or fail on huge words, so a `WordEncoder` takes one as several this long.
+LONGEST_WORD = 2_000
+
 MEMO_BYTES = 48 * 2**20
 MEMO_SLOTS = 2**22
 
@@ -98,8 +101,16 @@ def word_encoder(file_name: str, content: bytes) -> WordEncoder:
     else:
         raise ValueError(f"{file_name} is neither a .model nor a .tiktoken file")
     lists = pa.list_(pa.from_numpy_dtype(id_type(len(is_fallback))))
-    memo = WordMemo(lambda words: pa.array(encode(words.decoded()), lists))
-    return WordEncoder(memo, is_fallback)
+
+    def encode_words(words: Strings) -> pa.ListArray:
+        texts = words.decoded()
+        cuts = [range(0, len(text), LONGEST_WORD) for text in texts]
+        parts = [text[at : at + LONGEST_WORD] for text, starts in zip(texts, cuts) for at in starts]
+        ids = pa.array(encode(parts), lists)
+        first_parts = bounds_of(np.array([len(starts) for starts in cuts]))
+        return pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
+
+    return WordEncoder(WordMemo(encode_words), is_fallback)
 
 
 def _sentence_pieces(content: bytes) -> tuple[Callable, np.ndarray]:

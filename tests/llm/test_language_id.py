@@ -74,6 +74,15 @@ def test_features_do_not_depend_on_neighbouring_texts():
     assert np.array_equal(alone.values, among.values)
 
 
+def test_features_do_not_depend_on_the_steps_in_which_a_text_is_read(monkeypatch):
+    texts = Strings.of(pa.array([prose(1, 300, "fr"), "ab"]))
+    at_once = ngram_features(texts)
+    monkeypatch.setattr("bevmart.llm.language_id._STEP", 7)
+    in_steps = ngram_features(texts)
+    assert np.array_equal(at_once.columns, in_steps.columns)
+    assert np.array_equal(at_once.values, in_steps.values)
+
+
 def test_machine_finds_the_widest_margin():
     # The points 2, -2 and 5 on a line: only the nearest two matter, so the weight is a half.
     rows = SparseRows(np.zeros(3, int), np.array([2.0, -2.0, 5.0]), np.arange(4))

@@ -62,3 +62,8 @@ def test_clashing_columns_and_broken_utf8_change_nothing_else(spark, operator):
     if "text" in plain.column_names:
         for name in set(CLASHING_NAMES) - set(plain.column_names):
             assert crowded[name].to_pylist() == [b"mine"] * len(rows)
+
+
+def test_a_million_characters_without_a_space(spark, operator):
+    docs = frame(spark, [(1, "ab" * 500_000, "en", "web"), (2, "é", "fr", "web")], "lang", "source")
+    assert len(operator(docs).collect()) == 2

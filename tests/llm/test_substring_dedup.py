@@ -48,7 +48,8 @@ def test_two_stage_sort_equals_a_plain_sort(text):
     assert adjacent_common_prefixes(data, order).tolist() == [0, *shared][: len(text)]
 
 
-def test_planted_repeats_among_odd_rows(spark, many_partitions):
+def test_planted_repeats_among_odd_rows(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("bevmart.llm.substring_dedup.PIECE_BYTES", 700)
     just_enough, too_short, split = (prose(n, 200)[:size] for n, size in enumerate((400, 399, 600)))
     inner = prose("inner", 100, "fr")
     rows = odd_rows(
