@@ -5,6 +5,8 @@ but the last return rows of `documents`, unchanged. Nulls, repeated rows, furthe
 tables are handled as each stage's docstring and its operator's say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from bevmart.llm.queries import read_benchmark, repeating_weights
 from bevmart.llm.simhash import drop_near_duplicates
 from bevmart.llm.token_store import write_token_store
 from bevmart.operators.sizes import spread
+from bevmart.session import create_session
 from bevmart.storage.scratch import output_folder, workspace
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -68,3 +71,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in filters:
             docs = scratch.keep("documents", stage(spark, spread(docs), sf_dir))
         return last(spark, docs, sf_dir, output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents and benchmark")
+    parser.add_argument("output", help="a new folder for the token store")
+    options = parser.parse_args()
+    stored = run(create_session(), options.corpus, options.output)
+    stored.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
