@@ -54,10 +54,12 @@ def parse_xml(files: DataFrame, columns: Sequence[str], tag: str | None = None)
     return records.select(*carried_columns(files), *fields, "problem", "raw")
 
 
-def xml_field_names(files: DataFrame) -> list[str]:
-    """The names of all fields that occur in any record."""
+def xml_field_names(files: DataFrame, limit: int = 10_000) -> list[str]:
+    """The names of all fields that occur in any record. More than a table can hold are an error."""
     names = xml_records(files).select(F.explode(F.map_keys("fields")).alias("name")).distinct()
-    return sorted(row.name for row in names.collect())
+    if len(found := names.take(limit + 1)) > limit:
+        raise ValueError(f"The files hold over {limit} different fields; name the columns to read")
+    return sorted(row.name for row in found)
 
 
 def _parse_documents(documents: pa.Array) -> pa.Array:
