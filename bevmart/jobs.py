@@ -41,7 +41,11 @@ from bevmart.analytics.revenue import (
 )
 from bevmart.models.age_groups import age_groups_from_beverage_mix
 from bevmart.models.churn import customer_churn_scores
-from bevmart.models.discounts import price_elasticity_by_beverage, september_promotion_uplift
+from bevmart.models.discounts import (
+    price_elasticity_by_beverage,
+    september_promotion_uplift,
+    september_uplift_from_trials,
+)
 from bevmart.models.forecast import monthly_demand_forecast
 from bevmart.models.recommendations import product_recommendations
 from bevmart.models.sellers import employee_effect_net_of_customers, employee_sales_regression
@@ -202,6 +206,7 @@ JOBS = {
         price_elasticity_by_beverage,
         september_promotion_uplift,
         past_promotion_effects,
+        september_uplift_from_trials,
         monthly_demand_forecast,
         product_recommendations,
         employee_effect_net_of_customers,

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bevmart.analytics.promotions import past_promotion_effects
 from bevmart.analytics.revenue import SEPTEMBER
 from bevmart.functions.dates import month_number
 from bevmart.functions.measures import ratio, total, varies
@@ -61,8 +62,7 @@ def september_promotion_uplift(
     bills, so buyers who switch drinks or come only for the offer are seen. Read `net_uplift` with
     its standard error. What cannot be estimated, without a price change or a September, is null.
     """
-    if not 0 <= discount < 1:
-        raise ValueError("The discount is a fraction from 0 up to 1")
+    _check_discount(discount)
     cells = materialize(_region_months(spark, source, beverage))
     months = _pooled_months(cells)
     (own, own_error), (cross, cross_error) = (
@@ -70,14 +70,12 @@ def september_promotion_uplift(
         for outcome in ("own_units", "other_volume")
     )
 
-    september = F.when(F.month("month") == SEPTEMBER, F.struct("month", "own", "other"))
-    regions = cells.groupBy("region").agg(F.max(september).alias("baseline"))
     price = F.lit(1 - discount)
     own_after = F.col("baseline.own") * price ** (1 + own)
     other_after = F.col("baseline.other") * price**cross
     gross, taken = own_after - F.col("baseline.own"), F.col("baseline.other") - other_after
     error = -F.log(price) * F.hypot(own_after * own_error, other_after * cross_error)
-    return regions.select(
+    return _baselines(cells).select(
         "region",
         F.year("baseline.month").alias("baseline_year"),
         F.col("baseline.own").alias("baseline_revenue"),
@@ -92,6 +90,60 @@ def september_promotion_uplift(
     )
 
 
+def september_uplift_from_trials(
+    spark: SparkSession, source: Source, discount: float = 0.15, beverage: str = ENERGY_DRINK
+) -> DataFrame:
+    """Per region, the revenue that a September discount would add, going by the outlets' trials.
+
+    List prices change little and for all regions at once, so `september_promotion_uplift` is rough.
+    Here each region's own `past_promotion_effects` give the gain and the loss per point of
+    discount, larger trials counting for more, and both are applied to its latest September. The
+    figures are null for a region without a September or a trial, and the error needs two trials.
+    """
+    _check_discount(discount)
+    trials = past_promotion_effects(spark, source).where(F.col("detail") == beverage)
+    weight, depth = F.col("trial_outlets"), F.col("discount")
+    gain, loss = F.col("gain_rate"), F.col("loss_rate")
+    evidence = F.sum(weight * depth**2)
+
+    def slope(rate: Column) -> Column:
+        return ratio(F.sum(weight * depth * rate), evidence)
+
+    scatter = F.abs(F.sum(weight * (gain - loss) ** 2) - slope(gain - loss) ** 2 * evidence)
+    responses = (
+        known(trials, "gain_rate", "loss_rate")
+        .groupBy("region")
+        .agg(
+            F.count("*").alias("trials"),
+            slope(gain).alias("gain"),
+            slope(loss).alias("loss"),
+            F.sqrt(ratio(scatter, (F.count("*") - 1) * evidence)).alias("error"),
+        )
+    )
+    regions = _baselines(_region_months(spark, source, beverage)).join(responses, "region", "left")
+    given_away = F.col("baseline.own") * discount
+    return regions.select(
+        "region",
+        F.year("baseline.month").alias("baseline_year"),
+        F.col("baseline.own").alias("baseline_revenue"),
+        F.zeroifnull("trials").alias("trials"),
+        (given_away * F.col("gain")).alias("gross_uplift"),
+        (given_away * F.col("loss")).alias("taken_from_others"),
+        (given_away * (F.col("gain") - F.col("loss"))).alias("net_uplift"),
+        (given_away * F.col("error")).alias("net_uplift_error"),
+    )
+
+
+def _check_discount(discount: float) -> None:
+    if not 0 <= discount < 1:
+        raise ValueError("The discount is a fraction from 0 up to 1")
+
+
+def _baselines(cells: DataFrame) -> DataFrame:
+    september = F.when(F.month("month") == SEPTEMBER, F.struct("month", "own", "other"))
+    return cells.groupBy("region").agg(F.max(september).alias("baseline"))
+
+
 def _paid_lines(spark: SparkSession, source: Source) -> DataFrame:
     lines = priced_lines(spark, source).where((F.col("quantity") > 0) & (F.col("price") > 0))
     return as_doubles(lines)
