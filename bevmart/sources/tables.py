@@ -37,6 +37,12 @@ _FILE_READERS = {
     ".xlsx": (whole_files, parse_workbooks),
 }
 
+_FOOTER_CLASSES = (
+    "org.apache.parquet.hadoop.ParquetFileReader",
+    "org.apache.hadoop.fs.Path",
+    "java.net.URI",
+)
+
 
 class SourceError(ValueError):
     """An input table is missing or does not have its declared columns."""
@@ -135,9 +141,9 @@ def _columns_of_first_file(rows: DataFrame) -> set[str]:
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
     if not len(files):
         return set(rows.columns)
-    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsparkSession.sessionState()
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
-    footer = parquet.ParquetFileReader.readFooter(settings.newHadoopConf(), path)
+    reader, path, uri = (getattr(spark._jvm, name) for name in _FOOTER_CLASSES)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    footer = reader.readFooter(settings, path(uri(files[0])))
     fields = footer.getFileMetaData().getSchema().getFields()
     return {fields.get(index).getName().lower() for index in range(fields.size())}
 
