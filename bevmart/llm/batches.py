@@ -1,5 +1,6 @@
 """Running numpy code on texts inside tasks, a bounded number of bytes at a time."""
 
+import gc
 import pickle
 import re
 from collections.abc import Callable, Iterator, Mapping
@@ -19,6 +20,8 @@ from bevmart.llm.arrays import bounds_of, runs
 SLICE_BYTES = 2**19
 SLICE_ROWS = 2**12
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
+
 
 def byte_class(pattern: bytes) -> bytes:
     """A translation table with 1 for the bytes that a pattern matches and 0 for the others."""
@@ -119,6 +122,15 @@ def struct_lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, structs)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the size of Arrow batches, unless the session has a limit of its own.
+
+    By default a batch of texts has up to 64 MB, of which the JVM and Python each hold two or three.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def per_text(
     measure: Callable[..., Mapping[str, np.ndarray | pa.Array]],
     schema: str,
@@ -128,6 +140,7 @@ def per_text(
 
     `measure` gets the texts of one slice as `Strings` and returns an array for each field.
     """
+    use_small_batches(SparkSession.active())
     fields = StructType.fromDDL(schema)
     struct = to_arrow_type(fields)
 
@@ -157,5 +170,8 @@ class PerWorker:
         """This worker's copy."""
         held = self._shared.value
         if "built" not in held:
+            # Workers are reused, and may still hold what they built for an earlier stage.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             held["built"] = pickle.loads(held["recipe"])()
         return held["built"]

@@ -9,14 +9,15 @@ import os
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bevmart.llm.arrays import owners, sums, tally
-from bevmart.llm.batches import PerWorker, Strings, Words, per_text
+from bevmart.llm.batches import PerWorker, Strings, per_text
 from bevmart.llm.rows import checkpointed, packed, unpacked, valid_text, with_fields
 from bevmart.llm.text_statistics import base_statistics, main_scripts, script_table
-from bevmart.llm.vocabularies import WordEncoder, vocabulary_file, word_encoder
+from bevmart.llm.vocabularies import joint_memo, vocabulary_file, word_encoder
 from bevmart.operators.sizes import broadcast_if_few
 
 # A short name for each vocabulary, which its columns start with, and its file.
@@ -55,21 +56,25 @@ def measure_quality(docs: DataFrame, vocabularies: Vocabularies = VOCABULARIES)
     """
     paths = {name: vocabulary_file(file) for name, file in vocabularies.items()}
     files = {name: (path.name, path.read_bytes()) for name, path in paths.items()}
-    tools = PerWorker(
-        docs.sparkSession,
-        lambda: (script_table(), {name: word_encoder(*file) for name, file in files.items()}),
-    )
+
+    def build_tools() -> tuple:
+        encoders = {name: word_encoder(*file) for name, file in files.items()}
+        return script_table(), encoders, joint_memo(encoders)
+
+    tools = PerWorker(docs.sparkSession, build_tools)
 
     def measure(texts: Strings) -> dict[str, np.ndarray]:
-        scripts, encoders = tools.get()
+        scripts, encoders, encode = tools.get()
         words = texts.words()
         numbers, distinct = words.numbered()
         found = base_statistics(texts, words, numbers, distinct)
         is_repetitive = 100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"]
         found["base_failed"] = (found["n_words"] < MIN_WORDS) | is_repetitive
         found["script"] = main_scripts(words, numbers, distinct, scripts)
+        encoded = encode(distinct)
         for name, encoder in encoders.items():
-            fertility = _fertility(encoder, words, numbers, distinct, found["word_chars"])
+            ids = encoded.field(name).take(numbers)
+            fertility = _fertility(ids, words.bounds, found["word_chars"], encoder.is_fallback)
             found |= {f"{name}_{key}": values for key, values in fertility.items()}
         return found
 
@@ -152,16 +157,15 @@ def _band_group(measured: DataFrame) -> Column:
 
 
 def _fertility(
-    encoder: WordEncoder, words: Words, numbers: np.ndarray, distinct: Strings, chars: np.ndarray
+    word_ids: pa.ListArray, word_bounds: np.ndarray, chars: np.ndarray, is_fallback: np.ndarray
 ) -> dict[str, np.ndarray]:
-    encoded = encoder.encode(distinct).take(numbers)
-    bounds = encoded.offsets.to_numpy()[words.bounds]
+    bounds = word_ids.offsets.to_numpy()[word_bounds]
     tokens = np.diff(bounds)
     divisor = np.maximum(tokens, 1)
 
-    size = len(encoder.is_fallback)
+    size = len(is_fallback)
     cell_type = np.uint32 if len(tokens) * size < 2**32 else np.int64
-    cells, counts = tally(owners(bounds, cell_type) * size + encoded.values.to_numpy())
+    cells, counts = tally(owners(bounds, cell_type) * size + word_ids.values.to_numpy())
     used = np.searchsorted(cells, np.arange(len(bounds)) * size)
     entropy = np.log2(divisor) - sums(counts * np.log2(counts), used) / divisor
     # Miller and Madow's correction for the tokens that a short text has had no chance to show.
@@ -169,6 +173,6 @@ def _fertility(
     return {
         "tokens": tokens,
         "chars_per_token": chars / divisor,
-        "fallback_share": sums(counts * encoder.is_fallback[cells % size], used) / divisor,
+        "fallback_share": sums(counts * is_fallback[cells % size], used) / divisor,
         "entropy": entropy,
     }

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.llm.arrays import bounds_of, is_first
-from bevmart.llm.batches import PerWorker, Strings, per_text, slices
+from bevmart.llm.batches import PerWorker, Strings, per_text, slices, use_small_batches
 from bevmart.llm.rows import valid_text
 from bevmart.llm.vocabularies import TextEncoder, id_type, vocabulary_file
 from bevmart.storage.filesystem import Folder
@@ -114,6 +114,7 @@ def write_token_store(
     folder = Folder(spark, path)
     if folder.exists() and MANIFEST in folder.names():
         raise FileExistsError(f"{path} already holds a token store")
+    use_small_batches(spark)
     definition = vocabulary_file(tokenizer).read_text("utf-8")
     largest_id = max(end_id, *tokenizers.Tokenizer.from_str(definition).get_vocab().values())
     stored_as = id_type(largest_id + 1)

@@ -6,7 +6,7 @@ A vocabulary file is read where the job is submitted and travels to the executor
 import base64
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -72,6 +72,7 @@ class WordMemo:
             self._entries[slots[missing]] = entries[missing]
             self._words = pa.concat_arrays([self._words, new])
             self._answers = pa.concat_arrays([self._answers, self._compute(Strings.of(new))])
+            pa.default_memory_pool().release_unused()
         return self._answers.take(entries)
 
     def _forget(self) -> None:
@@ -110,7 +111,17 @@ def word_encoder(file_name: str, content: bytes) -> WordEncoder:
         first_parts = bounds_of(np.array([len(starts) for starts in cuts]))
         return pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
 
-    return WordEncoder(WordMemo(encode_words), is_fallback)
+    return WordEncoder(encode_words, is_fallback)
+
+
+def joint_memo(encoders: Mapping[str, WordEncoder]) -> WordMemo:
+    """The ids of words under several encoders, as a struct, with each word stored only once."""
+
+    def encode(words: Strings) -> pa.StructArray:
+        ids = [encoder.encode(words) for encoder in encoders.values()]
+        return pa.StructArray.from_arrays(ids, list(encoders))
+
+    return WordMemo(encode)
 
 
 def _sentence_pieces(content: bytes) -> tuple[Callable, np.ndarray]:
