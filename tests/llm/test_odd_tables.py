@@ -67,3 +67,14 @@ def test_clashing_columns_and_broken_utf8_change_nothing_else(spark, operator):
 def test_a_million_characters_without_a_space(spark, operator):
     docs = frame(spark, [(1, "ab" * 500_000, "en", "web"), (2, "é", "fr", "web")], "lang", "source")
     assert len(operator(docs).collect()) == 2
+
+
+@pytest.mark.parametrize("name", ["quality", "substring_dedup", "simhash", "mixing", "sharding"])
+def test_result_survives_the_loss_of_all_that_executors_hold(spark, sample, name):
+    result = OPERATORS[name](spark.read.parquet(f"{sample}/documents.parquet"))
+    before = bag(map(str, result.collect()))
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert bag(map(str, result.collect())) == before
