@@ -6,13 +6,18 @@ conjugate gradients in the arrangement of Chronopoulos and Gear (1989), which ne
 reduction per step. Vectors and matrix stay DataFrames; only a few sums per step leave the cluster.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bevmart.operators.joins import lookup
-from bevmart.operators.sizes import broadcast_if_few
+from bevmart.operators.sizes import may_broadcast
 from bevmart.storage.scratch import Workspace, materialize, workspace
 
+# A level that is paired with more levels than this is dealt into slices of about this many.
+SLICE_ENTRIES = 100_000
+
 
 def crossed_effects(
     observations: DataFrame,
@@ -57,15 +62,52 @@ def crossed_effects(
         )
 
 
+@dataclass(frozen=True)
+class _Product:
+    """The matrix, laid out once so that multiplying it by vectors over `key` never moves it.
+
+    Short vectors are broadcast. For longer ones the entries are stored in buckets of their key, and
+    `slices` lists the keys that are so frequent that they had to be dealt over several.
+    """
+
+    entries: DataFrame
+    key: str
+    result_key: str
+    slices: DataFrame | None = None
+
+    @staticmethod
+    def of(scratch: Workspace, matrix: DataFrame, key: str, result_key: str) -> "_Product":
+        entries = matrix.select(key, result_key, "m")
+        needed = F.ceil(F.count("*") / SLICE_ENTRIES).alias("slices")
+        slices = scratch.keep(f"{key}-slices", entries.groupBy(key).agg(needed))
+        if may_broadcast(slices, slices.count()):
+            return _Product(entries, key, result_key)
+        slices = slices.where(F.col("slices") > 1)
+        own_slice = F.zeroifnull(F.pmod(F.xxhash64(result_key), "slices")).alias("slice")
+        dealt = entries.join(slices, key, "left").select(key, own_slice, result_key, "m")
+        return _Product(scratch.keep_in_buckets(dealt, key, "slice"), key, result_key, slices)
+
+    def times(self, vector: DataFrame) -> DataFrame:
+        """A `value` per `result_key`, from a `value` per `key`."""
+        if self.slices is None:
+            terms = self.entries.join(F.broadcast(vector), self.key)
+        else:
+            every_slice = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("slices") - 1)))
+            copies = vector.join(self.slices, self.key, "left").withColumn("slice", every_slice)
+            terms = self.entries.join(copies, [self.key, "slice"])
+        return terms.groupBy(self.result_key).agg(F.sum(F.col("m") * F.col("value")).alias("value"))
+
+
 def _conjugate_gradients(
     scratch: Workspace, matrix: DataFrame, state: DataFrame, tolerance: float, max_steps: int
 ) -> DataFrame:
     residual, image = F.col("residual"), F.col("image")
     state = state.withColumns({name: F.lit(0.0) for name in ("x", "direction", "direction_image")})
-    sizes = matrix.agg(F.count_distinct("level"), F.count_distinct("other")).first()
+    outward = _Product.of(scratch, matrix, "level", "other")
+    inward = _Product.of(scratch, matrix, "other", "level")
     last_norm = last_step = None
     for _ in range(max_steps):
-        state = scratch.keep("state", _with_image(matrix, state, *sizes))
+        state = scratch.keep("state", _with_image(state, outward, inward))
         norm, curvature, worst = state.agg(
             F.sum(residual * residual),
             F.sum(residual * image),
@@ -89,12 +131,8 @@ def _conjugate_gradients(
     raise ArithmeticError(f"The effects did not settle within {max_steps} steps")
 
 
-def _with_image(matrix: DataFrame, state: DataFrame, levels: int, others: int) -> DataFrame:
+def _with_image(state: DataFrame, outward: _Product, inward: _Product) -> DataFrame:
     """The state with `image`, which is (I - M M') times its residual."""
-    entries = matrix.select("level", "other", "m")
-    outward = entries.join(broadcast_if_few(state.select("level", "residual"), levels), "level")
-    at_other = lookup(outward, "other", F.sum(F.col("m") * F.col("residual")).alias("sent"))
-    returned = F.sum(F.col("m") * F.col("sent")).alias("returned")
-    inward = entries.join(broadcast_if_few(at_other, others), "other")
-    joined = inward.groupBy("level").agg(returned).join(state, "level")
-    return joined.withColumn("image", F.col("residual") - F.col("returned")).drop("returned")
+    returned = inward.times(outward.times(state.select("level", F.col("residual").alias("value"))))
+    joined = returned.join(state, "level")
+    return joined.withColumn("image", F.col("residual") - F.col("value")).drop("value")

@@ -53,7 +53,7 @@ def broadcast_if_few(frame: DataFrame, rows: int | None = None) -> DataFrame:
     if rows is None:
         frame = materialize(frame)
         rows = frame.count()
-    return F.broadcast(frame) if _may_broadcast(frame, rows) else frame
+    return F.broadcast(frame) if may_broadcast(frame, rows) else frame
 
 
 def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -63,12 +63,13 @@ def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """
     lowest, highest, count = others.agg(F.min(key), F.max(key), F.count(key)).first()
     in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if not _may_broadcast(others, count):
+    if not may_broadcast(others, count):
         return in_range
     keys = F.broadcast(known(others, key).select(key))
     return in_range.join(keys, key, "left_semi").select(*rows.columns)
 
 
-def _may_broadcast(frame: DataFrame, rows: int) -> bool:
+def may_broadcast(frame: DataFrame, rows: int) -> bool:
+    """Whether this many narrow rows are within the session's limit for a broadcast."""
     limit = configured_bytes(frame, "spark.sql.autoBroadcastJoinThreshold")
     return rows <= max(limit // NARROW_ROW_BYTES, ALWAYS_FEW_ROWS)

@@ -51,6 +51,7 @@ class Workspace:
         self._spark = spark
         self._path = path
         self._current: dict[str, str] = {}
+        self._tables: list[str] = []
 
     def keep(self, name: str, frame: DataFrame) -> DataFrame:
         """Write the rows and read them back. The copy kept under this name before is dropped."""
@@ -61,12 +62,32 @@ class Workspace:
         self._current[name] = copy
         return self._spark.read.schema(frame.schema).parquet(f"{self._path}/{copy}")
 
+    def keep_in_buckets(self, frame: DataFrame, *keys: str) -> DataFrame:
+        """A copy that is joined on these keys, however often, without being shuffled again.
+
+        A bucket cannot be split, so no combination of the keys may be frequent. Spark knows of
+        buckets only through its catalog, where the copy is listed while the workspace lasts.
+        """
+        table = f"scratch_{uuid4().hex}"
+        self._tables.append(table)
+        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(table, format="parquet", path=f"{self._path}/{table}")
+        return self._spark.table(table)
+
+    def unlist_tables(self) -> None:
+        """Take this workspace's copies out of the catalog."""
+        while self._tables:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._tables.pop()}")
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A new workspace that is deleted on exit; `materialize` whatever must outlive it."""
     parent, name = shared_folder(spark), f"workspace-{uuid4().hex}"
+    scratch = Workspace(spark, f"{parent}/{name}")
     try:
-        yield Workspace(spark, f"{parent}/{name}")
+        yield scratch
     finally:
+        scratch.unlist_tables()
         Folder(spark, parent).remove(name)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bevmart.operators import effects, sizes
 from bevmart.operators.components import connected_components
 from bevmart.operators.cooccurrence import co_occurrence
 from bevmart.operators.effects import crossed_effects
@@ -15,6 +16,7 @@ from bevmart.operators.itemsets import SHORT_BASKET, frequent_itemsets, pair_cou
 from bevmart.operators.joins import as_of_join, attach
 from bevmart.operators.running import in_order, max_before, min_after, numbered, sum_through
 from bevmart.operators.similarity import similar_texts
+from bevmart.storage.scratch import Workspace
 from tests.support import bag, final_plan, tuples
 
 
@@ -139,6 +141,35 @@ def test_frequent_itemsets_have_no_size_limit(spark):
     assert bag((tuple(items), count) for items, count in tuples(found)) == expected
 
 
+def test_crossed_effects_beyond_a_broadcast_leave_the_matrix_in_place(spark, configure, monkeypatch):
+    chance = random.Random(3)
+    pairs = [(0, b) for b in range(40)] + [(a, 0) for a in range(12)]
+    pairs += [(chance.randrange(12), chance.randrange(40)) for _ in range(60)]
+    outcomes = np.array([chance.gauss(a % 3, 1) for a, _ in pairs])
+    rows = spark.createDataFrame([(*p, float(y)) for p, y in zip(pairs, outcomes)], ["a", "b", "y"])
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sizes, "ALWAYS_FEW_ROWS", 0)
+    monkeypatch.setattr(effects, "SLICE_ENTRIES", 8)
+    keep, plans = Workspace.keep, {}
+
+    def keep_and_note_plan(scratch, name, frame):
+        plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+        return keep(scratch, name, frame)
+
+    monkeypatch.setattr(Workspace, "keep", keep_and_note_plan)
+    listed = spark.catalog.listTables()
+    found = sorted(tuples(crossed_effects(rows, "a", "b", "y", penalty=5.0)))
+
+    design = np.hstack([np.eye(n)[list(levels)] for n, levels in zip((12, 40), zip(*pairs))])
+    normal = design.T @ design + 5 * np.eye(52)
+    exact = np.linalg.solve(normal, design.T @ (outcomes - outcomes.mean()))
+    np.testing.assert_allclose([row[2] for row in found], exact[:12], atol=1e-8)
+    # Spark reads a table by its buckets only where that saves a shuffle.
+    assert plans["state"].count("Bucketed: true") == 2
+    assert spark.catalog.listTables() == listed
+
+
 def test_crossed_effects_fail_rather_than_return_an_unsettled_fit(spark):
     rows = spark.createDataFrame([(1, 1, 1.0), (1, 2, 5.0), (2, 2, 0.0)], ["a", "b", "y"])
     with pytest.raises(ArithmeticError):
