@@ -35,6 +35,7 @@ class Mix:
     _rows: DataFrame
     _sources: DataFrame
     _pieces: DataFrame
+    _seed: int
 
     def pieces(self) -> DataFrame:
         """A row per part of a document in a slot. Ordered by `slot` and `offset`, they are the mix.
@@ -46,22 +47,30 @@ class Mix:
 
     def taken(self) -> DataFrame:
         """Every row, with its source's `source_size` and `target`, and the units `taken` of it."""
-        same_source = F.col("source").eqNullSafe(F.col("name"))
-        rows = self._with_taken().join(self._sources, same_source)
+        taken = self._pieces.groupBy("row").agg(F.sum("length").alias("taken"))
+        rows = self._rows.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
+        rows = _with_source(rows, self._sources)
         return unpacked(rows, **{name: F.col(name) for name in ("source_size", "target", "taken")})
 
     def documents(self) -> DataFrame:
         """Each row, unchanged, once for every time that the mix takes it.
 
         A source's share ends inside one document, which counts if half of it or more is taken.
+        All that comes before that last piece is taken whole, so the texts need only meet one piece
+        per source, and are not shuffled.
         """
-        times = F.round(F.try_divide("taken", "size")).cast("int")
-        copy = F.explode(F.array_repeat(F.lit(0), times))
-        return self._with_taken().select("doc", copy).select("doc.*")
+        stop = (F.col("first") + F.col("length")).alias("stop")
+        last_piece = F.max(F.struct("epoch", "draw", "row", stop)).alias("last")
+        ends = self._pieces.groupBy("number").agg(last_piece).join(self._sources, "number")
+        ends = F.broadcast(checkpointed(ends.select("name", "last")))
+        rows = _with_source(self._rows.where(F.col("size") > 0), ends)
 
-    def _with_taken(self) -> DataFrame:
-        taken = self._pieces.groupBy("row").agg(F.sum("length").alias("taken"))
-        return self._rows.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
+        last, row = F.col("last"), F.col("row")
+        draw = _draw(self._seed, last.epoch, _identity())
+        is_earlier = (draw < last.draw) | (draw == last.draw) & (row < last.row)
+        is_mostly_taken = (row == last.row) & (2 * last.stop >= F.col("size"))
+        times = last.epoch.cast("int") + (is_earlier | is_mostly_taken).cast("int")
+        return rows.select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")
 
 
 def word_count(text: Column) -> Column:
@@ -92,15 +101,13 @@ def mix_sources(
     rows = checkpointed(
         packed(docs, row=F.monotonically_increasing_id(), source=F.col("source"), size=size)
     )
-    identity = F.coalesce("doc.doc_id", F.xxhash64(F.col("doc").cast("string"))).alias("identity")
-    sized = checkpointed(rows.select("row", "source", "size", identity))
+    sized = checkpointed(rows.select("row", "source", "size", _identity().alias("identity")))
 
     plan = _plan(sized, weights, total, max_epochs)
     sources = F.broadcast(spark.createDataFrame(plan))
-    sized = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
     slots = _ranked_slots(spark, -(-plan["quota"].to_numpy() // block_size))
-    pieces = _shuffled_blocks(sized, block_size, seed).join(slots, ["number", "block"])
-    return Mix(rows, sources, pieces)
+    blocks = _shuffled_blocks(_with_source(sized, sources), block_size, seed)
+    return Mix(rows, sources, blocks.join(slots, ["number", "block"]), seed)
 
 
 def capped_targets(
@@ -141,6 +148,19 @@ def golden_step(slots: int) -> int:
     return min(nearby, key=lambda step: (roughness(step), abs(step - golden)))
 
 
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
+
+
+def _identity() -> Column:
+    return F.coalesce("doc.doc_id", F.xxhash64(F.col("doc").cast("string")))
+
+
+def _draw(seed: int, epoch: Column, identity: Column) -> Column:
+    """The number by which a source's documents are ordered in one epoch."""
+    return F.xxhash64(F.lit(seed), epoch, identity, "size")
+
+
 def _plan(sized: DataFrame, weights: Weights, total: float, max_epochs: float) -> pa.Table:
     found = sized.groupBy("source").agg(F.sum("size"))
     found = found.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
@@ -178,7 +198,7 @@ def _shuffled_blocks(sized: DataFrame, block_size: int, seed: int) -> DataFrame:
     size, quota, start = F.col("size"), F.col("quota"), F.col("start")
     epochs = F.sequence(F.lit(0), F.floor((quota - 1) / F.col("source_size")))
     passes = sized.where((size > 0) & (quota > 0)).withColumn("epoch", F.explode(epochs))
-    draw = F.xxhash64(F.lit(seed), "epoch", "identity", "size").alias("draw")
+    draw = _draw(seed, F.col("epoch"), F.col("identity")).alias("draw")
     passes = passes.select("number", "epoch", draw, "row", size, quota)
     laid_out = in_order(passes, ["number"], ["epoch", "draw", "row"])
     used = laid_out.with_running(start=sum_before(size)).rows().where(start < quota)
@@ -192,6 +212,7 @@ def _shuffled_blocks(sized: DataFrame, block_size: int, seed: int) -> DataFrame:
         "block",
         "row",
         "epoch",
+        "draw",
         (begins - opens).alias("offset"),
         (begins - start).alias("first"),
         (F.least(stop, opens + block_size) - begins).alias("length"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bevmart.llm.mixing import capped_targets, golden_step, mix_sources, word_count
 from bevmart.llm.queries import repeating_weights, source_mix
-from tests.llm.support import frame, odd_rows, prose
+from tests.llm.support import frame, odd_rows, plan_of, prose
 from tests.support import bag
 
 ROWS = [(n, prose(n, 5 + n % 60), ("b", "a", "b", None, "B", "b")[n % 6]) for n in range(300)]
@@ -72,6 +72,18 @@ def test_reruns_agree_whatever_the_row_order_and_seeds_differ(spark):
     assert {(row[2], times) for row, times in first.items()} == {("a", 1), ("a", 2), ("b", 1)}
 
 
+@pytest.mark.parametrize(("total", "max_epochs"), [(0.3, 2), (1.5, 2), (3.2, 4.5)])
+def test_whole_documents_follow_the_pieces_without_a_shuffle(spark, total, max_epochs):
+    rows = [(*row, "odd") for row in odd_rows()] + ROWS + [(7, prose(7, 10), "copies")] * 333
+    mix = mixed(spark, rows, total=total, max_epochs=max_epochs, block_size=64)
+    expected = Counter()
+    for row in mix.taken().where("taken > 0").collect():
+        expected[row[:3]] += math.floor(row.taken / len(row.text.encode().split()) + 0.5)
+    documents = mix.documents()
+    assert "Exchange" not in plan_of(documents).replace("BroadcastExchange", "")
+    assert bag(documents) == expected
+
+
 def test_sample_corpus_is_weighted_in_code_point_order(spark, sample):
     sources = source_mix(spark, sample).groupBy("source", "target").sum("size", "taken").collect()
     _, targets, sizes, taken = zip(*sorted(sources))
