@@ -141,7 +141,7 @@ def test_frequent_itemsets_have_no_size_limit(spark):
     assert bag((tuple(items), count) for items, count in tuples(found)) == expected
 
 
-def test_crossed_effects_beyond_a_broadcast_leave_the_matrix_in_place(spark, configure, monkeypatch):
+def test_large_crossed_effects_leave_the_matrix_in_place(spark, configure, monkeypatch):
     chance = random.Random(3)
     pairs = [(0, b) for b in range(40)] + [(a, 0) for a in range(12)]
     pairs += [(chance.randrange(12), chance.randrange(40)) for _ in range(60)]
