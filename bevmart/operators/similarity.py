@@ -11,10 +11,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bevmart.operators.frames import stack
+from bevmart.operators.frames import known, stack
 from bevmart.operators.joins import lookup
 from bevmart.storage.scratch import materialize
 
+# The ids that share a text are dealt into at most this many slices, which are paired apart.
+ID_SLICES = 256
+
+
+def similar_records(
+    frame: DataFrame, identifier: str, keys: Sequence[str], text: str, max_edits: int
+) -> DataFrame:
+    """`id_a` < `id_b` and `edits` for every two distinct records with equal or `similar_texts`.
+
+    A record with a null matches nothing. Where very many ids share a text, their pairs are made
+    slice by slice, in as many tasks.
+    """
+    block = F.struct(*keys).alias("block")
+    records = known(frame, identifier, text, *keys).select(identifier, block, text)
+    records = records.toDF("id", "block", "text").distinct()
+    records = materialize(records.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(ID_SLICES))))
+
+    shared = records.groupBy("block", "text").count().where(F.col("count") > 1)
+    equal = shared.select("block", "text", "text", F.lit(0))
+    pairs = similar_texts(records, ["block"], "text", max_edits).union(equal)
+
+    slices = records.drop("id").distinct()
+    places = {side: ["block", f"text_{side}", f"slice_{side}"] for side in "ab"}
+    for side, place in places.items():
+        pairs = pairs.join(slices.toDF(*place), ["block", f"text_{side}"])
+    for side, place in places.items():
+        pairs = _spread(pairs, *place).join(records.toDF(f"id_{side}", *place), place)
+
+    # Records with equal texts meet both ways; one way is enough.
+    a, b = F.col("id_a"), F.col("id_b")
+    pairs = pairs.where((a < b) | (a > b) & (F.col("edits") > 0))
+    return pairs.select(F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"), "edits")
+
 
 def similar_texts(frame: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """Every pair of different texts with equal `keys` that is at most `max_edits` edits apart.
@@ -46,6 +79,11 @@ def similar_texts(frame: DataFrame, keys: Sequence[str], text: str, max_edits: i
     return measured.where(F.col("edits") >= 0).distinct()
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows that are about to multiply, in partitions that Spark will not merge for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _probe_places(max_edits: int) -> list[tuple[int, int, int]]:
     """How much shorter a match may be, which of its segments is intact, and how far that moved."""
     return [
@@ -72,9 +110,7 @@ def _segments(texts: DataFrame, places: Sequence[tuple], max_edits: int) -> Data
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     """Each text with every way of deleting up to `max_edits` characters; 0 deletes none."""
-    # The rows are about to multiply, so their partitions must not be merged for being small.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = texts.repartition(tasks, "block", "text").withColumns(
+    variants = _spread(texts, "block", "text").withColumns(
         {"variant": F.col("text"), "at": F.length("text") + 1}
     )
     for _ in range(max_edits):

@@ -9,10 +9,9 @@ from bevmart.functions.text import normalize
 from bevmart.operators.components import connected_components
 from bevmart.operators.frames import known
 from bevmart.operators.joins import lookup
-from bevmart.operators.similarity import similar_texts
+from bevmart.operators.similarity import similar_records
 from bevmart.plans.dimensions import customer_rows
 from bevmart.sources.tables import Source
-from bevmart.storage.scratch import materialize
 
 
 def customer_master(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,23 +45,11 @@ def customer_master(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_near_matches(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
     """Pairs of ids with one birth date and location whose names are at most `max_edits` apart."""
-    block = ["birth_date", "location_id"]
     people = _identified(spark, source).where(F.col("location_id") != "")
-    people = people.select("customer_id", *block, normalize("full_name").alias("name"))
-    people = materialize(known(people, "birth_date", "name").distinct())
-
-    shared = people.groupBy(*block, "name").count().where(F.col("count") > 1)
-    equal = shared.select(*block, "name", "name", F.lit(0))
-    names = similar_texts(people, block, "name", max_edits).union(equal)
-    return (
-        names.join(people.toDF("a", *block, "text_a"), [*block, "text_a"])
-        .join(people.toDF("b", *block, "text_b"), [*block, "text_b"])
-        .where((F.col("a") < F.col("b")) | (F.col("a") > F.col("b")) & (F.col("edits") > 0))
-        .groupBy(
-            F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b")
-        )
-        .agg(F.min("edits").alias("edits"))
-    )
+    people = people.withColumn("name", normalize("full_name"))
+    pairs = similar_records(people, "customer_id", ["birth_date", "location_id"], "name", max_edits)
+    closest = pairs.groupBy("id_a", "id_b").agg(F.min("edits"))
+    return closest.toDF("customer_id_a", "customer_id_b", "edits")
 
 
 def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:

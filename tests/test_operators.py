@@ -15,7 +15,7 @@ from bevmart.operators.effects import crossed_effects
 from bevmart.operators.itemsets import SHORT_BASKET, frequent_itemsets, pair_counts
 from bevmart.operators.joins import as_of_join, attach
 from bevmart.operators.running import in_order, max_before, min_after, numbered, sum_through
-from bevmart.operators.similarity import similar_texts
+from bevmart.operators.similarity import similar_records, similar_texts
 from bevmart.storage.scratch import Workspace
 from tests.support import bag, final_plan, tuples
 
@@ -110,6 +110,20 @@ def test_similar_texts_miss_no_pair_in_crowded_or_quiet_blocks(spark, max_edits)
     assert bag(found) == bag(pair for pair in measured if pair[3] <= max_edits)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_records_that_share_a_text_are_paired_in_many_tasks(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = [(number, 1, "ana ruiz" if number % 10 else "ana ruis") for number in range(300)]
+    unmatched = [(300, 2, "ana ruiz"), (None, 1, "ana ruiz"), (301, None, "bo"), (302, None, "bo")]
+    frame = spark.createDataFrame(rows + rows[:5] + unmatched, "id long, place int, name string")
+    found = similar_records(frame, "id", ["place"], "name", 1)
+    found = found.withColumn("task", F.spark_partition_id()).toArrow()
+
+    expected = ((a[0], b[0], int(a[2] != b[2])) for a, b in combinations(rows, 2))
+    assert bag(tuples(found.drop_columns("task"))) == bag(expected)
+    assert max(Counter(found["task"].to_pylist()).values()) < len(found) / 4
+
+
 def test_co_occurrence_is_the_gram_matrix_whatever_the_tile(spark):
     chance = np.random.default_rng(3)
     matrix = chance.integers(1, 4, (40, 11)) * (chance.random((40, 11)) < 0.3)
