@@ -141,6 +141,15 @@ class Table:
         """The partitions that have been written or emptied after an earlier version."""
         return set(map(_partition, set(self._version(version)["folders"]) ^ set(self.folders())))
 
+    def changed_since_tag(self, tag: str | None) -> set[str] | None:
+        """As `changed_since` the last write with this tag; None, for all, if there is none."""
+        if tag is None:
+            return None
+        version = self._latest()
+        while version["number"] and version["tag"] != tag:
+            version = self._version(version["previous"])
+        return self.changed_since(version["number"]) if version["number"] else None
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
         version = self._latest()

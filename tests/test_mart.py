@@ -24,6 +24,8 @@ from tests.support import (
     run_sql,
     sales_database,
     stopping_at,
+    stored_files,
+    tuples,
     write_source,
 )
 from tests.worked_example import MART, TABLES
@@ -34,10 +36,14 @@ def test_stored_tables_equal_the_jobs_of_their_names(spark, source, tmp_path):
         table = Table(spark, tmp_path / name)
         stored = table.read().toArrow()
         assert stored.num_rows == row_count
-        assert all(("/year_month=" in folder) == (name in FACTS) for folder in table.folders())
+        is_monthly = name in (*FACTS, "daily_customer_sales")
+        assert all(("/year_month=" in folder) == is_monthly for folder in table.folders())
         if name in JOBS:
             assert_same_rows(stored, run_sql(source, definition_of(JOBS[name])))
     assert_same_rows(Table(spark, tmp_path / "dim_region").read(), run_sql(source, "FROM regions"))
+    for file in stored_files(tmp_path / "daily_customer_sales"):
+        keys = list(tuples(pq.read_table(file, columns=["date", "customer_id"])))
+        assert keys == sorted(keys)
 
 
 def test_stopped_build_resumes_and_changed_input_rebuilds(spark, tmp_path):

@@ -12,8 +12,8 @@ from bevmart.jobs import JOBS
 from bevmart.operators import joins, sizes, skew
 from bevmart.operators.joins import left_join, lookup, with_totals
 from bevmart.plans.bucketing import bucket_by_bill
-from bevmart.plans.mart import REPORTS
 from bevmart.plans.sales import bill_lines
+from bevmart.plans.stored_reports import DAILY_REPORT, SHORT_REPORTS
 from bevmart.sources.tables import read_table, with_tables
 from tests.support import assert_same_rows, bag, final_plan, run_sql
 
@@ -52,7 +52,7 @@ def lines_with_hot_id(spark, hot_id):
     return rows.select(billing_id.alias("billing_id"), key.alias("product_id"), "quantity")
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", [DAILY_REPORT, *SHORT_REPORTS])
 def test_report_needs_no_broadcast_python_or_single_task(spark, sample, no_broadcasts, name):
     report = JOBS[name](spark, sample)
     assert not re.search("Broadcast|Cartesian|Python|Arrow|SinglePartition", final_plan(report))
