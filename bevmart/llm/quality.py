@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bevmart.llm.arrays import owners, sums, tally
+from bevmart.llm.arrays import owners, sums, tally, window_hashes
 from bevmart.llm.batches import PerWorker, Strings, per_text
 from bevmart.llm.rows import checkpointed, packed, unpacked, valid_text, with_fields
 from bevmart.llm.text_statistics import base_statistics, main_scripts, script_table
@@ -40,6 +40,15 @@ LEAST_RELATIVE_SPREAD, LEAST_SPREAD = 0.03, 0.01
 # Chance moves the measures of a text of n tokens by up to this over the root of n, relatively.
 SAMPLING_SLACK = 1.2
 
+# Near copies of one text together weigh at most this share of their language in its bands.
+MAX_CROWD_SHARE = 0.01
+
+# They are told by sharing any of this many least hashes of their windows of this many tokens.
+_MIN_HASHES, _WINDOW_TOKENS = 3, 12
+
+# Weights are whole numbers, which add up alike in any order.
+_FULL_WEIGHT = 10_000
+
 # Quartiles are exact for values rounded to this many decimals, which bounds each histogram.
 _DECIMALS = 3
 
@@ -50,9 +59,10 @@ def measure_quality(docs: DataFrame, vocabularies: Vocabularies = VOCABULARIES)
     Words are runs of anything but ASCII white space. The columns are `n_words`; `word_chars`, their
     code points; `n_symbols`, the characters `#*$%&|<>`; `n_dup_lines`, lines with a word that equal
     an earlier line; `n_repeat_words`, words in three-word windows that occur twice or more;
-    `base_failed`, for too few or too many repeated words; and `script`. Each vocabulary adds
-    `<name>_tokens`, `_chars_per_token`, `_fallback_share` (tokens that are parts of characters) and
-    `_entropy` (bits, corrected for short texts). A null or empty text has zeros and fails.
+    `base_failed`, for too few or too many repeated words; `script`; and `min_hashes`, which near
+    copies share. Each vocabulary adds `<name>_tokens`, `_chars_per_token`, `_fallback_share`
+    (tokens that are parts of characters) and `_entropy` (bits, corrected for short texts). A null
+    or empty text has zeros and fails.
     """
     paths = {name: vocabulary_file(file) for name, file in vocabularies.items()}
     files = {name: (path.name, path.read_bytes()) for name, path in paths.items()}
@@ -76,9 +86,12 @@ def measure_quality(docs: DataFrame, vocabularies: Vocabularies = VOCABULARIES)
             ids = encoded.field(name).take(numbers)
             fertility = _fertility(ids, words.bounds, found["word_chars"], encoder.is_fallback)
             found |= {f"{name}_{key}": values for key, values in fertility.items()}
+            if "min_hashes" not in found:
+                found["min_hashes"] = _min_hashes(ids, words.bounds)
         return found
 
-    fields = [f"{name} long" for name in BASE_COUNTS] + ["base_failed boolean", "script string"]
+    fields = [f"{name} long" for name in BASE_COUNTS]
+    fields += ["base_failed boolean", "script string", "min_hashes array<long>"]
     for name in vocabularies:
         fields += [f"{name}_tokens long", *(f"{name}_{key} double" for key in MEASURES)]
     return with_fields(docs, per_text(measure, ", ".join(fields), slice_bytes=2**21)(valid_text()))
@@ -88,20 +101,22 @@ def fit_bands(measured: DataFrame, vocabularies: Vocabularies = VOCABULARIES) ->
     """One row per `band_group`, with the `low` and `high` end of each measure's band.
 
     The group is `lang`, or the script where that is null or absent. Bands are drawn around the
-    quartiles of all its texts that pass the base rules; copies of a text count once.
+    quartiles of all its texts that pass the base rules. Copies of a text count once, and a crowd of
+    near copies is weighed down to `MAX_CROWD_SHARE`, so that no template decides what is ordinary.
     """
     names = _measure_names(vocabularies)
-    readings = measured.where(~F.col("base_failed")).select(_band_group(measured), *names)
+    passing = measured.where(~F.col("base_failed"))
+    readings = checkpointed(passing.select(_band_group(measured), "min_hashes", *names).distinct())
     histograms = (
-        readings.distinct()
-        .unpivot("band_group", names, "measure", "value")
+        _with_weight(readings)
+        .unpivot(["band_group", "weight"], names, "measure", "value")
         .groupBy("band_group", "measure", F.round("value", _DECIMALS).alias("value"))
-        .agg(F.count("*").alias("texts"))
+        .agg(F.sum("weight").alias("weight"))
     )
 
     def band(name: str) -> Column:
         value = F.when(F.col("measure") == name, F.col("value"))
-        quartiles = F.percentile(value, [0.25, 0.5, 0.75], F.col("texts"))
+        quartiles = F.percentile(value, [0.25, 0.5, 0.75], F.col("weight"))
         first, median, third = (quartiles[place] for place in range(3))
         spread = F.greatest(third - first, median * LEAST_RELATIVE_SPREAD, F.lit(LEAST_SPREAD))
         low, high = first - SPREADS_BELOW * spread, third + SPREADS_ABOVE * spread
@@ -156,6 +171,38 @@ def _band_group(measured: DataFrame) -> Column:
     return group.alias("band_group")
 
 
+def _with_weight(readings: DataFrame) -> DataFrame:
+    """Each reading with its `weight`, which is less than full if one of its hashes is frequent."""
+    keys, holders, limit = ["band_group", "hash"], F.col("count"), F.col("limit")
+    most = F.greatest(F.count("*") * MAX_CROWD_SHARE, F.lit(1)).alias("limit")
+    limits = broadcast_if_few(readings.groupBy("band_group").agg(most))
+    hashes = readings.withColumn("hash", F.explode("min_hashes")).groupBy(keys).count()
+    crowds = hashes.where(holders > 1).join(limits, "band_group").where(holders > limit)
+    reduced = F.ceil(_FULL_WEIGHT * limit / holders).alias("reduced")
+    crowds = broadcast_if_few(crowds.select(*keys, reduced))
+
+    rows = readings.withColumn("weight", F.lit(_FULL_WEIGHT))
+    for place in range(_MIN_HASHES):
+        rows = rows.withColumn("hash", F.col("min_hashes")[place]).join(crowds, keys, "left")
+        rows = rows.withColumn("weight", F.least("weight", "reduced")).drop("reduced")
+    return rows
+
+
+def _min_hashes(word_ids: pa.ListArray, word_bounds: np.ndarray) -> pa.ListArray:
+    """Each text's least window under each of several hashes; zeros if it has no window."""
+    bounds = word_ids.offsets.to_numpy()[word_bounds]
+    has_window = np.diff(bounds) >= _WINDOW_TOKENS
+    # Every second range holds the windows that reach into the next text.
+    ranges = np.column_stack([bounds[:-1], bounds[1:] - _WINDOW_TOKENS + 1])[has_window].ravel()
+    hashes = np.append(window_hashes(word_ids.values.to_numpy(), _WINDOW_TOKENS), np.uint64(0))
+    least = np.zeros((len(has_window), _MIN_HASHES), np.uint64)
+    for place in range(_MIN_HASHES):
+        hashes = window_hashes(hashes, 1)
+        least[has_window, place] = np.minimum.reduceat(hashes, ranges)[::2]
+    offsets = np.arange(len(bounds)) * _MIN_HASHES
+    return pa.ListArray.from_arrays(offsets, least.view(np.int64).ravel())
+
+
 def _fertility(
     word_ids: pa.ListArray, word_bounds: np.ndarray, chars: np.ndarray, is_fallback: np.ndarray
 ) -> dict[str, np.ndarray]:

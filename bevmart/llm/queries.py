@@ -65,7 +65,8 @@ def language_predictions(spark: SparkSession, corpus: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's counts and tokenizer fertility, and whether the quality rules keep it."""
     judged = judge_quality(measure_quality(read_documents(spark, corpus, "lang")).drop("text"))
-    return move_to_front(judged.drop("lang"), ["doc_id", *BASE_COUNTS, "base_failed", "kept"])
+    verdicts = judged.drop("lang", "min_hashes")
+    return move_to_front(verdicts, ["doc_id", *BASE_COUNTS, "base_failed", "kept"])
 
 
 def stored_token_checksums(

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from bevmart.llm.quality import (
     BASE_COUNTS,
@@ -77,6 +78,25 @@ def test_junk_goes_and_prose_stays_even_if_most_rows_are_copies_of_junk(spark):
     assert bag(drop_low_quality(docs)) == bag(PROSE + PROSE[:1])
 
 
+@pytest.mark.parametrize("is_junk", [True, False])
+def test_a_crowd_of_near_copies_does_not_set_the_bands(spark, is_junk):
+    rng, words = random.Random(0), (JUNK[0][1] if is_junk else prose("crowd", 400)).split()
+
+    def edited() -> str:
+        return " ".join(rng.choice(words) if rng.random() < 0.01 else word for word in words)
+
+    crowd = [(1_000 + n, edited(), "en") for n in range(300)]
+    kept = drop_low_quality(frame(spark, PROSE + JUNK + crowd, "lang"))
+    assert bag(kept) == bag(PROSE if is_junk else PROSE + crowd)
+
+
+def test_min_hashes_do_not_depend_on_neighbouring_rows(spark):
+    rows = odd_rows(prose(1, 80), prose(2, 80))
+    found = [measure_quality(frame(spark, order)) for order in (rows, rows[::-1])]
+    forth, back = (bag(f.select("text", F.col("min_hashes").cast("string"))) for f in found)
+    assert forth == back
+
+
 def test_unlabelled_texts_are_judged_by_their_script(spark):
     amharic = [(n, gibberish("ሀሁሂሃሄህሆለሉሊ", 100 + n), None) for n in range(200, 210)]
     judged = judge_quality(measure_quality(frame(spark, PROSE + JUNK + amharic, "lang")))
