@@ -30,11 +30,11 @@ MEASURES = ("chars_per_token", "fallback_share", "entropy")
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# A band reaches this many spreads below the first quartile, and this many above the third. Junk
-# lies below, but for its byte fallback; prose that encodes well is rarely bad.
+# A band reaches this many spreads below its core, and this many above it. Junk lies below, but for
+# its byte fallback; prose that encodes well is rarely bad.
 SPREADS_BELOW, SPREADS_ABOVE = 2.0, 8.0
 
-# The spread is the distance between the quartiles, but at least this share of the median and this.
+# The spread is the width of the core, but at least this share of the median and this.
 LEAST_RELATIVE_SPREAD, LEAST_SPREAD = 0.03, 0.01
 
 # Chance moves the measures of a text of n tokens by up to this over the root of n, relatively.
@@ -101,28 +101,28 @@ def fit_bands(measured: DataFrame, vocabularies: Vocabularies = VOCABULARIES) ->
     """One row per `band_group`, with the `low` and `high` end of each measure's band.
 
     The group is `lang`, or the script where that is null or absent. Bands are drawn around the
-    quartiles of all its texts that pass the base rules. Copies of a text count once, and a crowd of
-    near copies is weighed down to `MAX_CROWD_SHARE`, so that no template decides what is ordinary.
+    median of all its texts that pass the base rules, so most of those must be ordinary. Copies of a
+    text count once, and a crowd of near copies is weighed down to `MAX_CROWD_SHARE`, so that no
+    template decides what is ordinary.
     """
     names = _measure_names(vocabularies)
     passing = measured.where(~F.col("base_failed"))
     readings = checkpointed(passing.select(_band_group(measured), "min_hashes", *names).distinct())
-    histograms = (
+    histograms = checkpointed(
         _with_weight(readings)
         .unpivot(["band_group", "weight"], names, "measure", "value")
         .groupBy("band_group", "measure", F.round("value", _DECIMALS).alias("value"))
         .agg(F.sum("weight").alias("weight"))
     )
 
+    # Junk still pulls the median towards itself, so each band is drawn again from what it holds.
+    rough = histograms.join(broadcast_if_few(_bands(histograms)), ["band_group", "measure"])
+    inside = rough.where(F.col("value").between(F.col("band.low"), F.col("band.high")))
+
     def band(name: str) -> Column:
-        value = F.when(F.col("measure") == name, F.col("value"))
-        quartiles = F.percentile(value, [0.25, 0.5, 0.75], F.col("weight"))
-        first, median, third = (quartiles[place] for place in range(3))
-        spread = F.greatest(third - first, median * LEAST_RELATIVE_SPREAD, F.lit(LEAST_SPREAD))
-        low, high = first - SPREADS_BELOW * spread, third + SPREADS_ABOVE * spread
-        return F.struct(low.alias("low"), high.alias("high")).alias(name)
+        return F.max(F.when(F.col("measure") == name, F.col("band"))).alias(name)
 
-    return histograms.groupBy("band_group").agg(*map(band, names))
+    return _bands(inside).groupBy("band_group").agg(*map(band, names))
 
 
 def judge_quality(
@@ -171,6 +171,21 @@ def _band_group(measured: DataFrame) -> Column:
     return group.alias("band_group")
 
 
+def _bands(histograms: DataFrame) -> DataFrame:
+    """The `band` of each group and measure.
+
+    Its core reaches as far to either side of the median as the nearer quartile lies from it. Junk
+    that is less than half of a group can hold one of the quartiles, but never both.
+    """
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("weight"))
+    first, median, third = (quartiles[place] for place in range(3))
+    reach = F.least(median - first, third - median)
+    spread = F.greatest(2 * reach, median * LEAST_RELATIVE_SPREAD, F.lit(LEAST_SPREAD))
+    low, high = median - reach - SPREADS_BELOW * spread, median + reach + SPREADS_ABOVE * spread
+    band = F.struct(low.alias("low"), high.alias("high")).alias("band")
+    return histograms.groupBy("band_group", "measure").agg(band)
+
+
 def _with_weight(readings: DataFrame) -> DataFrame:
     """Each reading with its `weight`, which is less than full if one of its hashes is frequent."""
     keys, holders, limit = ["band_group", "hash"], F.col("count"), F.col("limit")

@@ -90,6 +90,21 @@ def test_a_crowd_of_near_copies_does_not_set_the_bands(spark, is_junk):
     assert bag(kept) == bag(PROSE if is_junk else PROSE + crowd)
 
 
+@pytest.mark.parametrize("kind", ["pipes", "letters", "other script"])
+def test_a_third_of_distinct_junk_does_not_set_the_bands(spark, kind):
+    # Deliberately corrupted texts, made up for the test.
+    def corrupted(n: int) -> str:
+        if kind == "pipes":
+            return " | ".join(prose(f"junk {n}", 300).split())
+        rng, alphabet = random.Random(n), "qzxjkvw0123456789" if kind == "letters" else "ሀሁሂሃሄህሆለሉሊ"
+        return " ".join("".join(rng.choices(alphabet, k=6)) for _ in range(300))
+
+    clean = [(n, prose(n, 60 + 3 * n), "en") for n in range(200)]
+    junk = [(1_000 + n, corrupted(n), "en") for n in range(100)]
+    kept = drop_low_quality(frame(spark, clean + junk, "lang"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(200))
+
+
 def test_min_hashes_do_not_depend_on_neighbouring_rows(spark):
     rows = odd_rows(prose(1, 80), prose(2, 80))
     found = [measure_quality(frame(spark, order)) for order in (rows, rows[::-1])]
