@@ -23,6 +23,8 @@ ENCODINGS = {
     "decimal": digits,
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "lower_letters": ascii_lowercase,
+    "upper_letters": ascii_uppercase,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -36,11 +38,17 @@ ENCODINGS = {
 
 RUN_CLASSES = ("[0-4]", "[5-9]", "[a-z]", "[A-Z]", "[+/_-]")
 
+# Letters in one case would always be a single run, so their classes are vowels and consonants.
+ONE_CASE_RUN_CLASSES = ("[aeiouAEIOU]", "[^aeiouAEIOU]")
+
 # Written strings, such as words, names and paths: the chance that two symbols are equal (at least
 # that of English letters, and twice that of random ones), how often the character class changes
 # relative to random strings, and the serial correlation.
 WRITTEN_COINCIDENCE, WRITTEN_CHANGES, WRITTEN_CORRELATION = 0.065, 0.65, 0.15
 
+# Two in five written letters are vowels, so even without syllables half the steps change class.
+WRITTEN_VOWEL_CHANGE = 0.5
+
 # Uneven letter frequencies add this much per symbol to the relative variance of coincidences.
 WRITTEN_DISPERSION = 0.04
 
@@ -64,10 +72,19 @@ def upper_tail(z: Column) -> Column:
 
 def _encoding(token: Column) -> Column:
     def described(name: str, alphabet: str) -> Column:
-        shares = [len(re.findall(pattern, alphabet)) / len(alphabet) for pattern in RUN_CLASSES]
+        one_case = alphabet in (ascii_lowercase, ascii_uppercase)
+        classes = ONE_CASE_RUN_CLASSES if one_case else RUN_CLASSES
+        shares = [len(re.findall(pattern, alphabet)) / len(alphabet) for pattern in classes]
         two_alike, three_alike = (sum(share**power for share in shares) for power in (2, 3))
         variance = two_alike * (1 - two_alike) + 2 * (three_alike - two_alike**2)
-        fields = dict(label=name, alphabet=alphabet, change=1 - two_alike, variance=variance)
+        fields = dict(
+            label=name,
+            alphabet=alphabet,
+            run="|".join(f"{pattern}+" for pattern in classes),
+            change=1 - two_alike,
+            written_change=WRITTEN_VOWEL_CHANGE if one_case else WRITTEN_CHANGES * (1 - two_alike),
+            variance=variance,
+        )
         fits = token.rlike(f"^[{re.escape(alphabet)}]*+$")
         return F.when(fits, F.struct(*(F.lit(value).alias(key) for key, value in fields.items())))
 
@@ -88,10 +105,9 @@ def _statistics(token: Column, code: Column) -> Column:
         F.split(code.alphabet, ""), lambda symbol: F.pow(n - F.length(F.replace(token, symbol)), 2)
     )
     values = F.transform(F.split(token, ""), lambda symbol: F.instr(code.alphabet, symbol))
-    run = "|".join(f"{pattern}+" for pattern in RUN_CLASSES)
     return F.struct(
         (k * _total(squared_counts) / n - n).alias("chi_squared"),
-        F.regexp_count(token, F.lit(run)).alias("runs"),
+        F.regexp_count(token, code.run).alias("runs"),
         let(values, serial_correlation).alias("serial_correlation"),
     )
 
@@ -137,7 +153,7 @@ def _against_writing(
     """
     equal_pairs = F.greatest(n * (chi_squared + n - k) / (2 * k), F.lit(0.0))
     expected_pairs = n * (n - 1) / 2 * F.greatest(F.lit(WRITTEN_COINCIDENCE), 2 / k)
-    change = WRITTEN_CHANGES * code.change
+    change = code.written_change
     return (
         2 * (F.sqrt(expected_pairs) - F.sqrt(equal_pairs)) / F.sqrt(1 + WRITTEN_DISPERSION * n),
         (runs - 1 - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change)),

@@ -21,10 +21,11 @@ SHORTEST_VALUE = 8
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_STRING = r"[0-9a-f]{32,}"
 
-# Whole runs of symbols. Shorter ones give the tests too little to go on, and letters in one case
-# alone cannot be told from a word.
-_SYMBOL = "[A-Za-z0-9+/_-]"
-CANDIDATE = rf"(?<!{_SYMBOL})(?!(?:[a-z]++|[A-Z]++)(?!{_SYMBOL})){_SYMBOL}{{20,}}"
+# Whole runs of symbols. Shorter ones give the tests too little to go on.
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+
+# Words abound below this length. Strata of their own keep them from hiding longer keys.
+_LONG_TOKEN = 20
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
@@ -45,7 +46,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 def fit_thresholds(docs: DataFrame, false_discovery_rate: float = 0.01) -> dict[str, float]:
     """The least evidence for a discovery in each stratum that has any; a few hundred at most.
 
-    A stratum is an encoding and a doubling of length. A token counts once, however often it occurs.
+    A stratum is an encoding and a doubling of length, with the shortest tokens set apart. A token
+    counts once, however often it occurs.
     """
     if not 0 < false_discovery_rate < 0.5:
         raise ValueError("The false discovery rate must be above 0 and below 0.5")
@@ -102,7 +104,8 @@ def _tested(token: Column) -> Column:
     def summary(result: Column) -> Column:
         evidence = F.when(result.looks_random, F.least(result.evidence, F.lit(_MOST_EVIDENCE)))
         steps = F.greatest(F.floor(evidence * _STEPS_PER_UNIT), F.lit(0))
-        stratum = F.concat_ws("/", result.encoding, F.length(F.bin(F.length(token))))
+        short = F.when(F.length(token) < _LONG_TOKEN, "short")
+        stratum = F.concat_ws("/", result.encoding, F.length(F.bin(F.length(token))), short)
         return F.struct(stratum.alias("stratum"), (steps / _STEPS_PER_UNIT).alias("evidence"))
 
     return let(randomness_battery(token), summary)

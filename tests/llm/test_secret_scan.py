@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 from statistics import NormalDist
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
@@ -112,3 +113,21 @@ def test_plain_long_words_do_not_hide_short_keys(spark):
     keys = [key(n, "base36", 30) for n in range(20)]
     words = ["".join(prose(n, 12).split())[:30] for n in range(2_000)]
     assert set() < flagged(spark, keys + words) == flagged(spark, keys)
+
+
+def test_keys_in_one_case_are_found_among_words_of_the_same_length(spark):
+    rng, cases, lengths = random.Random(0), (ascii_lowercase, ascii_uppercase), (40, 64)
+    keys = ["".join(rng.choices(case, k=k)) for case in cases for k in lengths for _ in range(30)]
+    words = ["".join(prose(n, 40).split())[:k] for k in lengths for n in range(300)]
+    found = flagged(spark, keys + WRITTEN + words + [word.upper() for word in words])
+    assert found <= set(keys)
+    assert len(found) >= 0.8 * len(keys)
+
+
+def test_seeds_of_sixteen_symbols_are_tested_apart_from_longer_keys(spark):
+    seeds = [key(n, "base32", 16) for n in range(200)]
+    keys = [key(n, "base36", 30) for n in range(20)]
+    words = ["".join(prose(n, 12).split())[:14] + "2009" for n in range(2_000)]
+    found = flagged(spark, seeds + keys + words)
+    assert found & set(seeds)
+    assert found - set(seeds) == flagged(spark, keys)
