@@ -118,6 +118,23 @@ def final_plan(frame: DataFrame) -> str:
     return plan.rpartition("== Initial Plan ==")[0] or plan
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's figures for each stage that ran inside it."""
+    context, stages = spark.sparkContext, []
+
+    def finished() -> dict:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(spark._jvm.double, 0)
+        found = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+        listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(found)
+        return {stage.stageId(): stage for stage in listed if stage.numCompleteTasks()}
+
+    last = max(finished(), default=-1)
+    yield stages
+    stages += [stage for number, stage in finished().items() if number > last]
+
+
 def stored_files(folder: Path) -> set[Path]:
     """Every Parquet file below a folder."""
     return set(folder.rglob("*.parquet"))

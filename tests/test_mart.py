@@ -23,6 +23,7 @@ from tests.support import (
     final_plan,
     run_sql,
     sales_database,
+    stages_run,
     stopping_at,
     stored_files,
     tuples,
@@ -76,6 +77,23 @@ def test_facts_need_no_shuffle_after_staging_unless_an_id_floods_a_dimension(
             assert_same_rows(rows, run_sql(awkward, definition_of(JOBS[name])))
 
 
+@pytest.mark.parametrize("has_long_bill", [False, True])
+def test_a_header_is_staged_once_unless_a_bill_is_very_long(
+    spark, awkward, monkeypatch, has_long_bill
+):
+    if has_long_bill:
+        monkeypatch.setattr("bevmart.plans.sales.has_hot_key", lambda *arguments: True)
+    names = ("dim_customer_full", "dim_product", "dim_employee")
+    dims = {name: JOBS[name](spark, awkward) for name in names}
+    with workspace(spark) as scratch:
+        with stages_run(spark) as stages:
+            frames = fact_rows(spark, awkward, dims, BIRTH_LAYOUTS, scratch)
+        staged = sum(stage.outputRecords() for stage in stages)
+        assert (staged == read_table(spark, awkward, "billing").count()) != has_long_bill
+        for name, rows in frames.items():
+            assert_same_rows(rows, run_sql(awkward, definition_of(JOBS[name])))
+
+
 def test_resuming_for_a_report_alone_joins_nothing(spark, tmp_path, monkeypatch):
     source = write_source(tmp_path / "in", **TABLES)
     with stopping_at("liters_by_beverage_age"), pytest.raises(Stopped):
