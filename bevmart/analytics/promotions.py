@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bevmart.functions.dates import month_start, year_month
 from bevmart.functions.measures import ratio, total, varies
 from bevmart.operators.frames import as_doubles, known
-from bevmart.operators.sizes import broadcast_if_small
+from bevmart.operators.sizes import broadcast_if_small, small_tasks
 from bevmart.plans.dimensions import catalogue
 from bevmart.sources.tables import Source, read_table
 from bevmart.storage.scratch import materialize
@@ -25,7 +25,8 @@ def past_promotion_effects(spark: SparkSession, source: Source) -> DataFrame:
     """
     offers = read_table(spark, source, "promotions").withColumn("month", month_start("month"))
     panel = _outlet_panel(spark, source).join(_arms(offers), ["outlet_id", "month"], "left")
-    panel = materialize(panel)
+    with small_tasks(read_table(spark, source, "outlet_sales")):
+        panel = materialize(panel)
     outlets = F.count_distinct("outlet_id")
 
     offer, is_promoted = F.col("offer"), F.col("sold") == F.col("offer.detail")

@@ -13,10 +13,11 @@ from bevmart.functions.dates import month_number
 from bevmart.functions.measures import ratio, total, varies
 from bevmart.operators.frames import as_doubles, known
 from bevmart.operators.joins import lookup
+from bevmart.operators.sizes import small_tasks
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.pricing import priced_lines
 from bevmart.plans.reports import ENERGY_DRINK
-from bevmart.sources.tables import Source
+from bevmart.sources.tables import Source, read_table
 from bevmart.storage.scratch import materialize
 
 
@@ -63,7 +64,7 @@ def september_promotion_uplift(
     its standard error. What cannot be estimated, without a price change or a September, is null.
     """
     _check_discount(discount)
-    cells = materialize(_region_months(spark, source, beverage))
+    cells = _region_months(spark, source, beverage)
     months = _pooled_months(cells)
     (own, own_error), (cross, cross_error) = (
         [F.lit(figure).cast("double") for figure in _elasticity(months, outcome)]
@@ -178,7 +179,8 @@ def _region_months(spark: SparkSession, source: Source, beverage: str) -> DataFr
         return [total(F.when(belongs, F.col(name))).alias(alias) for name, alias in names.items()]
 
     own, other = sums("own", F.isnotnull("promoted")), sums("other", F.isnull("promoted"))
-    return products.groupBy("region", "month").agg(*own, *other)
+    with small_tasks(read_table(spark, source, "billing_detail")):
+        return materialize(products.groupBy("region", "month").agg(*own, *other))
 
 
 def _pooled_months(cells: DataFrame) -> pd.DataFrame:
