@@ -2,9 +2,10 @@
 
 import pytest
 
+from bevmart.definitions import definition_of
 from bevmart.jobs import JOBS
 from bevmart.operators import sizes
-from tests.support import Stopped, assert_same_rows, stages_run, write_source
+from tests.support import Stopped, assert_same_rows, run_sql, stages_run, write_source
 
 ROWS, ROWS_PER_TASK = 6_000, 500
 
@@ -56,3 +57,8 @@ def test_the_session_gets_its_settings_back_after_a_failure(spark):
 def test_uplift_from_trials(spark, shop, in_small_tasks):
     expected = JOBS["september_uplift_from_trials"](spark, shop).toArrow()
     assert_same_rows(in_small_tasks("september_uplift_from_trials"), expected)
+
+
+def test_promotion_effects(shop, in_small_tasks):
+    expected = run_sql(shop, definition_of(JOBS["past_promotion_effects"]))
+    assert_same_rows(in_small_tasks("past_promotion_effects"), expected)
