@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bevmart.operators.aggregates import top_per_group
 from bevmart.operators.frames import known, stack
 from bevmart.operators.running import numbered
-from bevmart.operators.sizes import broadcast_if_few, broadcast_if_small
+from bevmart.operators.sizes import broadcast_if_few, broadcast_if_small, small_tasks
 from bevmart.plans.dimensions import catalogue
 from bevmart.plans.sales import dated_bills
 from bevmart.sources.tables import Source, read_table
@@ -49,26 +49,27 @@ def product_recommendations(
     lines = read_table(spark, source, "billing_detail").where(F.col("quantity") > 0)
     listed = lines.join(broadcast_if_small(catalogue(spark, source)), "product_id", "left_semi")
     bought = bills.join(listed, "billing_id").groupBy("customer_id", "product_id").count()
-    bought = materialize(bought)
-    purchases = bought.count()
-    if purchases == 0:
-        return spark.createDataFrame([], _RANKING)
-
-    # The model wants 32-bit numbers for ids.
-    products = bought.select("product_id").distinct()
-    products = materialize(_with_number(products, "product_id", "item"))
-    product_count = products.count()
-    entry = F.struct("item", F.log1p("count").alias("rating"))
-    histories = bought.join(broadcast_if_few(products, product_count), "product_id")
-    histories = histories.groupBy("customer_id").agg(F.collect_list(entry).alias("tried"))
-    histories = materialize(_with_number(histories, "customer_id", "user"))
-
-    tasks = max(purchases // PURCHASES_PER_TASK, 4)
-    learner = ALS(rank=factors, seed=seed, numUserBlocks=tasks, **ALS_SETTINGS)
-    learner.setNumItemBlocks(min(tasks, product_count))
-    model = learner.fit(histories.select("user", F.inline("tried")))
-    customers = histories.join(model.userFactors.toDF("user", "vector"), "user")
-    customers = materialize(customers.select("customer_id", "vector", "tried.item"))
+    with small_tasks(lines):
+        bought = materialize(bought)
+        purchases = bought.count()
+        if purchases == 0:
+            return spark.createDataFrame([], _RANKING)
+
+        # The model wants 32-bit numbers for ids.
+        products = bought.select("product_id").distinct()
+        products = materialize(_with_number(products, "product_id", "item"))
+        product_count = products.count()
+        entry = F.struct("item", F.log1p("count").alias("rating"))
+        histories = bought.join(broadcast_if_few(products, product_count), "product_id")
+        histories = histories.groupBy("customer_id").agg(F.collect_list(entry).alias("tried"))
+        histories = materialize(_with_number(histories, "customer_id", "user"))
+
+        tasks = max(purchases // PURCHASES_PER_TASK, 4)
+        learner = ALS(rank=factors, seed=seed, numUserBlocks=tasks, **ALS_SETTINGS)
+        learner.setNumItemBlocks(min(tasks, product_count))
+        model = learner.fit(histories.select("user", F.inline("tried")))
+        customers = histories.join(model.userFactors.toDF("user", "vector"), "user")
+        customers = materialize(customers.select("customer_id", "vector", "tried.item"))
     products = materialize(products.join(model.itemFactors.toDF("item", "vector"), "item"))
 
     rankings = []

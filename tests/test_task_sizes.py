@@ -62,3 +62,8 @@ def test_uplift_from_trials(spark, shop, in_small_tasks):
 def test_promotion_effects(shop, in_small_tasks):
     expected = run_sql(shop, definition_of(JOBS["past_promotion_effects"]))
     assert_same_rows(in_small_tasks("past_promotion_effects"), expected)
+
+
+def test_recommendations(spark, shop, in_small_tasks):
+    expected = JOBS["product_recommendations"](spark, shop).toArrow()
+    assert_same_rows(in_small_tasks("product_recommendations"), expected)
