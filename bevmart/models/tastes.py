@@ -19,10 +19,10 @@ from bevmart.functions.measures import clamp, total
 from bevmart.operators.aggregates import first_rows
 from bevmart.operators.frames import known
 from bevmart.operators.running import numbered
-from bevmart.operators.sizes import broadcast_if_few
+from bevmart.operators.sizes import broadcast_if_few, small_tasks
 from bevmart.plans.dimensions import customer_rows
 from bevmart.plans.sales import purchases
-from bevmart.sources.tables import Source
+from bevmart.sources.tables import Source, read_table
 from bevmart.storage.scratch import materialize, output_folder
 from bevmart.storage.table import Table
 
@@ -95,7 +95,8 @@ def _beverage_amounts(spark: SparkSession, source: Source, amount: Column) -> tu
     An entry has a type's `slot` and `detail`, the customer's `amount` and everyone's `usual` share.
     """
     sales = known(purchases(spark, source), "detail").groupBy("customer_id", "detail")
-    amounts = materialize(sales.agg(F.sum(amount).alias("amount")))
+    with small_tasks(read_table(spark, source, "billing_detail")):
+        amounts = materialize(sales.agg(F.sum(amount).alias("amount")))
     beverages = amounts.groupBy("detail").agg(F.sum("amount").alias("sold"))
     beverages = materialize(numbered(beverages, ["detail"]))
     slots, everything = beverages.agg(F.count("*"), total("sold")).first()

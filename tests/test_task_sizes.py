@@ -67,3 +67,8 @@ def test_promotion_effects(shop, in_small_tasks):
 def test_recommendations(spark, shop, in_small_tasks):
     expected = JOBS["product_recommendations"](spark, shop).toArrow()
     assert_same_rows(in_small_tasks("product_recommendations"), expected)
+
+
+def test_age_estimates(spark, shop, in_small_tasks):
+    expected = JOBS["customer_age_estimate"](spark, shop).toArrow()
+    assert_same_rows(in_small_tasks("customer_age_estimate"), expected)
