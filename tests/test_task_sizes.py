@@ -72,3 +72,10 @@ def test_recommendations(spark, shop, in_small_tasks):
 def test_age_estimates(spark, shop, in_small_tasks):
     expected = JOBS["customer_age_estimate"](spark, shop).toArrow()
     assert_same_rows(in_small_tasks("customer_age_estimate"), expected)
+
+
+def test_taste_segments(spark, shop, in_small_tasks):
+    expected = JOBS["customer_taste_segments"](spark, shop).toArrow()
+    found = in_small_tasks("customer_taste_segments")
+    assert_same_rows(found.drop_columns("segment"), expected.drop_columns("segment"))
+    assert set(found["segment"].to_pylist()) == {1, 2, 3, 4, 5, 6}
