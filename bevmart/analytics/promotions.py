@@ -1,11 +1,11 @@
 """What the promotions that partner outlets tried have brought."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bevmart.functions.dates import month_start, year_month
 from bevmart.functions.measures import ratio, total, varies
-from bevmart.operators.frames import as_doubles, known
+from bevmart.operators.frames import as_doubles, known, stack
 from bevmart.operators.sizes import broadcast_if_small, small_tasks
 from bevmart.plans.dimensions import catalogue
 from bevmart.sources.tables import Source, read_table
@@ -24,18 +24,15 @@ def past_promotion_effects(spark: SparkSession, source: Source) -> DataFrame:
     shares of the beverage's expected revenue, so their difference is the net effect.
     """
     offers = read_table(spark, source, "promotions").withColumn("month", month_start("month"))
-    panel = _outlet_panel(spark, source).join(_arms(offers), ["outlet_id", "month"], "left")
-    with small_tasks(read_table(spark, source, "outlet_sales")):
-        panel = materialize(panel)
-    outlets = F.count_distinct("outlet_id")
+    arms, outlets = _arm_totals(spark, source, offers), F.sum("outlets")
 
-    offer, is_promoted = F.col("offer"), F.col("sold") == F.col("offer.detail")
+    is_promoted = F.col("sold") == F.col("detail")
     trials = (
-        panel.where((offer.region == F.col("region")) & (offer.month == F.col("month")))
-        .groupBy(*_MARKET, offer.detail.alias("detail"), offer.discount.alias("discount"))
+        known(arms, "detail")
+        .groupBy(*_PROMOTION)
         .agg(outlets.alias("trial_outlets"), *_sums("trial_own", is_promoted), *_sums("trial_all"))
     )
-    controls = panel.where(F.isnull("ran_any"))
+    controls = arms.where(F.isnull("detail"))
     markets = controls.groupBy(*_MARKET)
     markets = markets.agg(outlets.alias("control_outlets"), *_sums("control_all"))
     beverages = controls.groupBy(*_MARKET, F.col("sold").alias("detail")).agg(*_sums("control_own"))
@@ -75,26 +72,57 @@ def past_promotion_effects(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _outlet_panel(spark: SparkSession, source: Source) -> DataFrame:
-    """Per outlet with sales in a month and the one before, both amounts of each beverage `sold`."""
-    reports = known(read_table(spark, source, "outlet_sales"), "outlet_id").distinct()
+def _arm_totals(spark: SparkSession, source: Source, offers: DataFrame) -> DataFrame:
+    """Per arm, a row with its number of `outlets`, and both amounts of each beverage `sold`.
+
+    An arm is a promotion's trial outlets or, with a null `detail`, a market's controls. Outlets get
+    their arm before their sales are summed, so the sums do not grow in number with the outlets.
+    """
+    stored = read_table(spark, source, "outlet_sales")
+    reports = known(stored, "outlet_id", "amount")
     beverages = known(catalogue(spark, source), "detail").withColumnRenamed("detail", "sold")
-    sales = reports.join(broadcast_if_small(beverages), "product_id")
-    sales = _also_in_next_month(sales.withColumn("month", month_start("month")))
-    # Once summed, an outlet's month has one row per beverage type, so no window can grow large.
-    outlet_month = Window.partitionBy("outlet_id", *_MARKET)
-    in_both = F.least(*(F.count(period).over(outlet_month) for period in ("before", "during"))) > 0
-    return (
-        sales.groupBy("outlet_id", *_MARKET, "sold")
-        .agg(
-            F.sum(F.when(F.col("months_back") == 1, F.col("amount"))).alias("before"),
-            F.sum(F.when(F.col("months_back") == 0, F.col("amount"))).alias("during"),
+    beverages = broadcast_if_small(beverages)
+    with small_tasks(stored):
+        listed = reports.join(beverages, "product_id", "left_semi")
+        panel = materialize(_outlet_panel(listed, offers))
+        sizes = panel.groupBy(*_PROMOTION).agg(F.count("*").alias("outlets"))
+        amounts = (
+            _compared_reports(reports, panel)
+            .join(beverages, "product_id")
+            .groupBy(*_PROMOTION, "sold")
+            .agg(
+                F.sum(F.when(F.col("months_back") == 1, F.col("amount"))).alias("before"),
+                F.sum(F.when(F.col("months_back") == 0, F.col("amount"))).alias("during"),
+            )
         )
-        .withColumn("in_both", in_both)
+        return materialize(stack([sizes, amounts]))
+
+
+def _outlet_panel(reports: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per trial or control outlet with reports in a month and the one before."""
+    months = reports.select("outlet_id", "region", month_start("month").alias("month")).distinct()
+    # Offers compress so well that Spark, going by their files, would broadcast millions of them.
+    arms, offer = _arms(offers).hint("merge"), F.col("offer")
+    is_trial = (offer.region == F.col("region")) & (offer.month == F.col("month"))
+    return (
+        _also_in_next_month(months)
+        .groupBy("outlet_id", *_MARKET)
+        .agg(varies("months_back").alias("in_both"))
         .where("in_both")
+        .join(arms, ["outlet_id", "month"], "left")
+        .where(F.isnull("ran_any") | (is_trial & F.isnotnull(offer.detail)))
+        .select("outlet_id", *_MARKET, "offer.detail", "offer.discount")
     )
 
 
+def _compared_reports(reports: DataFrame, panel: DataFrame) -> DataFrame:
+    """Each panel row with its outlet's distinct reports of 0 and 1 `months_back`."""
+    periods = panel.withColumn("months_back", F.explode(F.lit([0, 1])))
+    periods = periods.withColumn("sold_in", F.add_months("month", -F.col("months_back")))
+    sales = reports.distinct().withColumn("sold_in", month_start("month")).drop("month")
+    return sales.join(periods, ["outlet_id", "region", "sold_in"])
+
+
 def _arms(offers: DataFrame) -> DataFrame:
     """Per outlet and month with offers then or just before, the `offer` if there is only one."""
     nearby = _also_in_next_month(offers.withColumn("offer", F.struct(*_PROMOTION)))

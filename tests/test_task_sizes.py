@@ -29,16 +29,30 @@ def shop(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def kiosks(tmp_path_factory) -> str:
+    """Made-up sales of many outlets, each of which reports one product a month."""
+    months = [f"2008-{month:02d}-01" for month in range(1, 6)]
+    return write_source(
+        tmp_path_factory.mktemp("kiosks"),
+        products=[("0", "Energy drink", None), ("1", "Cola", None)],
+        promotions=[(n, "North", "Cola", months[n % 5], "0.20") for n in range(300)],
+        outlet_sales=[
+            (n // 5, "North", months[n % 5], n // 5 % 2, 1, f"{1 + n % 11}.00") for n in range(ROWS)
+        ],
+    )
+
+
 @pytest.fixture
 def in_small_tasks(spark, shop, configure, many_partitions, monkeypatch):
     """Run a job in a session with too few partitions, and check the size of its tasks."""
 
-    def run(name: str):
+    def run(name: str, source: str = shop):
         configure({"spark.sql.shuffle.partitions": "2"})
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
         monkeypatch.setattr(sizes, "ROWS_PER_TASK", ROWS_PER_TASK)
         with stages_run(spark) as stages:
-            rows = JOBS[name](spark, shop).toArrow()
+            rows = JOBS[name](spark, source).toArrow()
         largest = max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
         assert largest <= 3 * ROWS_PER_TASK
         return rows
@@ -64,6 +78,11 @@ def test_promotion_effects(shop, in_small_tasks):
     assert_same_rows(in_small_tasks("past_promotion_effects"), expected)
 
 
+def test_promotion_effects_count_many_outlets_in_small_tasks(kiosks, in_small_tasks):
+    expected = run_sql(kiosks, definition_of(JOBS["past_promotion_effects"]))
+    assert_same_rows(in_small_tasks("past_promotion_effects", kiosks), expected)
+
+
 def test_recommendations(spark, shop, in_small_tasks):
     expected = JOBS["product_recommendations"](spark, shop).toArrow()
     assert_same_rows(in_small_tasks("product_recommendations"), expected)
