@@ -42,21 +42,12 @@ def customer_taste_segments(
     The table `taste_segments` gets each segment's size and mean share of every beverage that any
     of its customers bought.
     """
-    customers, slots = _beverage_amounts(spark, source, F.col("quantity"))
-    shares = F.transform("bought.amount", lambda units: units / F.col("total"))
-    mix = F.struct(F.col("bought.slot").alias("slots"), shares.alias("shares"))
-    assigned = _segmented(customers.withColumn("mix", mix), slots, segments, seed)
-
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("customers"))
-    profiles = (
-        assigned.select("segment", "total", F.inline("bought"))
-        .groupBy("segment", "detail")
-        .agg(F.sum(F.col("amount") / F.col("total")).alias("shares"))
-        .join(sizes, "segment")
-        .withColumn("mean_share", F.col("shares") / F.col("customers"))
-    )
-    table = Table(spark, f"{output_folder(spark, output)}/taste_segments")
-    table.write(profiles.select("segment", "customers", "detail", "mean_share"))
+    with small_tasks(read_table(spark, source, "billing_detail")):
+        customers, slots = _beverage_amounts(spark, source, F.col("quantity"))
+        shares = F.transform("bought.amount", lambda units: units / F.col("total"))
+        mix = F.struct(F.col("bought.slot").alias("slots"), shares.alias("shares"))
+        assigned = _segmented(customers.withColumn("mix", mix), slots, segments, seed)
+        Table(spark, f"{output_folder(spark, output)}/taste_segments").write(_profiles(assigned))
     return assigned.select("customer_id", F.col("total").alias("quantity"), "segment")
 
 
@@ -68,18 +59,19 @@ def customer_age_estimate(
     Customers whose id is divisible by `hold_out_every` are scored but never trained on, so that
     comparing their `known_age` with the estimate shows the true error.
     """
-    customers, slots = _beverage_amounts(spark, source, F.lit(1))
     age = completed_years(parse_day_first("birth_date"), F.lit(age_on))
     ages = customer_rows(spark, source).select("customer_id", age.alias("age"))
     ages = ages.where(F.col("age").between(1, OLDEST)).groupBy("customer_id")
-    rows = materialize(
-        customers.join(ages.agg(F.min("age").alias("known_age")), "customer_id", "left").select(
-            "customer_id",
-            "known_age",
-            (F.col("customer_id") % hold_out_every == 0).alias("held_out"),
-            _blended_shares(slots).alias("features"),
+    with small_tasks(read_table(spark, source, "billing_detail")):
+        customers, slots = _beverage_amounts(spark, source, F.lit(1))
+        rows = materialize(
+            customers.join(ages.agg(F.min("age").alias("known_age")), "customer_id", "left").select(
+                "customer_id",
+                "known_age",
+                (F.col("customer_id") % hold_out_every == 0).alias("held_out"),
+                _blended_shares(slots).alias("features"),
+            )
         )
-    )
     training = known(rows, "known_age").where(~F.col("held_out"))
     if training.isEmpty():
         scored = rows.withColumn("prediction", F.lit((1 + OLDEST) / 2))
@@ -93,10 +85,10 @@ def _beverage_amounts(spark: SparkSession, source: Source, amount: Column) -> tu
     """Each customer's `total` and what they `bought`, and the number of slots.
 
     An entry has a type's `slot` and `detail`, the customer's `amount` and everyone's `usual` share.
+    The entries are gathered only when the rows are used, so `small_tasks` must last until then.
     """
     sales = known(purchases(spark, source), "detail").groupBy("customer_id", "detail")
-    with small_tasks(read_table(spark, source, "billing_detail")):
-        amounts = materialize(sales.agg(F.sum(amount).alias("amount")))
+    amounts = materialize(sales.agg(F.sum(amount).alias("amount")))
     beverages = amounts.groupBy("detail").agg(F.sum("amount").alias("sold"))
     beverages = materialize(numbered(beverages, ["detail"]))
     slots, everything = beverages.agg(F.count("*"), total("sold")).first()
@@ -114,6 +106,19 @@ def _beverage_amounts(spark: SparkSession, source: Source, amount: Column) -> tu
     return customers, slots
 
 
+def _profiles(assigned: DataFrame) -> DataFrame:
+    """Each segment's number of `customers`, and their `mean_share` of each beverage."""
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("customers"))
+    return (
+        assigned.select("segment", "total", F.inline("bought"))
+        .groupBy("segment", "detail")
+        .agg(F.sum(F.col("amount") / F.col("total")).alias("shares"))
+        .join(sizes, "segment")
+        .withColumn("mean_share", F.col("shares") / F.col("customers"))
+        .select("segment", "customers", "detail", "mean_share")
+    )
+
+
 def _blended_shares(slots: int) -> Column:
     """Shares of own and average lines together, and their roots.
 
@@ -149,7 +154,7 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 def _segmented(mixes: DataFrame, slots: int, count: int, seed: int) -> DataFrame:
     """Add a `segment` from 1. Fewer than `count` are used only if there are fewer mixes."""
     if slots == 0 or count == 1:
-        return mixes.withColumn("segment", F.lit(1))
+        return materialize(mixes.withColumn("segment", F.lit(1)))
     vector = _sparse_vector(slots, F.col("mix.slots"), F.col("mix.shares"))
     points = materialize(mixes.withColumn("features", vector))
     clustered = KMeans(k=count, seed=seed, maxIter=30, tol=1e-3).fit(points).transform(points)

@@ -5,7 +5,7 @@ import pytest
 from bevmart.definitions import definition_of
 from bevmart.jobs import JOBS
 from bevmart.operators import sizes
-from tests.support import Stopped, assert_same_rows, run_sql, stages_run, write_source
+from tests.support import Stopped, assert_same_rows, run_sql, stages_run, tuples, write_source
 
 ROWS, ROWS_PER_TASK = 6_000, 500
 
@@ -43,6 +43,18 @@ def kiosks(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def passers_by(tmp_path_factory) -> str:
+    """Made-up sales in which each bill has one line and a customer of its own."""
+    return write_source(
+        tmp_path_factory.mktemp("passers_by"),
+        billing=[(n, "North", 1, "2008-01-01", n, 1) for n in range(ROWS)],
+        billing_detail=[(n, n % 6, 1 + n % 7) for n in range(ROWS)],
+        products=[(str(n), f"Flavour {n}", None) for n in range(6)],
+        customer_retail=[(n, None, f"1/1/{1940 + n % 6 * 9}", None, None) for n in range(97)],
+    )
+
+
 @pytest.fixture
 def in_small_tasks(spark, shop, configure, many_partitions, monkeypatch):
     """Run a job in a session with too few partitions, and check the size of its tasks."""
@@ -98,3 +110,16 @@ def test_taste_segments(spark, shop, in_small_tasks):
     found = in_small_tasks("customer_taste_segments")
     assert_same_rows(found.drop_columns("segment"), expected.drop_columns("segment"))
     assert set(found["segment"].to_pylist()) == {1, 2, 3, 4, 5, 6}
+
+
+def test_taste_segments_gather_many_customers_in_small_tasks(passers_by, in_small_tasks):
+    found = sorted(tuples(in_small_tasks("customer_taste_segments", passers_by)))
+    assert [row[:2] for row in found] == [(n, 1 + n % 7) for n in range(ROWS)]
+    segments = [segment for _, _, segment in found]
+    assert sorted(segments[:6]) == [1, 2, 3, 4, 5, 6]
+    assert segments == segments[:6] * (ROWS // 6)
+
+
+def test_age_estimates_gather_many_customers_in_small_tasks(spark, passers_by, in_small_tasks):
+    expected = JOBS["customer_age_estimate"](spark, passers_by).toArrow()
+    assert_same_rows(in_small_tasks("customer_age_estimate", passers_by), expected)
