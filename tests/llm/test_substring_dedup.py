@@ -6,13 +6,15 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bevmart.llm.queries import repeated_substring_report
 from bevmart.llm.substring_dedup import remove_repeated_substrings
 from bevmart.llm.suffix_array import adjacent_common_prefixes, suffix_array
-from tests.llm.support import frame, odd_rows, prose
+from tests.llm.support import frame, odd_rows, prose, table
 from tests.support import bag
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"ab", b"b" * 9, b"\xff", b"a"])).map(b"".join)
@@ -83,3 +85,12 @@ def test_crowded_anchors_lose_nothing(spark, configure, width, max_block_bytes):
 def test_sample_corpus(spark, sample):
     rows = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
     assert removed_by_spark(spark, rows) == by_counting_windows(rows, 400)
+
+
+def test_report_marks_the_documents_that_lose_bytes_whatever_their_length(spark, tmp_path):
+    just_enough, too_short = prose("shared", 200)[:400], prose("short", 200)[:399]
+    texts = [just_enough, f"A{just_enough}B", too_short, too_short, prose("alone", 2_000), "", None]
+    pq.write_table(table(enumerate(texts)), tmp_path / "documents.parquet")
+    report = sorted(repeated_substring_report(spark, str(tmp_path)).collect())
+    marks = [(row.n_removed, row.has_repeats) for row in report]
+    assert marks == [(400, True)] * 2 + [(0, False)] * 5
